@@ -1,8 +1,9 @@
 """The JSON body of a quote response.
 
-Bodies are parsed as variants and then cast to a declared shape whose leaves stay variants. That
-keeps three cases apart which a plain ``from_json`` merges: an absent key, a null and a value of
-the wrong type. One odd value then costs only itself, not its bar or its response.
+A body is judged as a variant, which keeps apart three cases that ``from_json`` merges: an absent
+key, a null and a value of the wrong type. Its bars are read with a declared schema, which is much
+faster than taking them out of the variant. A body that repeats a key is ambiguous and counts as
+not parseable.
 """
 
 from __future__ import annotations
@@ -10,64 +11,84 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barmill.functions.numeric import finite
 from barmill.functions.times import epoch_to_local
 from barmill.schemas import MEASURES, SERIES_COLUMNS
 
-# Where the service puts the bars, and their declared shape.
-FIRST_RESULT_PATH = "$.results[0]"
-HISTORY_PATH = f"{FIRST_RESULT_PATH}.historicalDataPrice"
-HISTORY_SCHEMA = f"array<struct<{', '.join(f'{name}: variant' for name in SERIES_COLUMNS)}>>"
+# The part of the service's answer that holds the bars. Dates are UTC epoch seconds.
+BAR_SCHEMA = (
+    "struct<date: double, open: double, high: double, low: double, close: double, volume: double>"
+)
+BODY_SCHEMA = f"results array<struct<historicalDataPrice: array<{BAR_SCHEMA}>>>"
 
+_FIRST_RESULT = "$[0].results[0]"
+_HISTORY = f"{_FIRST_RESULT}.historicalDataPrice"
 
-def parse_sealed(body: Column) -> Column:
-    """Parse ``[body, checksum]``; see :func:`unseal`."""
-    sealed = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
-    return F.when(F.ltrim(body, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(sealed))
 
+def parse(body: Column) -> Column:
+    """The variant ``[body, checksum]`` that the other functions here take as ``parsed``."""
+    checksum = F.xxhash64(body).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")))
 
-def unseal(sealed: Column, body: Column) -> Column:
-    """The body as a variant; null unless it is exactly one complete JSON object.
+
+def is_one_object(parsed: Column, body: Column) -> Column:
+    """Whether the body is exactly one complete JSON object.
 
     Spark's parser stops after the first value and overlooks whatever follows. Finding the checksum
-    right behind the object proves that nothing else did.
+    right behind the body proves that nothing else did.
     """
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(body)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+    is_whole = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(body))
+    return is_whole & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
 
 
-def has_result(document: Column) -> Column:
+def has_result(parsed: Column) -> Column:
     """Whether ``results`` is a non-empty array."""
-    return F.try_variant_get(document, FIRST_RESULT_PATH, "variant").isNotNull()
+    return _has(parsed, _FIRST_RESULT)
 
 
-def history(document: Column) -> Column:
-    """The first result's history; an element that is no object becomes null."""
-    return F.try_variant_get(document, HISTORY_PATH, HISTORY_SCHEMA)
+def has_history(parsed: Column) -> Column:
+    """Whether the first result's history is a non-empty array."""
+    return _has(parsed, f"{_HISTORY}[0]")
 
 
-def history_has_keys(document: Column) -> Column:
+def has_keys(parsed: Column) -> Column:
     """Whether any element of the history has a key at all."""
-    elements = F.try_variant_get(document, HISTORY_PATH, "array<map<string, variant>>")
-    return F.exists(elements, lambda element: element.isNotNull() & (F.size(element) > 0))
+    return F.exists(_elements(parsed), lambda element: F.array_size(F.map_keys(element)) > 0)
+
+
+def has_measure_keys(parsed: Column) -> Column:
+    """Whether any element of the history names a measure, if only with a null value."""
+    measures = F.lit(list(MEASURES))
+    anywhere = F.exists(_elements(parsed), lambda bar: F.arrays_overlap(F.map_keys(bar), measures))
+    # The first close nearly always settles it, and the search is then never run.
+    return _has(parsed, f"{_HISTORY}[0].close") | anywhere
 
 
-def has_measure_keys(elements: Column) -> Column:
-    """Whether any element of a :func:`history` names a measure, if only with a null value."""
-    return F.exists(elements, lambda bar: F.coalesce(*[bar[name] for name in MEASURES]).isNotNull())
+def bars(parsed: Column, body: Column, time_zone: str) -> Column:
+    """The history as an array of bars in exchange time, one per element, in the order sent.
+
+    A value that is absent or not a JSON number becomes null and leaves the rest of its bar alone.
+    """
 
+    def read_element(element: Column) -> Column:
+        # As JSON text, a string keeps its quotes and so cannot pass for a number.
+        numbers = [F.to_json(element[name]).try_cast("double") for name in SERIES_COLUMNS]
+        return F.struct(*numbers).cast(BAR_SCHEMA)
 
-def json_number(value: Column) -> Column:
-    """A JSON number as a double. Text, even ``"12"``, and booleans give null."""
-    return F.to_json(value).try_cast("double")
+    def normalize(bar: Column) -> Column:
+        measures = [finite(bar[name]).alias(name) for name in MEASURES]
+        return F.struct(epoch_to_local(bar["date"], time_zone).alias("date"), *measures)
 
+    declared = F.get(F.from_json(body, BODY_SCHEMA)["results"], 0)["historicalDataPrice"]
+    # from_json gives up on an array with a stray element that is no object.
+    history = F.coalesce(declared, F.transform(_elements(parsed), read_element))
+    return F.transform(history, normalize)
 
-def normalize_bars(elements: Column, time_zone: str) -> Column:
-    """A :func:`history` as an array of bars in exchange time, in the order they were sent."""
 
-    def numbers(element: Column) -> Column:
-        return F.struct(*[json_number(element[name]).alias(name) for name in SERIES_COLUMNS])
+def _has(parsed: Column, path: str) -> Column:
+    return F.try_variant_get(parsed, path, "variant").isNotNull()
 
-    def localized(bar: Column) -> Column:
-        return bar.withField("date", epoch_to_local(bar["date"], time_zone))
 
-    return F.transform(F.transform(elements, numbers), localized)
+def _elements(parsed: Column) -> Column:
+    """The history's elements as maps; null for one that is no object."""
+    return F.try_variant_get(parsed, _HISTORY, "array<map<string, variant>>")

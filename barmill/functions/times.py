@@ -14,9 +14,9 @@ _BAR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 def epoch_to_local(seconds: Column, time_zone: str = EXCHANGE_TIME_ZONE) -> Column:
     """Whole UTC epoch seconds as wall-clock time; null for a fraction or outside 1970 to 9999."""
     whole = F.when(seconds.between(0, _LAST_SECOND_OF_9999) & (seconds == F.rint(seconds)), seconds)
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(whole.cast("bigint")), time_zone)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    utc = F.timestamp_add("SECOND", whole.cast("bigint"), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)
+    return F.timestamp_add("SECOND", F.unix_seconds(shifted), epoch)
 
 
 def parse_bar_time(text: Column) -> Column:

@@ -1,78 +1,81 @@
 """Checking and parsing per-ticker CSV files that each have their own layout.
 
-Both parsers give a *parsed* table, from which :func:`checks` and :func:`bars` merely select, so
-one pass over the text serves the report and the data alike.
+The work is done line by line, so a file may lie in one task or be spread over many. Only two
+counts per file are shuffled to judge it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions import csv_text
-from barmill.operators.rows import union_by_name, with_costly_column
+from barmill.operators.rows import with_costly_column
 from barmill.schemas import BAR_COLUMNS, MEASURES, SERIES_COLUMNS
 
 OK = "ok"
 IGNORED = "ignored"
-CHECKS = "file_name string, status string, n_lines bigint, n_bad bigint"
+CHECKS = "file_name string, status string, n_lines bigint, n_bad bigint, header array<string>"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Parse a table of ``file_name`` and ``content``. A file stays one row, so nothing shuffles."""
+    """Parse a table of ``file_name`` and ``content``; see :func:`parse_lines` for the result."""
     content = F.when(csv_text.is_ticker_file(F.col("file_name")), F.col("content"))
-    split = with_costly_column(files, "lines", csv_text.split_lines(content))
-    headed = with_costly_column(split, "header", csv_text.header_names(F.get("lines", 0)))
-    bound = _bind(headed, F.slice("lines", 2, F.size("lines")))
-    readable = F.when(_status() == OK, F.transform("records", csv_text.record_to_bar))
-    return bound.withColumns({"status": _status(), "bars": readable}).drop("records")
+    split = files.select("file_name", csv_text.split_lines(content).alias("lines"))
+    headed = _with_layout(split.withColumn("header_line", F.get("lines", 0)))
+    return _parse(headed.withColumn("line", F.explode_outer("lines")))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse files that are spread over many tasks, as rows of ``file_name``, ``place``, ``line``.
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Parse rows of ``file_name`` and non-empty ``line``, given each file's ``header_line``.
 
-    Each file gets one row with its status and, if it is readable, one more row per bar.
+    The result has one row per line, the header line among them, with ``is_bad`` and the line's bar.
+    A file without lines keeps one row, whose ``is_bad`` is null.
     """
-    filled = lines.where(F.col("line") != "")
-    header = csv_text.header_names(F.min_by("line", "place"))
-    headers = filled.groupBy("file_name").agg(header.alias("header"))
-    bound = _bind(filled.join(headers, "file_name"), F.array("line"))
-    # The header line is bound like any other. It always comes out bad, as "date" is not a date.
-    totals = [(F.sum(name) - 1).alias(name) for name in ("n_lines", "n_bad")]
-    verdicts = bound.groupBy("file_name", "header").agg(*totals).withColumn("status", _status())
-    sound = bound.where(F.col("n_bad") == 0).select(
-        "file_name", F.transform("records", csv_text.record_to_bar).alias("bars")
-    )
-    readable = sound.join(verdicts.where(F.col("status") == OK), "file_name", "left_semi")
-    return union_by_name([verdicts, readable])
+    return _parse(lines.join(_with_layout(headers), "file_name"))
 
 
 def checks(parsed: DataFrame) -> DataFrame:
-    """One row per file, with its ``status`` and its numbers of data lines and of bad ones.
+    """One row per file: its ``status``, its numbers of data lines and bad ones, and its ``header``.
 
     The status is ``ignored`` (not a top-level ``.csv`` file), ``empty``, ``bad_header``,
     ``bad_line`` or ``ok``. Lines are only counted under a usable header.
     """
-    verdicts = parsed.where(F.col("status").isNotNull())
-    return verdicts.select("file_name", "status", "n_lines", "n_bad")
+    header = F.col("header")
+    has_repeats = F.size(F.array_distinct(header)) < F.size(header)
+    is_usable = F.array_contains(header, "date") & ~has_repeats
+    status = (
+        F.when(~csv_text.is_ticker_file(F.col("file_name")), IGNORED)
+        .when(header.isNull(), "empty")
+        .when(~is_usable, "bad_header")
+        .when(F.col("n_bad") > 0, "bad_line")
+        .otherwise(OK)
+    )
+    # A usable header line is itself one bad line, since "date" is not a date.
+    files = parsed.groupBy("file_name", "header_line").agg(
+        (F.count("is_bad") - 1).alias("n_lines"), (F.count_if("is_bad") - 1).alias("n_bad")
+    )
+    counts = [F.when(is_usable, F.col(name)).alias(name) for name in ("n_lines", "n_bad")]
+    files = with_costly_column(files, "header", csv_text.header_names(F.col("header_line")))
+    return files.select("file_name", status.alias("status"), *counts, "header")
 
 
 def unreadable(file_checks: DataFrame) -> DataFrame:
-    """The checks of the ticker files that were set aside."""
+    """The checks of the ticker files that have to be set aside."""
     return file_checks.where(~F.col("status").isin(OK, IGNORED))
 
 
-def bars(parsed: DataFrame) -> DataFrame:
+def bars(parsed: DataFrame, unreadable_files: DataFrame) -> DataFrame:
     """One bar per data line of the readable files. A file with one bad line gives nothing."""
-    ticker = csv_text.ticker_from_file_name(F.col("file_name"))
-    return parsed.withColumn("ticker", ticker).select("ticker", F.inline("bars"))
+    readable = parsed.where(~F.col("is_bad")).join(unreadable_files, "file_name", "left_anti")
+    return readable.select(*BAR_COLUMNS)
 
 
-def header_layouts(parsed: DataFrame) -> DataFrame:
+def header_layouts(file_checks: DataFrame) -> DataFrame:
     """The column orders among the readable files, with the columns each one lacks or adds."""
     header = F.col("header")
     layouts = (
-        parsed.where(F.col("status") == OK)
+        file_checks.where(F.col("status") == OK)
         .groupBy(F.array_join(header, ",").alias("layout"))
         .agg(
             F.count("*").alias("n_files"),
@@ -99,29 +102,16 @@ def load_summary(file_checks: DataFrame) -> DataFrame:
     )
 
 
-def _has_usable_header() -> Column:
-    header = F.col("header")
-    return F.array_contains(header, "date") & (F.size(F.array_distinct(header)) == F.size(header))
-
-
-def _status() -> Column:
-    return (
-        F.when(~csv_text.is_ticker_file(F.col("file_name")), IGNORED)
-        .when(F.col("header").isNull(), "empty")
-        .when(~_has_usable_header(), "bad_header")
-        .when(F.col("n_bad") > 0, "bad_line")
-        .otherwise(OK)
-    )
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add what all lines of a file share, so that it is worked out once per file."""
+    named = files.withColumn("header", csv_text.header_names(F.col("header_line")))
+    ticker = csv_text.ticker_from_file_name(F.col("file_name"))
+    return named.withColumns({"ticker": ticker, "layout": csv_text.layout(F.col("header"))})
 
 
-def _bind(headed: DataFrame, lines: Column) -> DataFrame:
-    """Bind each row's ``lines`` to the bar columns, as ``records``, and count the bad ones."""
-    header, places = F.col("header"), F.col("places")
-    fields = F.transform(F.when(_has_usable_header(), lines), csv_text.split_fields)
-    records = F.transform(fields, lambda line: csv_text.bind_fields(line, places))
-    bad = F.filter("records", lambda record: csv_text.is_bad_record(record, header))
-    bound = with_costly_column(headed, "places", csv_text.column_places(header))
-    bound = with_costly_column(bound, "records", records)
-    bound = with_costly_column(bound, "n_bad", F.array_size(bad).cast("bigint"))
-    n_lines = F.array_size("records").cast("bigint")
-    return bound.select("file_name", "header", "records", n_lines.alias("n_lines"), "n_bad")
+def _parse(lines: DataFrame) -> DataFrame:
+    fields, layout = F.col("fields"), F.col("layout")
+    split = with_costly_column(lines, "fields", csv_text.split_fields(F.col("line")))
+    judged = with_costly_column(split, "is_bad", csv_text.is_bad_line(fields, layout))
+    values = csv_text.parse_fields(F.when(~F.col("is_bad"), fields), layout)
+    return judged.select("file_name", "header_line", "is_bad", "ticker", *values)

@@ -38,36 +38,28 @@ def only_listed(rows: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def classify(responses: DataFrame, time_zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
-    """Add each response's ``outcome``, the ``detail`` of a refusal and, if it is good, its ``bars``.
+    """Add each response's ``outcome``, the ``detail`` of a refusal and the ``bars`` of a success.
 
-    The outcome is the first fault found, from the status code inwards, or ``ok``. Each body is
-    parsed once, and bars are only built if a later step reads them. Works on streams too.
+    The outcome is the first fault found, from the status code inwards, or ``ok``. Bars are only
+    built if a later step reads them. Works on streams too.
     """
-    status, body = F.col("status_code"), F.col("body")
-    document, history = F.col("_document"), F.col("_history")
+    status, body, parsed = F.col("status_code"), F.col("body"), F.col("_parsed")
     outcome = (
         F.when(status == 401, "auth")
         .when(status == 429, "rate_limit")
         .when(status >= 400, "http_error")
-        .when(document.isNull(), "bad_response")
-        .when(~quote_json.has_result(document), "no_results")
-        .when(history.isNull() | (F.size(history) == 0), "no_history")
-        .when(quote_json.has_measure_keys(history), OK)
-        .when(quote_json.history_has_keys(document), "no_ohlcv")
+        .when(~quote_json.is_one_object(parsed, body), "bad_response")
+        .when(quote_json.has_measure_keys(parsed), OK)
+        .when(~quote_json.has_result(parsed), "no_results")
+        .when(~quote_json.has_history(parsed), "no_history")
+        .when(quote_json.has_keys(parsed), "no_ohlcv")
         .otherwise("empty")
     )
-    steps = {
-        "_sealed": F.when(status < 400, quote_json.parse_sealed(body)),
-        "_document": quote_json.unseal(F.col("_sealed"), body),
-        "_history": quote_json.history(document),
-        "outcome": outcome,
-    }
-    parsed = responses
-    for name, value in steps.items():
-        parsed = with_costly_column(parsed, name, value)
+    judged = responses.withColumn("_parsed", F.when(status < 400, quote_json.parse(body)))
+    judged = with_costly_column(judged, "outcome", outcome)
     detail = F.when(F.col("outcome").isin("auth", "http_error"), body.substr(1, DETAIL_LENGTH))
-    bars = F.when(is_ok(), quote_json.normalize_bars(history, time_zone))
-    return parsed.select(*responses.columns, "outcome", detail.alias("detail"), bars.alias("bars"))
+    bars = F.when(is_ok(), quote_json.bars(parsed, body, time_zone))
+    return judged.select(*responses.columns, "outcome", detail.alias("detail"), bars.alias("bars"))
 
 
 def outcomes(classified: DataFrame) -> DataFrame:
@@ -77,7 +69,9 @@ def outcomes(classified: DataFrame) -> DataFrame:
 
 def unpack_bars(classified: DataFrame, *extra: str) -> DataFrame:
     """One row per bar of the good responses; ``bar_no`` is its place in the body, from 1."""
-    bars = classified.select("response_id", *extra, "ticker", F.posexplode("bars"))
+    # A plain explode would make Spark build each array twice more, just to see that it has bars.
+    good = classified.where(is_ok())
+    bars = good.select("response_id", *extra, "ticker", F.posexplode_outer("bars"))
     return bars.select("response_id", (F.col("pos") + 1).alias("bar_no"), *extra, "ticker", "col.*")
 
 

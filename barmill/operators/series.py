@@ -21,8 +21,9 @@ from barmill.schemas import SERIES_COLUMNS
 MAX_ROWS_SETTING = "spark.barmill.series.maxRows"
 DEFAULT_MAX_ROWS = 100_000
 
-# Several segments fit into the limit, so that they spread evenly over the shuffle partitions.
+# Segments are well below the limit, so that a ticker just above it still spreads out.
 _SEGMENTS_PER_LIMIT = 8
+_ROWS_PER_TASK = 1_000_000
 _MAX_NAMED_TICKERS = 1_000
 
 
@@ -40,11 +41,12 @@ class Reach:
 
 @dataclass(frozen=True)
 class _Split:
-    """A table's distinct rows, divided by the length of their ticker's series."""
+    """A table's rows, divided by the length of their ticker's series. Long ones are distinct."""
 
     short: DataFrame
     long: DataFrame | None = None
     segment_rows: int = 0
+    n_tasks: int = 0
 
 
 def oldest_first(columns: Sequence[str] = SERIES_COLUMNS) -> list[Column]:
@@ -63,18 +65,25 @@ def over_series(
     reach: Reach,
     order: Sequence[str] = SERIES_COLUMNS,
 ) -> DataFrame:
-    """Apply ``compute(rows, window)`` to the distinct rows of each ticker.
+    """Apply ``compute(rows, window)`` to each ticker's rows. Rows that tie in ``order`` count once.
 
     ``compute`` adds columns and keeps those it is given. Among them is ``position``, which rises
     by one from each row of a ticker to the next.
     """
     split = _split_by_length(rows)
     whole = Window.partitionBy("ticker").orderBy(*oldest_first(order))
-    numbered = split.short.withColumn(POSITION, F.row_number().over(whole).cast("bigint"))
+    # The sort puts copies side by side, so dropping them here is cheaper than a distinct().
+    marks = {
+        POSITION: F.dense_rank().over(whole).cast("bigint"),
+        "_is_first_copy": F.row_number().over(whole) == F.rank().over(whole),
+    }
+    numbered = split.short.withColumns(marks).where("_is_first_copy").drop("_is_first_copy")
     parts = [compute(numbered, whole)]
     if split.long is not None:
         numbered = with_position(split.long, ["ticker", *oldest_first(order)])
         segments = _overlapping_segments(numbered, reach, split.segment_rows)
+        # Dealing the segments out in turn fills the tasks more evenly than hashing them.
+        segments = segments.repartitionById(split.n_tasks, "_segment")
         computed = compute(segments, Window.partitionBy("_segment", "ticker").orderBy(POSITION))
         is_own_row = F.col("_segment") == _segment_at(0, split.segment_rows)
         parts.append(computed.where(is_own_row).drop("_segment"))
@@ -90,31 +99,38 @@ def recent_bars(bars: DataFrame, length: int, by: Sequence[str] = ("ticker",)) -
     """
     split = _split_by_length(bars)
     group = [*by, F.col("close").isNull()]
-    parts = [part for part in (split.short, split.long) if part is not None]
-    return union_by_name(first_rows(part, group, newest_first(), length) for part in parts)
+    age = F.dense_rank().over(Window.partitionBy(*group).orderBy(*newest_first()))
+    aged = split.short.repartition("ticker").withColumn("_age", age)
+    parts = [aged.where(F.col("_age") <= length).drop("_age").distinct()]
+    if split.long is not None:
+        parts.append(first_rows(split.long, group, newest_first(), length))
+    return union_by_name(parts)
 
 
 def _split_by_length(rows: DataFrame) -> _Split:
     """Count each ticker's rows and set apart the tickers that are too long for one task."""
-    limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     lengths = rows.groupBy("ticker").count().where(F.col("count") > limit)
     longest = dict(lengths.orderBy(F.desc("count")).take(_MAX_NAMED_TICKERS + 1))
     if not longest:
-        return _Split(rows.repartition("ticker").distinct())
+        return _Split(rows)
     # With too many long tickers to name in a filter, all tickers go the way that suits any length.
     too_many = len(longest) > _MAX_NAMED_TICKERS
     is_long = F.lit(True) if too_many else F.col("ticker").isin(list(longest))
+    n_long = rows.count() if too_many else sum(longest.values())
     return _Split(
-        short=rows.where(~is_long).repartition("ticker").distinct(),
+        short=rows.where(~is_long),
         long=rows.where(is_long).distinct(),
         # The square root keeps the number of a ticker's segments as small as their size.
         segment_rows=max(limit // _SEGMENTS_PER_LIMIT, math.isqrt(max(longest.values()))),
+        n_tasks=max(spark.sparkContext.defaultParallelism, n_long // _ROWS_PER_TASK),
     )
 
 
 def _segment_at(offset: int, segment_rows: int) -> Column:
     """The segment that owns the row ``offset`` places from the current one."""
-    return F.floor((F.col(POSITION) + offset) / segment_rows)
+    return F.floor((F.col(POSITION) + offset) / segment_rows).cast("int")
 
 
 def _overlapping_segments(numbered: DataFrame, reach: Reach, segment_rows: int) -> DataFrame:

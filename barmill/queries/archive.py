@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.operators import bars, csv_files, history, quality, reconcile
 from barmill.plans.history import merge_responses, quarantine_bars, start_history
 from barmill.queries import inputs
-from barmill.runtime import scratch_folder
+from barmill.runtime import materialize, scratch_folder
 from barmill.sources import csv_tables, tables
 
 INDEX_FUND = "ZOVIQ11"
@@ -78,7 +78,8 @@ def halted_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the days on which the raw folder and the archive agree or differ."""
-    folder_bars = csv_files.bars(csv_files.parse_files(tables.eod_files(spark, data_dir)))
+    parsed = materialize(csv_files.parse_files(tables.eod_files(spark, data_dir)), "parsed-lines")
+    folder_bars = csv_files.bars(parsed, csv_files.unreadable(csv_files.checks(parsed)))
     return reconcile.reconcile_days(folder_bars, _daily(spark, data_dir))
 
 

@@ -48,17 +48,17 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the raw folder with its status and its numbers of lines and bad lines."""
-    return csv_files.checks(_parsed_files(spark, data_dir))
+    return _file_checks(spark, data_dir).drop("header")
 
 
 def csv_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column layouts of the readable files, with the columns each one lacks or adds."""
-    return csv_files.header_layouts(_parsed_files(spark, data_dir))
+    return csv_files.header_layouts(_file_checks(spark, data_dir))
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of files, rows, tickers and columns that loading the raw folder yields."""
-    return csv_files.load_summary(validate_csv_files(spark, data_dir))
+    return csv_files.load_summary(_file_checks(spark, data_dir))
 
 
 def panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +90,5 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.classify(tables.quote_responses(spark, data_dir))
 
 
-def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.parse_files(tables.eod_files(spark, data_dir))
+def _file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.checks(csv_files.parse_files(tables.eod_files(spark, data_dir)))

@@ -94,15 +94,20 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_commits()
+        base, changes = self.rows_of(*live[:1]), self._stamped(live[1:])
         if len(live) <= 1:
-            return self.rows_of(*live)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("changed_in"))
-        ranked = self.versions().withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).select(*self.columns)
+            return base
+        # The base is only shuffled if the changed keys are too many for Spark to broadcast.
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        kept = base.join(changes, same_key, "left_anti")
+        if len(live) > 2:
+            newest = F.max("changed_in").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_newest", newest).where("changed_in = _newest")
+        return kept.unionByName(changes.select(*self.columns))
 
     def versions(self) -> DataFrame:
         """Current and replaced rows, without a shuffle. ``changed_in`` is null in the snapshot."""
-        return self.folder.read("rows", f"{self.schema}, changed_in int", self._live_commits())
+        return self._stamped(self._live_commits())
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -127,6 +132,9 @@ class UpsertTable:
         live = self._live_commits()
         return [self.folder.location("rows", c) for c in self.folder.commits() if c not in live]
 
+    def _stamped(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.folder.read("rows", f"{self.schema}, changed_in int", commits)
+
     def _live_commits(self) -> list[Commit]:
         commits = self.folder.commits()
         start = max((commit.number for commit in commits if commit.label == _SNAPSHOT), default=0)

@@ -63,5 +63,6 @@ class FolderWatch:
 
     def _append(self, parsed: DataFrame, label: str) -> None:
         with feeds.cached(parsed):
-            bars = clean_bars(csv_files.bars(parsed))
-            self.tables.commit(label, bars=bars, files=csv_files.checks(parsed))
+            checks = csv_files.checks(parsed)
+            bars = csv_files.bars(parsed, csv_files.unreadable(checks))
+            self.tables.commit(label, files=checks, bars=clean_bars(bars))

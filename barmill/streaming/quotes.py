@@ -53,7 +53,7 @@ class NewestHistories:
     ) -> StreamingQuery:
         """Follow the responses of the listed tickers. The state is one response per ticker."""
         good = quotes.classify(quotes.only_listed(responses, universe)).where(quotes.is_ok())
-        response = F.struct("response_id", "bars")
+        response = F.struct("response_id", "outcome", "bars")
         newest = good.groupBy("ticker").agg(F.max_by(response, quotes.recency()).alias("newest"))
         bars = quotes.unpack_bars(newest.select("ticker", "newest.*"))
         return feeds.start(bars, self.table.folder, self.table.upsert, interval, "update")
