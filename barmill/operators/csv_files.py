@@ -27,10 +27,10 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Parse rows of ``file_name`` and non-empty ``line``, given each file's ``header_line``.
+    """Parse rows of ``file_name`` and ``line``, given each file's ``header_line``.
 
     The result has one row per line, the header line among them, with ``is_bad`` and the line's bar.
-    A file without lines keeps one row, whose ``is_bad`` is null.
+    A null line stands for an empty one. Its ``is_bad`` is null, and it keeps its file in sight.
     """
     return _parse(lines.join(_with_layout(headers), "file_name"))
 

@@ -1,4 +1,4 @@
-"""From daily forecasts to trading signals, and from signals to positions within risk limits."""
+"""From daily forecasts to signals, to positions within risk limits, to what these earned."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.functions.indicators import forward_fill, past_return
 from barmill.runtime import materialize
 
 BUY, HOLD, SELL = "buy", "hold", "sell"
@@ -95,6 +96,35 @@ def positions(signalled: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> Data
     )
 
 
+def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> DataFrame:
+    """What the :func:`positions` in ``held`` earned on each day, as shares of a constant capital.
+
+    A position is taken at a day's close and earns the return up to the ticker's next bar in
+    ``daily``, which should be adjusted for splits. Each change of weight is charged ``cost``.
+    """
+    by_day = Window.partitionBy("ticker").orderBy("trade_date")
+    weight, carried = F.col("weight"), F.col("carried")
+    bars = (
+        daily.join(held.select("ticker", "trade_date", weight), ["ticker", "trade_date"], "left")
+        .fillna({"weight": 0.0})
+        .withColumn("price", forward_fill(F.when(F.col("close") > 0, F.col("close")), by_day))
+        .withColumn("move", F.coalesce(past_return(F.col("price"), by_day, 1), F.lit(0.0)))
+        .withColumn("carried", F.lag(weight, default=0.0).over(by_day))
+    )
+    days = bars.groupBy("trade_date").agg(
+        F.count_if(weight != 0).alias("n_positions"),
+        F.sum(F.abs(weight - carried)).alias("turnover"),
+        F.sum(carried * F.col("move")).alias("gross_return"),
+    )
+    # These windows have no partition, but they only see one row per trading day.
+    so_far, total = Window.orderBy("trade_date"), F.col("total_return")
+    return (
+        days.withColumn("net_return", F.col("gross_return") - cost * F.col("turnover"))
+        .withColumn("total_return", F.sum("net_return").over(so_far))
+        .withColumn("drawdown", F.greatest(F.max(total).over(so_far), F.lit(0.0)) - total)
+    )
+
+
 def _own_size(limits: RiskLimits) -> Column:
     """The tightest of the limits on a single position, as a struct of ``size`` and ``limit``."""
     strength = F.least(F.abs("conviction") / limits.full_conviction, F.lit(1.0))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barmill.operators import bars, csv_files, history, quality, reconcile
+from barmill.operators import adjustments, bars, csv_files, history, quality, reconcile
 from barmill.plans.history import merge_responses, quarantine_bars, start_history
 from barmill.queries import inputs
 from barmill.runtime import materialize, scratch_folder
+from barmill.schemas import MEASURES
 from barmill.sources import csv_tables, tables
 
 INDEX_FUND = "ZOVIQ11"
@@ -33,6 +35,11 @@ def approx_panel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.approximate_counts(tables.daily_bars(spark, data_dir))
 
 
+def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's distinct bars, empty and undated ones included."""
+    return bars.clean_bars(bars.with_finite_measures(tables.daily_bars(spark, data_dir)))
+
+
 def drop_empty_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct bars that have a measure, with the number of copies of each."""
     return bars.count_copies(tables.daily_bars(spark, data_dir))
@@ -68,19 +75,26 @@ def current_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_jumps(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """The day-to-day jumps that suggest an unadjusted split."""
-    return quality.price_jumps(_daily(spark, data_dir), factor)
+    return quality.price_jumps(inputs.daily_history(spark, data_dir), factor)
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current daily bars with the steps of apparent splits taken out."""
+    measures = [F.col(name).alias(f"adjusted_{name}") for name in MEASURES]
+    adjusted = adjustments.adjust_for_splits(inputs.daily_history(spark, data_dir))
+    return adjusted.select("ticker", "trade_date", "split_ratio", "adjustment", *measures)
 
 
 def halted_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a ticker has bars but no volume."""
-    return quality.halted_streaks(_daily(spark, data_dir))
+    return quality.halted_streaks(inputs.daily_history(spark, data_dir))
 
 
 def folder_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the days on which the raw folder and the archive agree or differ."""
     parsed = materialize(csv_files.parse_files(tables.eod_files(spark, data_dir)), "parsed-lines")
     folder_bars = csv_files.bars(parsed, csv_files.unreadable(csv_files.checks(parsed)))
-    return reconcile.reconcile_days(folder_bars, _daily(spark, data_dir))
+    return reconcile.reconcile_days(folder_bars, inputs.daily_history(spark, data_dir))
 
 
 def bar_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +102,3 @@ def bar_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "history")
     start_history(tables.daily_bars(spark, data_dir), folder)
     return merge_responses(*inputs.fetches(spark, data_dir), folder)
-
-
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.current_daily_bars(tables.daily_bars(spark, data_dir))

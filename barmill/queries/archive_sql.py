@@ -22,6 +22,8 @@ SELECT ticker, count(*) AS n_rows, count(DISTINCT date::DATE) AS n_days,
 FROM daily_bars GROUP BY ticker
 """
 
+DEDUP_ROWS = f"SELECT DISTINCT {BAR} FROM {ARCHIVE}"
+
 DROP_EMPTY_BARS = f"""
 SELECT {BAR}, count(*) AS n_copies FROM {ARCHIVE}
 WHERE coalesce({_MEASURES}) IS NOT NULL GROUP BY ALL
@@ -69,6 +71,22 @@ SELECT *, close / previous_close AS ratio FROM (
 WHERE close >= 2 * previous_close OR 2 * close <= previous_close
 """
 
+SPLIT_ADJUSTED_BARS = f"""
+WITH daily AS ({CURRENT_DAILY_BARS}), steps AS (
+    SELECT ticker, trade_date, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS earlier,
+           CASE WHEN close / earlier >= 1.8 THEN round(close / earlier)
+                WHEN earlier / close >= 1.8 THEN 1 / round(earlier / close) END AS step
+    FROM daily WHERE close > 0
+)
+SELECT ticker, trade_date, coalesce(step, 1) AS split_ratio,
+       coalesce(product(step) OVER (PARTITION BY ticker ORDER BY trade_date
+                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment,
+       open * adjustment AS adjusted_open, high * adjustment AS adjusted_high,
+       low * adjustment AS adjusted_low, close * adjustment AS adjusted_close,
+       volume / adjustment AS adjusted_volume
+FROM daily LEFT JOIN steps USING (ticker, trade_date)
+"""
+
 MISSING_TRADING_DAYS = """
 WITH present AS (
     SELECT DISTINCT ticker, date::DATE AS trade_date FROM daily_bars WHERE date IS NOT NULL

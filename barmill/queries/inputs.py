@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.boosting.model import Ensemble
 from barmill.boosting.profiles import member_names
-from barmill.operators import features
+from barmill.operators import features, history
 from barmill.operators.splits import TrainingData, complete_rows
 from barmill.runtime import materialize, scratch_folder
 from barmill.sources import tables
@@ -26,6 +26,11 @@ def raw_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's current bar of each ticker and day."""
+    return history.current_daily_bars(tables.daily_bars(spark, data_dir))
+
+
 def archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's feature table as a plan, from which Spark prunes what is not read."""
     return features.feature_table(tables.daily_bars(spark, data_dir))

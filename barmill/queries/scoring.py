@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.boosting.scoring import loss_curves, with_prediction
 from barmill.operators import evaluation, ranking, trading
+from barmill.operators.adjustments import adjust_for_splits
 from barmill.operators.features import FEATURES, last_row_per_day
 from barmill.operators.rows import has_all
 from barmill.operators.splits import VALID
@@ -89,6 +90,12 @@ def risk_management(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.positions(_signals(spark, data_dir))
 
 
+def strategy_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What those positions would have earned on each day, before and after trading costs."""
+    daily = adjust_for_splits(inputs.daily_history(spark, data_dir))
+    return trading.daily_returns(risk_management(spark, data_dir), daily)
+
+
 def _validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.training_data(spark, data_dir).rows(VALID)
 

@@ -1,6 +1,7 @@
 """The results of :mod:`barmill.queries.scoring`, stated in DuckDB SQL over the input tables."""
 
 from barmill.operators.features import FEATURES
+from barmill.queries.archive_sql import SPLIT_ADJUSTED_BARS
 from barmill.queries.features_sql import (
     FEATURE_LIST,
     FEATURE_TABLE,
@@ -190,3 +191,23 @@ SELECT trade_date, ticker, signal, side * size * scale AS weight,
             WHEN size = by_risk THEN 'risk' ELSE 'weight' END AS limited_by
 FROM scaled
 """
+
+STRATEGY_DAILY_RETURNS = f"""
+WITH priced AS (
+    SELECT ticker, trade_date, coalesce(weight, 0) AS weight,
+           last_value(CASE WHEN adjusted_close > 0 THEN adjusted_close END IGNORE NULLS)
+               OVER (PARTITION BY ticker ORDER BY trade_date) AS price
+    FROM ({SPLIT_ADJUSTED_BARS}) LEFT JOIN ({RISK_MANAGEMENT}) USING (ticker, trade_date)
+), traded AS (
+    SELECT trade_date, weight, abs(weight - lag(weight, 1, 0) OVER by_day) AS change,
+           lag(weight) OVER by_day * (price / lag(price) OVER by_day - 1) AS earned
+    FROM priced WINDOW by_day AS (PARTITION BY ticker ORDER BY trade_date)
+), days AS (
+    SELECT trade_date, count(*) FILTER (weight <> 0) AS n_positions, sum(change) AS turnover,
+           coalesce(sum(earned), 0) AS gross_return, gross_return - 0.001 * turnover AS net_return,
+           sum(net_return) OVER (ORDER BY trade_date) AS total_return
+    FROM traded GROUP BY trade_date
+)
+SELECT *, greatest(max(total_return) OVER (ORDER BY trade_date), 0) - total_return AS drawdown
+FROM days
+"""

@@ -28,6 +28,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrainingData(materialize(keys, "complete-keys")).split_summary()
 
 
+def interleaved_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each fold trains on."""
+    return TrainingData(inputs.archive_features(spark, data_dir)).fold_days()
+
+
 def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each fold trains on, leaves out and validates on."""
     return TrainingData(inputs.archive_features(spark, data_dir)).fold_sizes()

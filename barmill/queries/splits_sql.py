@@ -34,6 +34,10 @@ FROM ({CALENDAR_ROWS}) GROUP BY split
 
 ROWS_BY_FOLD = f"SELECT unnest(range(5))::INT AS fold, * FROM ({CALENDAR_ROWS})"
 
+INTERLEAVED_FOLDS = f"""
+SELECT DISTINCT fold, trade_date FROM ({ROWS_BY_FOLD}) WHERE omitted_fold <> fold
+"""
+
 FOLD_SIZES = f"""
 SELECT fold, count(DISTINCT trade_date) FILTER (omitted_fold <> fold) AS n_train_days,
        count(*) FILTER (omitted_fold <> fold) AS n_train,

@@ -1,6 +1,6 @@
 """The results of :mod:`barmill.queries.streams`, stated in DuckDB SQL over the input tables."""
 
-from barmill.queries.archive_sql import ARCHIVE, LAST_LANDED_BARS
+from barmill.queries.archive_sql import DEDUP_ROWS, LAST_LANDED_BARS
 from barmill.queries.features_sql import FEATURE_TABLE, newest_features_of
 from barmill.queries.ingest_sql import (
     BAR,
@@ -24,7 +24,7 @@ FROM ({CLASSIFIED_RESPONSES}) GROUP BY ALL
 
 STREAM_FOLDER_COMBINE = f"SELECT {BAR} FROM ({CLEAN_AND_COMBINE})"
 
-STREAM_DEDUP_BARS = f"SELECT DISTINCT {BAR} FROM {ARCHIVE}"
+STREAM_DEDUP_BARS = DEDUP_ROWS
 
 STREAM_DAILY_BAR_UPSERT = f"SELECT * EXCLUDE (n_versions) FROM ({LAST_LANDED_BARS})"
 

@@ -197,7 +197,7 @@ def _files() -> list[tuple]:
         for ticker in (*ODD_TICKERS, "OLD", "ORPHAN")
     }
     contents |= {
-        "MIXED.csv": '﻿\r\nClose,"No,te",DATE\r\n"1e2","a,""b""",2019-01-02\r\n\r\n100\r\n,,',
+        "MIXED.csv": '\ufeff\r\nClose,"No,te",DATE\r\n"1e2","a,""b""",2019-01-02\r\n\r\n100\r\n,,',
         "TWICE.csv": f"{HEADER}\n2019-01-02,1,2,3,4,5\n2019-01-02 00:00:00,1.0,+2,3.,.4e1,5\n",
         "BROKEN.csv": f"{HEADER}\n2019-01-02,1,1,1,1,1\n2019-02-30,1,1,1,1,1\n,NaN\n,,,,,,\n",
         "HEADONLY.csv": HEADER,
