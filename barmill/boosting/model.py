@@ -34,23 +34,27 @@ def member_name(profile: str, fold: int) -> str:
     return f"{profile}_fold{fold}"
 
 
+def pick(goes_right: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``np.where`` for small integers, given zeros and ones. Arithmetic is many times faster."""
+    return left + goes_right * (right - left)
+
+
 def tree_values(tree: Tree, batch: Batch) -> np.ndarray:
     """The leaf value that each row reaches from node 0.
 
-    Every split is tested on the whole batch and picks between small leaf numbers by arithmetic.
-    For shallow trees that is several times faster than following each row's own path.
+    Every split is tested on the whole batch. For shallow trees that is several times faster than
+    following each row's own path.
     """
     number = np.min_scalar_type(-len(tree)).type
 
-    def reached_leaves(place: int) -> np.ndarray:
+    def reached(place: int) -> np.ndarray:
         node = tree[place]
         if node.feature is None:
             return number(place)
-        left, right = reached_leaves(node.left_node), reached_leaves(node.right_node)
-        goes_left = (batch[node.feature] <= node.threshold).view(np.int8)
-        return right + goes_left * (left - right)
+        goes_right = (batch[node.feature] > node.threshold).view(np.int8)
+        return pick(goes_right, reached(node.left_node), reached(node.right_node))
 
-    return np.array([node.leaf_value or 0.0 for node in tree]).take(reached_leaves(0))
+    return np.array([node.leaf_value or 0.0 for node in tree]).take(reached(0))
 
 
 @dataclass(frozen=True)

@@ -46,8 +46,13 @@ def count_copies(bars: DataFrame) -> DataFrame:
 
 
 def sort_panel(bars: DataFrame) -> DataFrame:
-    """Sort by ticker and time, undated bars last. The measures break ties and balance the sort."""
-    return bars.orderBy(*[F.asc_nulls_last(name) for name in BAR_COLUMNS])
+    """Sort by ticker and time, undated bars last."""
+    return _with_origin(bars).orderBy(*_panel_order()).drop("_origin")
+
+
+def partition_panel(bars: DataFrame) -> DataFrame:
+    """Cut the panel into even stretches of tickers and time, without sorting within them."""
+    return _with_origin(bars).repartitionByRange(*_panel_order()).drop("_origin")
 
 
 def ticker_history(bars: DataFrame, ticker: str) -> DataFrame:
@@ -114,3 +119,12 @@ def approximate_counts(bars: DataFrame) -> DataFrame:
     )
     period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return totals.select(period.alias("period"), "n_rows", "approx_tickers", "approx_ticker_days")
+
+
+def _with_origin(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("_origin", F.spark_partition_id())
+
+
+def _panel_order() -> list[Column]:
+    """The measures and the input partition break ties, so even a huge group of copies is spread."""
+    return [F.asc_nulls_last(name) for name in (*BAR_COLUMNS, "_origin")]

@@ -13,7 +13,14 @@ from barmill.functions import indicators
 from barmill.functions.times import trade_date
 from barmill.operators.bars import dated_bars
 from barmill.operators.rows import POSITION, first_rows, has_all
-from barmill.operators.series import Reach, newest_first, oldest_first, over_series, recent_bars
+from barmill.operators.series import (
+    Reach,
+    newest_first,
+    oldest_first,
+    over_series,
+    recent_bars,
+    recent_bars_of_short_series,
+)
 from barmill.schemas import BAR_COLUMNS, BARS
 
 
@@ -183,7 +190,8 @@ def features_as_known_at(
     known = archive.where(F.col("landed_at") < F.array_max(instants))
     stretches = series_ends(known.withColumn("known_at", first_known), spec, ["known_at"])
     later = F.filter(instants, lambda moment: moment >= F.col("known_at"))
-    ends = stretches.select(F.explode(later).alias("as_of"), *BAR_COLUMNS).distinct()
+    copied = stretches.select(F.explode(later).alias("as_of"), *BAR_COLUMNS)
+    ends = recent_bars_of_short_series(copied, spec.reach.before + 1, ["ticker", "as_of"])
     return newest_features(ends, spec, ["as_of"])
 
 

@@ -90,7 +90,7 @@ def over_series(
     return union_by_name(parts).drop(POSITION)
 
 
-def recent_bars(bars: DataFrame, length: int, by: Sequence[str] = ("ticker",)) -> DataFrame:
+def recent_bars(bars: DataFrame, length: int, by: Sequence[str]) -> DataFrame:
     """Reduce each series to the distinct bars that the features of its newest bar depend on.
 
     These are the last ``length`` bars with a close and the last ``length`` without one. They
@@ -98,15 +98,19 @@ def recent_bars(bars: DataFrame, length: int, by: Sequence[str] = ("ticker",)) -
     repeated after adding bars, with the same result as reducing all of them at once.
     """
     split = _split_by_length(bars)
-    group = [*by, F.col("close").isNull()]
-    age = F.dense_rank().over(Window.partitionBy(*group).orderBy(*newest_first()))
-    aged = split.short.repartition("ticker").withColumn("_age", age)
-    parts = [aged.where(F.col("_age") <= length).drop("_age").distinct()]
+    parts = [recent_bars_of_short_series(split.short, length, by)]
     if split.long is not None:
-        parts.append(first_rows(split.long, group, newest_first(), length))
+        parts.append(first_rows(split.long, [*by, F.col("close").isNull()], newest_first(), length))
     return union_by_name(parts)
 
 
+def recent_bars_of_short_series(bars: DataFrame, length: int, by: Sequence[str]) -> DataFrame:
+    """:func:`recent_bars` for series that are known to fit into one task."""
+    series = Window.partitionBy(*by, F.col("close").isNull()).orderBy(*newest_first())
+    aged = bars.repartition(*by).withColumn("_age", F.dense_rank().over(series))
+    return aged.where(F.col("_age") <= length).drop("_age").distinct()
+
+
 def _split_by_length(rows: DataFrame) -> _Split:
     """Count each ticker's rows and set apart the tickers that are too long for one task."""
     spark = rows.sparkSession

@@ -13,9 +13,7 @@ from barmill.errors import ShortHistoryError
 from barmill.functions.times import trade_date
 from barmill.operators.rows import has_all
 from barmill.runtime import small_frame
-from barmill.schemas import BAR_COLUMNS
-
-SKIP, TRAIN, VALID = "skip", "train", "valid"
+from barmill.schemas import BAR_COLUMNS, SKIP, TRAIN, VALID
 
 _CALENDAR = "trade_date date, date_idx int, split string, omitted_fold int, n_rows bigint"
 _HELPER_COLUMNS = (

@@ -12,8 +12,8 @@ from pyspark.sql.types import NumericType
 
 from barmill.functions.numeric import clamp
 from barmill.functions.times import trade_date
-from barmill.operators.splits import TRAIN, VALID
 from barmill.runtime import ship_package
+from barmill.schemas import TRAIN, VALID
 
 RETURN_PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

@@ -9,11 +9,10 @@ from barmill.operators import evaluation, ranking, trading
 from barmill.operators.adjustments import adjust_for_splits
 from barmill.operators.features import FEATURES, last_row_per_day
 from barmill.operators.rows import has_all
-from barmill.operators.splits import VALID
 from barmill.plans.forecast import run_daily_forecast, trim_ensemble
 from barmill.queries import inputs
 from barmill.runtime import scratch_folder
-from barmill.schemas import BAR_COLUMNS
+from barmill.schemas import BAR_COLUMNS, VALID
 
 
 def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:

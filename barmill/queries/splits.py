@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import statistics
-from barmill.operators.splits import TRAIN, VALID, TrainingData, complete_rows, label_overlaps
+from barmill.operators.splits import TrainingData, complete_rows, label_overlaps
 from barmill.plans.features import store_narrowed
 from barmill.queries import features, inputs
 from barmill.runtime import materialize, scratch_folder
+from barmill.schemas import TRAIN, VALID
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:

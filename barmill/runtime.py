@@ -5,7 +5,6 @@ from __future__ import annotations
 import atexit
 import contextlib
 import functools
-import io
 import tempfile
 import uuid
 import zipfile
@@ -13,7 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,14 +80,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def _run_folder(parent: str) -> str:
     """Create this process's own folder under ``parent``, to be removed again at exit."""
     folder = f"{parent}/barmill-{uuid.uuid4().hex}"
-    store, path = filesystem.connect(folder)
-    store.create_dir(path)
-
-    @atexit.register
-    def remove_own_folder() -> None:
-        with contextlib.suppress(OSError):
-            store.delete_dir(path)
-
+    filesystem.make_folder(folder)
+    atexit.register(filesystem.remove_own_folder, folder)
     return folder
 
 
@@ -114,11 +107,10 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     # Imported from an archive, the package came through --py-files and is already everywhere.
     if package.is_dir():
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
+        # Spark serves the files in this folder to every executor, those that join later included.
+        location = Path(SparkFiles.getRootDirectory(), "barmill-modules.zip")
+        with zipfile.ZipFile(location, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{scratch_folder(spark, 'barmill')}.zip"
-        filesystem.write_bytes(location, buffer.getvalue())
-        spark.sparkContext.addPyFile(location)
+                archive.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(location))
     _contexts_with_package.add(spark.sparkContext)

@@ -8,6 +8,9 @@ SERIES_COLUMNS = ("date", *MEASURES)
 # The identity of a bar: two rows that agree on these columns are copies of each other.
 BAR_COLUMNS = ("ticker", *SERIES_COLUMNS)
 
+# The values of the ``split`` column.
+SKIP, TRAIN, VALID = "skip", "train", "valid"
+
 EXCHANGE_TIME_ZONE = "America/Sao_Paulo"
 
 SERIES = "date timestamp_ntz, open double, high double, low double, close double, volume double"

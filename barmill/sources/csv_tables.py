@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import format_fields
+from barmill.operators.bars import partition_panel
 from barmill.runtime import session_settings
 from barmill.schemas import BAR_COLUMNS, SERIES, SERIES_COLUMNS
 
@@ -35,9 +36,9 @@ def read_combined(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_ticker(bars: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with a ``ticker=...`` subfolder per ticker, each file in time order.
 
-    Rebalancing gives an ordinary ticker one file and spreads a huge one over several tasks.
+    An ordinary ticker nearly always gets one file. A huge one is written by several tasks.
     """
-    spread = bars.select(*BAR_COLUMNS).hint("rebalance", "ticker")
+    spread = partition_panel(bars.select(*BAR_COLUMNS))
     ordered = _as_text(spread).sortWithinPartitions("ticker", F.asc_nulls_last("date"))
     ordered.write.mode("overwrite").partitionBy("ticker").options(
         **_DIALECT, partitionOverwriteMode="static"

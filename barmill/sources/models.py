@@ -62,7 +62,7 @@ class ModelFolder:
 
     def publish(self, ensemble: Ensemble, version: str) -> None:
         """Make saved members the ensemble of this folder."""
-        entries = [{"name": name, "path": _member_path(name, version)} for name in ensemble.names]
+        entries = [_manifest_entry(member, version) for member in ensemble.members]
         manifest = {"features": list(ensemble.features), "members": entries}
         filesystem.write_bytes(f"{self.uri}/{MANIFEST}", json.dumps(manifest, indent=2).encode())
 
@@ -93,6 +93,13 @@ def _member_path(name: str, version: str) -> str:
     return f"members/{version}/{name}.parquet"
 
 
+def _manifest_entry(member: Member, version: str) -> dict[str, Any]:
+    entry = {"name": member.name, "path": _member_path(member.name, version)}
+    if member.report:
+        entry |= {"validation_r2": member.report.r2, "parameters": member.report.parameters}
+    return entry
+
+
 def _to_member(record: Mapping[str, Any]) -> Member:
     trees = [[Node(**node) for node in tree] for tree in record["trees"]]
     report = FitReport(**json.loads(record["report"])) if record.get("report") else None

@@ -52,10 +52,11 @@ class NewestHistories:
         self, responses: DataFrame, universe: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Follow the responses of the listed tickers. The state is one response per ticker."""
-        good = quotes.classify(quotes.only_listed(responses, universe)).where(quotes.is_ok())
-        response = F.struct("response_id", "outcome", "bars")
-        newest = good.groupBy("ticker").agg(F.max_by(response, quotes.recency()).alias("newest"))
-        bars = quotes.unpack_bars(newest.select("ticker", "newest.*"))
+        good = quotes.classify(responses).where(quotes.is_ok())
+        response = F.max_by(F.struct("response_id", "outcome", "bars"), quotes.recency())
+        newest = good.groupBy("ticker").agg(response.alias("newest")).select("ticker", "newest.*")
+        # A stateful stream does not split skewed joins, so this one comes after the aggregate.
+        bars = quotes.unpack_bars(quotes.only_listed(newest, universe))
         return feeds.start(bars, self.table.folder, self.table.upsert, interval, "update")
 
     def read(self) -> DataFrame:

@@ -19,7 +19,7 @@ FIRST_DAY = datetime(2018, 4, 2, 10)
 FETCH_TIME = datetime(2019, 3, 11, 21, tzinfo=UTC)
 HEADER = "date,open,high,low,close,volume"
 
-ODD_TICKERS = ("007", "X.Y", "A+B C", "P%20Q=1", "AÇÃO3", "abc", "ABC", ".IDX", "_U", "EX:AB", "A/B")
+ODD_TICKERS = ("007", "X.Y", "A+B C", "P%20Q=1", "AÇÃO3", "abc", "ABC", ".IDX", "_U", "E:X", "A/B")
 
 
 def day(number: int) -> datetime:
@@ -97,7 +97,7 @@ def random_ensemble(n_trees: int = 4, depth: int = 3) -> Ensemble:
     """A complete ensemble of 15 members that were fitted to nothing."""
     rng = random.Random(7)
     members = [
-        Member(profile, fold, rng.gauss(0, 0.001), [random_tree(rng, depth) for _ in range(n_trees)])
+        Member(profile, fold, rng.gauss(0, 1e-3), [random_tree(rng, depth) for _ in range(n_trees)])
         for profile in ("long", "short", "slow")
         for fold in range(5)
     ]
@@ -193,7 +193,7 @@ def _responses() -> list[tuple]:
 
 def _files() -> list[tuple]:
     contents = {
-        f"{ticker}.csv": csv_file(random_walk(ticker, 345)[270::1 + len(ticker) % 2])
+        f"{ticker}.csv": csv_file(random_walk(ticker, 345)[270 :: 1 + len(ticker) % 2])
         for ticker in (*ODD_TICKERS, "OLD", "ORPHAN")
     }
     contents |= {

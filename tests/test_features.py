@@ -45,7 +45,10 @@ def columns_of(spark, bars, compute=feature_table):
 
 def row_by_row(bars):
     """The features and label of one ticker, worked out with plain lists."""
-    finite = {(b[1], *[m if m is not None and math.isfinite(m) else None for m in b[2:]]) for b in bars}
+    finite = {
+        (bar[1], *[value if value is None or math.isfinite(value) else None for value in bar[2:]])
+        for bar in bars
+    }
     ordered = sorted(finite, key=lambda bar: [(value is None, value or 0) for value in bar])
     _, _, highs, lows, closes, volumes = zip(*ordered)
     known = [[close for close in closes[: i + 1] if close is not None] for i in range(len(closes))]
@@ -85,7 +88,10 @@ def uneven(spark):
 
 
 def test_warm_up_and_values_on_a_ramp(spark):
-    bars = [("A", market.day(i), 99.0 + i, 101.0 + i, 98.0 + i, 100.0 + i, 1e3 * i) for i in range(1, 61)]
+    bars = [
+        ("A", market.day(i), 99.0 + i, 101.0 + i, 98.0 + i, 100.0 + i, 1e3 * i)
+        for i in range(1, 61)
+    ]
     table = columns_of(spark, bars)
     assert list(table) == [*schemas.BAR_COLUMNS, *RAMP]
     for name, (first_row, value) in RAMP.items():
@@ -158,7 +164,8 @@ def test_ordinary_series_take_one_shuffle_and_one_sort(spark, dirty_dir, capsys)
 
 
 def test_the_series_ends_give_the_same_newest_features(uneven):
-    last_rows = feature_table(uneven).groupBy("ticker").agg(F.max_by(F.struct(*FEATURES), "date").alias("row"))
+    last_row = F.max_by(F.struct(*FEATURES), "date").alias("row")
+    last_rows = feature_table(uneven).groupBy("ticker").agg(last_row)
     assert_same_rows(
         features.latest_features(uneven).select("ticker", *FEATURES),
         last_rows.select("ticker", "row.*"),
@@ -169,7 +176,8 @@ def test_a_bar_counts_only_for_moments_after_it_landed(spark):
     early, late = (market.day(n).replace(tzinfo=UTC) for n in (10, 20))
     landings = [market.day(5).replace(tzinfo=UTC), early, market.day(5).replace(tzinfo=UTC)]
     rows = [(*bar, landed) for bar, landed in zip(market.series("A", [10, 16, 20]), landings)]
-    known = features.features_as_known_at(spark.createDataFrame(rows, schemas.DAILY_BARS), [late, early])
+    archive = spark.createDataFrame(rows, schemas.DAILY_BARS)
+    known = features.features_as_known_at(archive, [late, early])
     assert [row.return_1d for row in known.orderBy("as_of").collect()] == [1.0, 0.25]
 
 

@@ -73,7 +73,7 @@ def test_an_odd_value_costs_only_itself(spark):
     ]
     blank = (None,) * 6
     assert bars_of(spark, body(odd, whole, {}, None)) == [*expected, blank, blank]
-    assert bars_of(spark, body(odd, "stray", [whole], whole)) == [expected[0], blank, blank, expected[1]]
+    assert bars_of(spark, body("stray", odd, whole, [whole])) == [blank, *expected, blank]
 
 
 def test_later_results_are_ignored_whatever_they_hold(spark):

@@ -56,7 +56,7 @@ def test_each_file_gets_the_first_status_that_applies(files):
 
 
 @pytest.mark.parametrize("max_whole_bytes", [1, 10_000])
-def test_a_folder_is_judged_alike_by_whole_files_and_by_lines(spark, tmp_path, files, max_whole_bytes):
+def test_whole_files_and_split_files_are_judged_alike(spark, tmp_path, files, max_whole_bytes):
     RawFolder(spark, str(tmp_path)).restore(files)
     with session_settings(spark, {MAX_WHOLE_BYTES_SETTING: max_whole_bytes}):
         found = statuses(RawFolder(spark, str(tmp_path)).scan())
@@ -122,9 +122,10 @@ def test_an_export_has_sorted_files_and_can_be_repeated(spark, tmp_path):
 def test_a_huge_ticker_is_exported_by_several_tasks(spark, tmp_path):
     time = F.timestamp_seconds("id").cast("timestamp_ntz").alias("date")
     measures = [F.rand(1).alias(name) for name in schemas.MEASURES]
-    bars = spark.range(20_000, numPartitions=8).select(F.lit("HOT").alias("ticker"), time, *measures)
+    ticker = F.lit("HOT").alias("ticker")
+    bars = spark.range(20_000, numPartitions=8).select(ticker, time, *measures)
     folder = str(tmp_path / "export")
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 50_000}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1_000}):
         csv_tables.write_by_ticker(bars, folder)
     assert len(list(tmp_path.glob("export/ticker=HOT/*.csv"))) > 2
     assert_same_rows(csv_tables.read_by_ticker(spark, folder), bars)

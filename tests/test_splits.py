@@ -71,5 +71,6 @@ def test_the_narrowed_copy_has_the_planned_types(spark, tmp_path, volume, volume
     plan = store_narrowed(table, str(tmp_path / "narrow"))
     stored = spark.read.parquet(str(tmp_path / "narrow"))
     types = {"close": "float", "volume": volume_type, "huge": "double", "number": "tinyint"}
-    assert dict(plan.select("column_name", "new_type").collect()) == dict(stored.dtypes[1:]) == types
+    assert dict(plan.select("column_name", "new_type").collect()) == types
+    assert dict(stored.dtypes[1:]) == types
     assert sorted(stored.collect()) == [("A", np.float32(0.1), volume, 1e39, 7), ("B", *[None] * 4)]

@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, run_sql
 
 def assert_near_shares(found, values, shares, rank_error):
     values, found, shares = np.sort(values), np.array(found), np.array(shares)
-    below, up_to = np.searchsorted(values, found - 1e-9), np.searchsorted(values, found + 1e-9, "right")
+    below, up_to = values.searchsorted(found - 1e-9), values.searchsorted(found + 1e-9, "right")
     assert (np.diff(found) >= 0).all()
     assert (below <= (shares + rank_error) * len(values) + 1).all()
     assert (up_to >= (shares - rank_error) * len(values) - 1).all()
@@ -36,8 +36,9 @@ def test_return_percentiles_are_near_their_exact_ranks(spark, sample_dirs):
               WHERE return_1d IS NOT NULL GROUP BY 1"""
     returns = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
     days = features.daily_return_percentiles(spark, data_dir).collect()
-    assert {day.trade_date: day.n_returns for day in days} == {d: len(r) for d, r in returns.items()}
+    assert sorted(day.trade_date for day in days) == sorted(returns)
     for day in days:
+        assert day.n_returns == len(returns[day.trade_date])
         assert_near_shares(day[2:], returns[day.trade_date], [0.01, 0.25, 0.5, 0.75, 0.99], 0.005)
 
 
@@ -48,7 +49,8 @@ def test_approximate_counts_are_close_and_ignore_repeats(spark, sample_dirs):
              FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM daily_bars)
              WHERE date IS NOT NULL GROUP BY ROLLUP (month) ORDER BY period"""
     estimates = archive.approx_panel_counts(spark, data_dir)
-    for found, exact in zip(sorted(estimates.collect()), run_sql(sql, data_dir).to_pylist(), strict=True):
+    exact_counts = run_sql(sql, data_dir).to_pylist()
+    for found, exact in zip(sorted(estimates.collect()), exact_counts, strict=True):
         assert found[:2] == (exact["period"], exact["n_rows"])
         assert found[2:] == pytest.approx((exact["tickers"], exact["days"]), rel=0.03)
     once = tables.daily_bars(spark, data_dir)
@@ -63,5 +65,5 @@ def test_constant_columns_have_no_correlation_and_no_shift(spark):
     assert {pair[:2]: pair.correlation for pair in pairs} == pytest.approx(
         {("far", "falling"): -1, ("far", "flat"): None, ("falling", "flat"): None}
     )
-    shifts = dict(statistics.drift(rows, ["falling", "flat"]).select("column_name", "shift").collect())
+    shifts = {row[0]: row.shift for row in statistics.drift(rows, ["falling", "flat"]).collect()}
     assert shifts == pytest.approx({"falling": -4.5 / np.std(range(7), ddof=1), "flat": None})

@@ -10,6 +10,7 @@ from barmill import schemas
 from barmill.operators.features import feature_table
 from barmill.plans import history
 from barmill.plans.features import LiveFeatureTable
+from barmill.queries import inputs
 from barmill.sources import filesystem, tables
 from barmill.sources.commits import UpsertTable
 from tests import market
@@ -62,8 +63,8 @@ def test_a_label_is_applied_once(spark, tmp_path):
 def test_the_history_does_not_depend_on_order_batches_or_stops(
     spark, dirty_dir, tmp_path, stopped_before_commit
 ):
-    archive, responses = tables.daily_bars(spark, dirty_dir), tables.quote_responses(spark, dirty_dir)
-    universe = tables.ticker_universe(spark, dirty_dir)
+    archive = tables.daily_bars(spark, dirty_dir)
+    responses, universe = inputs.fetches(spark, dirty_dir)
     at_once, in_parts = str(tmp_path / "at-once"), str(tmp_path / "in-parts")
     for folder in (at_once, in_parts):
         history.start_history(archive, folder)
