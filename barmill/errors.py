@@ -9,6 +9,10 @@ class UnreadableFileError(BarmillError):
     """A strict scan met a CSV file that does not hold bars."""
 
 
+class OccupiedFolderError(BarmillError):
+    """An output folder holds other things than an earlier version of that output."""
+
+
 class ShortHistoryError(BarmillError):
     """There are too few complete trading days to train and validate on."""
 

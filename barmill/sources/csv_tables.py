@@ -9,6 +9,7 @@ from barmill.functions.csv_text import format_fields
 from barmill.operators.bars import partition_panel
 from barmill.runtime import session_settings
 from barmill.schemas import BAR_COLUMNS, SERIES, SERIES_COLUMNS
+from barmill.sources.filesystem import check_replaceable
 
 _SCHEMA = f"{SERIES}, ticker string"
 _DIALECT = {
@@ -24,6 +25,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def write_combined(bars: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with all bars. Every part has a header, and the ticker comes last."""
+    check_replaceable(bars.sparkSession, folder)
     _as_text(bars).write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 
@@ -38,6 +40,7 @@ def write_by_ticker(bars: DataFrame, folder: str) -> None:
 
     An ordinary ticker nearly always gets one file. A huge one is written by several tasks.
     """
+    check_replaceable(bars.sparkSession, folder, parts="ticker=")
     spread = partition_panel(bars.select(*BAR_COLUMNS))
     ordered = _as_text(spread).sortWithinPartitions("ticker", F.asc_nulls_last("date"))
     ordered.write.mode("overwrite").partitionBy("ticker").options(

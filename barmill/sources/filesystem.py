@@ -15,6 +15,8 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from barmill.errors import OccupiedFolderError
+
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -60,6 +62,17 @@ def list_files(uri: str) -> list[fs.FileInfo]:
     return [info for info in store.get_file_info(fs.FileSelector(path)) if info.is_file]
 
 
+def check_replaceable(spark: SparkSession, folder: str, parts: str = "part-") -> None:
+    """Fail unless ``folder`` is absent or holds just a table's ``parts`` and Spark's own markers.
+
+    Spark's overwrite clears the whole folder, so a mistyped path would otherwise destroy data.
+    """
+    store, path = connect(qualify(spark, folder))
+    for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if not entry.base_name.startswith((parts, "_", ".")):
+            raise OccupiedFolderError(f"will not overwrite {folder}: it holds {entry.base_name}")
+
+
 def read_bytes(uri: str) -> bytes:
     """Read one whole file."""
     return read_file(*connect(uri))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
+from barmill.sources.filesystem import check_replaceable
+
 
 def write(rows: DataFrame, folder: str) -> None:
     """Overwrite the table at ``folder``."""
+    check_replaceable(rows.sparkSession, folder)
     # Prices and features rarely repeat, so building dictionaries for them is wasted work.
     plain = {
         f"parquet.enable.dictionary#{field.name}": "false"
