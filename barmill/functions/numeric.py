@@ -46,10 +46,18 @@ def uncentred_r2(prediction: Column, target: Column, weight: Column) -> Column:
     return 1 - mean_squared_error(prediction, target, weight) / baseline
 
 
+def deviation(value: Column) -> Column:
+    """Aggregate: the sample standard deviation, exactly zero for a constant.
+
+    Merging partial results can leave rounding noise, which would pass for a divisor.
+    """
+    return F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")
+
+
 def pearson(left: Column, right: Column) -> Column:
     """Aggregate: Pearson's coefficient; null, rather than an error, when a side is constant."""
-    spread = F.sqrt(F.var_pop(left) * F.var_pop(right))
-    return clamp(F.try_divide(F.covar_pop(left, right), spread), -1.0, 1.0)
+    spread = deviation(left) * deviation(right)
+    return clamp(F.try_divide(F.covar_samp(left, right), spread), -1.0, 1.0)
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

@@ -2,8 +2,7 @@
 
 A body is judged as a variant, which keeps apart three cases that ``from_json`` merges: an absent
 key, a null and a value of the wrong type. Its bars are read with a declared schema, which is much
-faster than taking them out of the variant. A body that repeats a key is ambiguous and counts as
-not parseable.
+faster than taking them out of the variant. Where an object repeats a key, the last one counts.
 """
 
 from __future__ import annotations
@@ -21,14 +20,26 @@ BAR_SCHEMA = (
 )
 BODY_SCHEMA = f"results array<struct<historicalDataPrice: array<{BAR_SCHEMA}>>>"
 
-_FIRST_RESULT = "$[0].results[0]"
+_FIRST_RESULT = "$.sealed[0].results[0]"
 _HISTORY = f"{_FIRST_RESULT}.historicalDataPrice"
+_CHECKSUM = "$.sealed[1].checksum"
+
+_KNOWN_KEYS = f"sealed array<struct<{BODY_SCHEMA.replace('double', 'variant')}, checksum bigint>>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def parse(body: Column) -> Column:
-    """The variant ``[body, checksum]`` that the other functions here take as ``parsed``."""
+    """The body and its checksum as one variant, which the other functions take as ``parsed``."""
     checksum = F.xxhash64(body).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")))
+    sealed = F.concat(F.lit('{"sealed":['), body, F.lit(',{"checksum":'), checksum, F.lit("}]}"))
+    # A variant cannot repeat a key, so such a body is first rewritten with the known keys alone.
+    known = F.from_json(sealed, f"{_KNOWN_KEYS}, damaged string", _STRICT_JSON)
+    rewritten = F.when(known["damaged"].isNull(), F.to_json(known, {"ignoreNullFields": "true"}))
+    return F.coalesce(F.try_parse_json(sealed), F.try_parse_json(rewritten))
 
 
 def is_one_object(parsed: Column, body: Column) -> Column:
@@ -37,7 +48,7 @@ def is_one_object(parsed: Column, body: Column) -> Column:
     Spark's parser stops after the first value and overlooks whatever follows. Finding the checksum
     right behind the body proves that nothing else did.
     """
-    is_whole = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(body))
+    is_whole = F.try_variant_get(parsed, _CHECKSUM, "bigint").eqNullSafe(F.xxhash64(body))
     return is_whole & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
 
 
@@ -67,7 +78,8 @@ def has_measure_keys(parsed: Column) -> Column:
 def bars(parsed: Column, body: Column, time_zone: str) -> Column:
     """The history as an array of bars in exchange time, one per element, in the order sent.
 
-    A value that is absent or not a JSON number becomes null and leaves the rest of its bar alone.
+    A value that is absent, not a JSON number or too large for a double becomes null, and leaves
+    the rest of its bar alone.
     """
 
     def read_element(element: Column) -> Column:

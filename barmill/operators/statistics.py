@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barmill.functions.numeric import clamp
+from barmill.functions.numeric import clamp, deviation
 from barmill.functions.times import trade_date
 from barmill.runtime import ship_package
 from barmill.schemas import TRAIN, VALID
@@ -43,7 +43,7 @@ def drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = []
     for split in (TRAIN, VALID):
         value = F.when(F.col("split") == split, F.col("value"))
-        moments += [F.avg(value).alias(f"{split}_mean"), F.stddev_samp(value).alias(f"{split}_std")]
+        moments += [F.avg(value).alias(f"{split}_mean"), deviation(value).alias(f"{split}_std")]
     shift = F.try_divide(F.col("valid_mean") - F.col("train_mean"), "train_std")
     return _per_column(rows, columns, *moments).withColumn("shift", shift)
 
@@ -80,14 +80,14 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A first pass finds the means and deviations. The second multiplies the standardized columns,
     which loses no precision to large means.
     """
-    moments = F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))
+    moments = F.array(*map(F.avg, columns)), F.array(*[deviation(F.col(name)) for name in columns])
     standardized = [
-        F.try_divide(F.col(name) - mean, F.lit(deviation))
-        for name, mean, deviation in zip(columns, *rows.agg(*moments).first(), strict=True)
+        F.try_divide(F.col(name) - mean, F.lit(spread))
+        for name, mean, spread in zip(columns, *rows.agg(*moments).first(), strict=True)
     ]
     products = cross_products(rows, F.array(*standardized)).where(F.col("i") < F.col("j"))
     names = F.lit(list(columns))
-    coefficient = F.nanvl(F.col("total") / F.col("n_rows"), F.lit(None))
+    coefficient = F.nanvl(F.try_divide("total", F.col("n_rows") - 1), F.lit(None))
     return products.select(
         names[F.col("i")].alias("column_a"),
         names[F.col("j")].alias("column_b"),

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext, SparkFiles
+from pyspark import RDD, SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default 100, and each eviction restarts the JIT.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -80,11 +82,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def _run_folder(parent: str) -> str:
     """Create this process's own folder under ``parent``, to be removed again at exit."""
     folder = f"{parent}/barmill-{uuid.uuid4().hex}"
-    filesystem.make_folder(folder)
-    atexit.register(filesystem.remove_own_folder, folder)
+    store, path = filesystem.connect(folder)
+    store.create_dir(path)
+
+    @atexit.register
+    def remove_own_folder() -> None:
+        with contextlib.suppress(OSError):
+            store.delete_dir(path)
+
     return folder
 
 
+def discard_checkpoint(rdd: RDD) -> None:
+    """Remove the checkpoint that this run wrote for ``rdd``, once nothing depends on it."""
+    if written := rdd.getCheckpointFile():
+        store, path = filesystem.connect(written)
+        with contextlib.suppress(OSError):
+            store.delete_dir(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives the loss of any executor."""
     return parquet.store(rows, scratch_folder(rows.sparkSession, purpose))

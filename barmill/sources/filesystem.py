@@ -6,7 +6,6 @@ need exact names, so they go through Arrow's file systems instead.
 
 from __future__ import annotations
 
-import contextlib
 import posixpath
 import re
 import uuid
@@ -49,13 +48,6 @@ def make_folder(uri: str) -> None:
     store.create_dir(path)
 
 
-def remove_own_folder(uri: str) -> None:
-    """Remove a scratch folder that this process made itself. Never pass any other path."""
-    store, path = connect(uri)
-    with contextlib.suppress(OSError):
-        store.delete_dir(path)
-
-
 def list_files(uri: str) -> list[fs.FileInfo]:
     """List the files directly inside a folder."""
     store, path = connect(uri)

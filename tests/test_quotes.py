@@ -38,6 +38,8 @@ OUTCOMES = [
     (200, body({}, {"date": 1, "Close": 2}), "no_ohlcv"),
     (200, body({"nested": {"close": 1}}), "no_ohlcv"),
     (200, body({}, {"volume": None}), "ok"),
+    (200, body({"volume": None}).replace("{", '{"twice": 1, "twice": 2, '), "ok"),
+    (200, GOOD[:-1] + ', "results": []}', "no_results"),
     (304, f"\n\t {GOOD.replace(',', ' , ')} \r\n", "ok"),
 ]
 
@@ -76,6 +78,11 @@ def test_an_odd_value_costs_only_itself(spark):
     assert bars_of(spark, body("stray", odd, whole, [whole])) == [blank, *expected, blank]
 
 
+def test_the_last_of_a_repeated_key_counts(spark):
+    text = body({"close": 2}).replace('"close"', '"close": 1, "close"')
+    assert bars_of(spark, text) == [(None, None, None, None, 2.0, None)]
+
+
 def test_later_results_are_ignored_whatever_they_hold(spark):
     for later in ("5", '{"historicalDataPrice": [1, {"close": 7}]}', '{"historicalDataPrice": 3}'):
         text = f'{{"results": [{{"historicalDataPrice": [{{"close": 1}}]}}, {later}]}}'

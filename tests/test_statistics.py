@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from barmill.functions.numeric import deviation
 from barmill.operators import bars, statistics
 from barmill.operators.features import FEATURES
 from barmill.queries import archive, features, features_sql, splits, splits_sql
@@ -59,6 +60,9 @@ def test_approximate_counts_are_close_and_ignore_repeats(spark, sample_dirs):
 
 
 def test_constant_columns_have_no_correlation_and_no_shift(spark):
+    for n_rows in (30, 49, 77):
+        flat = spark.range(n_rows, numPartitions=4).selectExpr("rand(1) * 0 + 0.9 AS flat")
+        assert flat.agg(deviation(flat.flat)).first()[0] == 0
     values = [(1e12 + n, -2.0 * n, 0.1, "train" if n < 7 else "valid") for n in range(9)]
     rows = spark.createDataFrame(values, ["far", "falling", "flat", "split"]).repartition(3)
     pairs = statistics.correlations(rows, rows.columns[:3]).collect()
