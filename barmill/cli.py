@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ _OPTIONS = {
     "output": {"help": "the folder for the result"},
     "logs": {"help": "the folder for the records of steps and of skipped input"},
     "data": {"help": "the folder of input tables"},
-    "name": {"help": "one of %(choices)s", "choices": sorted(catalogue()), "metavar": "NAME"},
+    "name": {"help": "a name from 'list'", "choices": sorted(catalogue()), "metavar": "NAME"},
     "strict": {"help": "abort on an unreadable file", "action": "store_true", "default": False},
     "time_zone": {"help": "the exchange's time zone", "default": schemas.EXCHANGE_TIME_ZONE},
     "skip_days": {"help": "days to skip", "type": int, "default": DEFAULT_RULE.skip_days},
@@ -39,45 +40,56 @@ _OPTIONS = {
 }
 
 
-def _fetch(spark, responses, tickers, raw, logs, time_zone) -> None:
+def _fetch(responses: str, tickers: str, raw: str, logs: str, time_zone: str) -> None:
     """Write each listed ticker's newest good response to the raw folder."""
-    report = ingest.fetch_to_folder(*_read_fetches(spark, responses, tickers), raw, logs, time_zone)
+    report = ingest.fetch_to_folder(*_read_fetches(responses, tickers), raw, logs, time_zone)
     report.groupBy("outcome").count().orderBy("outcome").show()
 
 
-def _clean(spark, raw, output, logs, strict) -> None:
+def _clean(raw: str, output: str, logs: str, strict: bool) -> None:
     """Combine the raw folder into one CSV data set without repeated rows."""
-    ingest.clean_and_combine(spark, raw, output, logs, strict)
+    ingest.clean_and_combine(_session(), raw, output, logs, strict)
 
 
-def _ingest(spark, responses, tickers, raw, output, logs, strict, time_zone) -> None:
+def _ingest(
+    responses: str, tickers: str, raw: str, output: str, logs: str, strict: bool, time_zone: str
+) -> None:
     """Run fetch and then clean."""
-    fetches = _read_fetches(spark, responses, tickers)
+    fetches = _read_fetches(responses, tickers)
     ingest.run_nightly_ingest(*fetches, raw, output, logs, strict, time_zone)
 
 
-def _merge(spark, archive, responses, tickers, output, time_zone) -> None:
+def _merge(archive: str, responses: str, tickers: str, output: str, time_zone: str) -> None:
     """Merge fetched bars into the stored daily history."""
-    history.start_history(spark.read.schema(schemas.DAILY_BARS).parquet(archive), output)
-    history.merge_responses(*_read_fetches(spark, responses, tickers), output, time_zone)
+    history.start_history(_session().read.schema(schemas.DAILY_BARS).parquet(archive), output)
+    history.merge_responses(*_read_fetches(responses, tickers), output, time_zone)
 
 
-def _train(spark, raw, processed, models, skip_days, valid_days, folds) -> None:
+def _train(
+    raw: str, processed: str, models: str, skip_days: int, valid_days: int, folds: int
+) -> None:
     """Compute features from the raw folder, then train and publish the ensemble."""
     rule = SplitRule(skip_days, valid_days, folds)
-    members = training.train_from_files(spark, raw, processed, models, rule=rule)
+    members = training.train_from_files(_session(), raw, processed, models, rule=rule)
     members.show(members.count())
 
 
-def _forecast(spark, responses, tickers, raw, models, output, logs, time_zone) -> None:
+def _forecast(
+    responses: str, tickers: str, raw: str, models: str, output: str, logs: str, time_zone: str
+) -> None:
     """Refresh the raw folder and store a forecast for each listed ticker."""
-    fetches, ensemble = _read_fetches(spark, responses, tickers), ModelFolder(spark, models).load()
+    fetches, ensemble = _read_fetches(responses, tickers), ModelFolder(_session(), models).load()
     forecast.run_daily_forecast(*fetches, ensemble, raw, output, logs, time_zone=time_zone)
 
 
-def _query(spark, name, data, output) -> None:
+def _query(name: str, data: str, output: str) -> None:
     """Run a ready-made query over a folder of input tables and store the result as Parquet."""
-    parquet.write(catalogue()[name](spark, data), output)
+    parquet.write(catalogue()[name](_session(), data), output)
+
+
+def _list() -> None:
+    """Show the ready-made queries and what each returns."""
+    sys.stdout.write("".join(f"{name}: {query.__doc__}\n" for name, query in catalogue().items()))
 
 
 _COMMANDS: dict[str, Callable[..., None]] = {
@@ -88,6 +100,7 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "train": _train,
     "forecast": _forecast,
     "query": _query,
+    "list": _list,
 }
 
 
@@ -97,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        _COMMANDS[options.pop("job")](SparkSession.getActiveSession() or build_session(), **options)
+        _COMMANDS[options.pop("job")](**options)
     except BarmillError as error:
         logger.error("%s", error)
         return 1
@@ -110,16 +123,20 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     for job, run in _COMMANDS.items():
         command = jobs.add_parser(job, help=run.__doc__, description=run.__doc__)
-        for name in list(inspect.signature(run).parameters)[1:]:
+        for name in inspect.signature(run).parameters:
             flag, option = f"--{name.replace('_', '-')}", _OPTIONS[name]
             command.add_argument(flag, required="default" not in option, **option)
     return parser
 
 
-def _read_fetches(spark: SparkSession, responses: str, tickers: str) -> tuple[DataFrame, DataFrame]:
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _read_fetches(responses: str, tickers: str) -> tuple[DataFrame, DataFrame]:
     response_format = "json" if responses.endswith((".json", ".jsonl")) else "parquet"
     ticker_format = "text" if tickers.endswith(".txt") else "parquet"
     return (
-        spark.read.load(responses, response_format, schemas.QUOTE_RESPONSES, mode="FAILFAST"),
-        spark.read.load(tickers, ticker_format, schemas.TICKER_UNIVERSE).where("ticker <> ''"),
+        _session().read.load(responses, response_format, schemas.QUOTE_RESPONSES, mode="FAILFAST"),
+        _session().read.load(tickers, ticker_format, schemas.TICKER_UNIVERSE).where("ticker <> ''"),
     )

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions import quote_json
 from barmill.operators.rows import with_costly_column
-from barmill.operators.series import Reach, over_series
-from barmill.runtime import materialize
-from barmill.schemas import EXCHANGE_TIME_ZONE, MEASURES
+from barmill.schemas import EXCHANGE_TIME_ZONE
 
 OK = "ok"
 NOT_FETCHED = "not_fetched"
 DETAIL_LENGTH = 100
 OUTCOMES = "response_id bigint, ticker string, fetched_at timestamp, outcome string, detail string"
 
+# A lost or garbled answer gets three attempts in a run, each after a pause that grows evenly.
+MAX_ATTEMPTS = 3
+PAUSE_PER_ATTEMPT = timedelta(seconds=0.5)
+
 
 def is_ok() -> Column:
     """Whether a classified response holds bars."""
@@ -34,7 +38,14 @@ def listed_tickers(universe: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, universe: DataFrame) -> DataFrame:
     """The rows of listed tickers. Spark broadcasts the list only while it is small."""
-    return rows.join(listed_tickers(universe), "ticker", "left_semi")
+    # Spark would push a semi-join below the windows that thin out a hot ticker first.
+    return rows.join(listed_tickers(universe), "ticker").select(*rows.columns)
+
+
+def only_listed_responses(responses: DataFrame, universe: DataFrame) -> DataFrame:
+    """:func:`only_listed` for bulky rows: just their ids are joined by ticker, which may be hot."""
+    unlisted = responses.select("response_id", "ticker").join(universe, "ticker", "left_anti")
+    return responses.join(unlisted, "response_id", "left_anti")
 
 
 def classify(responses: DataFrame, time_zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
@@ -69,8 +80,8 @@ def outcomes(classified: DataFrame) -> DataFrame:
 
 def unpack_bars(classified: DataFrame, *extra: str) -> DataFrame:
     """One row per bar of the good responses; ``bar_no`` is its place in the body, from 1."""
-    # A plain explode would make Spark build each array twice more, just to see that it has bars.
     good = classified.where(is_ok())
+    # A plain explode would make Spark build each array twice more, just to see that it has bars.
     bars = good.select("response_id", *extra, "ticker", F.posexplode_outer("bars"))
     return bars.select("response_id", (F.col("pos") + 1).alias("bar_no"), *extra, "ticker", "col.*")
 
@@ -95,64 +106,35 @@ def chosen_responses(
     return classify(chosen, time_zone)
 
 
-def fetch_health(classified: DataFrame, interval: str = "15 minutes") -> DataFrame:
-    """Responses and retries per interval of request time and outcome. Works on streams too."""
-    counts = classified.groupBy(F.window("fetched_at", interval), "outcome").agg(
-        F.count("*").alias("n_responses"), F.count_if(F.col("attempt") > 1).alias("n_retries")
-    )
-    window_start = F.col("window.start").alias("window_start")
-    return counts.select(window_start, "outcome", "n_responses", "n_retries")
-
-
-def bar_revisions(classified: DataFrame) -> DataFrame:
-    """The days that were added, removed or changed from each response of a ticker to the next.
+def refetch_queue(classified: DataFrame, universe: DataFrame) -> DataFrame:
+    """The listed tickers whose newest response is not good, with the ``action`` that could help.
 
-    A response stays one row, holding a map from day to measures, so the comparison needs no
-    shuffle of single bars. Days before either response begins have only slid out of the fetched
-    window and do not count.
+    ``retry`` is due at ``retry_at``, and ``next_run`` waits for a passing fault to clear. Asking
+    again will not help with ``check_credentials`` or ``check_ticker``; these need a person.
     """
-    answers = materialize(_with_days(classified), "answers")
-
-    def link(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        return rows.withColumn("previous_id", F.lag("response_id").over(series))
-
-    order = ["fetched_at", "response_id"]
-    links = over_series(answers.select("ticker", *order), link, Reach(before=1), order)
-    older = answers.select(F.col("response_id").alias("previous_id"), F.col("days").alias("old"))
-    newer = answers.select("response_id", F.col("days").alias("new"))
-    first_day = F.greatest(F.array_min(F.map_keys("old")), F.array_min(F.map_keys("new")))
-    both = F.map_zip_with("old", "new", lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
-    days = (
-        links.join(older, "previous_id")
-        .join(newer, "response_id")
-        .withColumn("first_day", first_day)
-        .select("*", F.explode(both).alias("trade_date", "bar"))
+    outcome, attempt = F.col("outcome"), F.col("attempt")
+    last_try = F.struct("fetched_at", "response_id", "attempt", "status_code", "outcome")
+    newest = classified.groupBy("ticker").agg(F.max(last_try).alias("newest"))
+    tickers = listed_tickers(universe).join(newest.select("ticker", "newest.*"), "ticker", "left")
+    is_retried = (outcome == "bad_response") & (attempt < MAX_ATTEMPTS)
+    may_clear = outcome.isin(NOT_FETCHED, "bad_response", "rate_limit")
+    action = (
+        F.when(is_retried, "retry")
+        .when(may_clear | (F.col("status_code") >= 500), "next_run")
+        .when(outcome == "auth", "check_credentials")
+        .otherwise("check_ticker")
     )
-    old, new = F.col("bar.old"), F.col("bar.new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return days.where((F.col("trade_date") >= F.col("first_day")) & ~old.eqNullSafe(new)).select(
-        "response_id",
-        "trade_date",
-        "ticker",
-        "previous_id",
-        change.alias("change"),
-        old["close"].alias("old_close"),
-        new["close"].alias("new_close"),
+    retry_at = F.when(is_retried, F.col("fetched_at") + attempt * F.lit(PAUSE_PER_ATTEMPT))
+    failing = tickers.fillna({"outcome": NOT_FETCHED}).where(~is_ok())
+    return failing.select(
+        "ticker", outcome, "fetched_at", attempt, action.alias("action"), retry_at.alias("retry_at")
     )
 
 
-def _with_days(classified: DataFrame) -> DataFrame:
-    """Responses that have dated bars, with ``days``: the measures of each day's latest bar."""
-
-    def entry(bar: Column, place: Column) -> Column:
-        measures = F.struct(*[bar[name].alias(name) for name in MEASURES])
-        day = bar["date"].cast("date")
-        return F.struct(day.alias("day"), bar["date"], place, measures.alias("measures"))
-
-    dated = F.filter(F.transform("bars", entry), lambda bar: bar["day"].isNotNull())
-    answers = with_costly_column(classified, "entries", F.sort_array(dated))
-    latest = F.filter("entries", lambda bar, i: ~bar["day"].eqNullSafe(F.get("entries", i + 1).day))
-    days = F.map_from_entries(F.transform(latest, lambda bar: F.struct(bar.day, bar.measures)))
-    return answers.where(F.size("entries") > 0).select(
-        "response_id", "ticker", "fetched_at", days.alias("days")
+def fetch_health(classified: DataFrame, interval: str = "15 minutes") -> DataFrame:
+    """Responses and retries per interval of request time and outcome. Works on streams too."""
+    counts = classified.groupBy(F.window("fetched_at", interval), "outcome").agg(
+        F.count("*").alias("n_responses"), F.count_if(F.col("attempt") > 1).alias("n_retries")
     )
+    window_start = F.col("window.start").alias("window_start")
+    return counts.select(window_start, "outcome", "n_responses", "n_retries")

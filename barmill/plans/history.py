@@ -34,7 +34,7 @@ def merge_responses(
     """
     table = history_table(responses.sparkSession, folder)
     fetched = history.fetched_history(quotes.classify(responses, time_zone))
-    table.upsert(history.newer_than_stored(quotes.only_listed(fetched, universe), table.read()))
+    table.upsert(quotes.only_listed(history.newer_than_stored(fetched, table.read()), universe))
     return table.read()
 
 

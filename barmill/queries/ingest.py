@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.operators import csv_files, quotes, reconcile
+from barmill.operators import csv_files, quotes, reconcile, revisions
 from barmill.operators.bars import sort_panel
 from barmill.plans import ingest
 from barmill.queries import inputs
@@ -24,7 +24,7 @@ def quote_payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the service added, removed or changed between a ticker's fetches."""
-    return quotes.bar_revisions(_classified(spark, data_dir))
+    return revisions.bar_revisions(_classified(spark, data_dir))
 
 
 def quote_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,12 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.with_refreshed_flag(ingest.load_bars(spark, raw, logs), report)
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed tickers whose last attempt failed, and whether to retry, wait or look into it."""
+    universe = tables.ticker_universe(spark, data_dir)
+    return quotes.refetch_queue(_classified(spark, data_dir), universe)
+
+
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the raw folder with its status and its numbers of lines and bad lines."""
     return _file_checks(spark, data_dir).drop("header")

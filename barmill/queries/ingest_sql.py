@@ -104,6 +104,19 @@ FROM {LISTED} LEFT JOIN newest USING (ticker) LEFT JOIN ({NEWEST_FETCHED_BARS})
 GROUP BY ALL
 """
 
+REFETCH_QUEUE = f"""
+WITH newest AS (
+    SELECT * FROM ({CLASSIFIED_RESPONSES})
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT ticker, coalesce(outcome, 'not_fetched') AS outcome, fetched_at, attempt,
+       CASE WHEN outcome = 'bad_response' THEN if(attempt < 3, 'retry', 'next_run')
+            WHEN response_id IS NULL OR status_code = 429 OR status_code >= 500 THEN 'next_run'
+            WHEN status_code = 401 THEN 'check_credentials' ELSE 'check_ticker' END AS action,
+       CASE WHEN action = 'retry' THEN fetched_at + to_milliseconds(500 * attempt) END AS retry_at
+FROM {LISTED} LEFT JOIN newest USING (ticker) WHERE outcome IS DISTINCT FROM 'ok'
+"""
+
 TICKER_FILES = """
 SELECT *, left(file_name, -4) AS ticker FROM eod_files
 WHERE ends_with(file_name, '.csv') AND NOT contains(file_name, '/')

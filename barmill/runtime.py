@@ -6,6 +6,7 @@ import atexit
 import contextlib
 import functools
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -33,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_SHIPPING = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs. They also run on any other session."""
@@ -56,6 +59,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def many_small_files(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Settings for reading a file or folder per ticker.
+
+    By default Spark starts one task per path just to list it, and gives a scan task only 32 files.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores,
+        "spark.sql.files.openCostInBytes": 2**18,
+    }
+    return session_settings(spark, settings)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 
@@ -113,20 +129,21 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-_contexts_with_package: set[SparkContext] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
-    if spark.sparkContext in _contexts_with_package:
-        return
+    with _SHIPPING:
+        _ship_once(spark.sparkContext)
+
+
+@functools.cache
+def _ship_once(context: SparkContext) -> None:
     package = Path(__file__).parent
-    # Imported from an archive, the package came through --py-files and is already everywhere.
-    if package.is_dir():
-        # Spark serves the files in this folder to every executor, those that join later included.
-        location = Path(SparkFiles.getRootDirectory(), "barmill-modules.zip")
-        with zipfile.ZipFile(location, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        spark.sparkContext.addPyFile(str(location))
-    _contexts_with_package.add(spark.sparkContext)
+    if not package.is_dir():
+        # Imported from an archive, the package came through --py-files and is already everywhere.
+        return
+    # Spark serves the files in this folder to every executor, those that join later included.
+    location = Path(SparkFiles.getRootDirectory(), "barmill-modules.zip")
+    with zipfile.ZipFile(location, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(location))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import format_fields
 from barmill.operators.bars import partition_panel
-from barmill.runtime import session_settings
+from barmill.runtime import many_small_files
 from barmill.schemas import BAR_COLUMNS, SERIES, SERIES_COLUMNS
 from barmill.sources.filesystem import check_replaceable
 
@@ -20,7 +20,6 @@ _DIALECT = {
 }
 # Fail on a damaged line or a reordered header instead of returning nulls or swapped columns.
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_combined(bars: DataFrame, folder: str) -> None:
@@ -50,8 +49,7 @@ def write_by_ticker(bars: DataFrame, folder: str) -> None:
 
 def read_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_by_ticker` wrote. A filter on the ticker opens only its files."""
-    # By default Spark starts one task per subfolder just to list it.
-    with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+    with many_small_files(spark):
         bars = spark.read.schema(_SCHEMA).options(**_DIALECT, **_STRICT).csv(folder)
     return bars.fillna({"ticker": ""}).select(*BAR_COLUMNS)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmill.operators import csv_files
 from barmill.operators.bars import clean_bars
-from barmill.runtime import small_frame
+from barmill.runtime import many_small_files, small_frame
 from barmill.schemas import BARS
 from barmill.sources.commits import CommitFolder
 from barmill.sources.raw_folder import RawFolder
@@ -39,7 +39,8 @@ class FolderWatch:
 
     def catch_up(self, files_per_batch: int = 100_000) -> None:
         """Load every file that has arrived by now, then return."""
-        self.start(files_per_batch).awaitTermination()
+        with many_small_files(self.spark):
+            self.start(files_per_batch).awaitTermination()
         self.sweep()
 
     def sweep(self) -> None:

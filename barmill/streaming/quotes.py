@@ -22,8 +22,15 @@ class QuoteIngest:
         self, responses: DataFrame, universe: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Ingest the responses of the listed tickers."""
-        classified = quotes.classify(quotes.only_listed(responses, universe)).drop("body")
-        return feeds.start(classified, self.tables, self._append, interval)
+
+        def append(classified: DataFrame, label: str) -> None:
+            with feeds.cached(classified):
+                listed = quotes.only_listed_responses(classified, universe)
+                bars = quotes.unpack_bars(listed, "fetched_at")
+                rejects = quotes.outcomes(listed.where(~quotes.is_ok()))
+                self.tables.commit(label, bars=bars, rejects=rejects)
+
+        return feeds.start(quotes.classify(responses).drop("body"), self.tables, append, interval)
 
     def read(self) -> DataFrame:
         """Every bar of every good response."""
@@ -34,12 +41,6 @@ class QuoteIngest:
         """The failed responses, with outcome and detail."""
         return self.tables.read("rejects", quotes.OUTCOMES)
 
-    def _append(self, classified: DataFrame, label: str) -> None:
-        with feeds.cached(classified):
-            bars = quotes.unpack_bars(classified, "fetched_at")
-            rejects = quotes.outcomes(classified.where(~quotes.is_ok()))
-            self.tables.commit(label, bars=bars, rejects=rejects)
-
 
 class NewestHistories:
     """Keeps each ticker's stored bars equal to its newest good response, in any arrival order."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from barmill import schemas
-from barmill.operators import quotes
-from tests.market import body, day, element, response
+from barmill.operators import quotes, revisions
+from tests.market import FETCH_TIME, body, day, element, response
 
 GOOD = body(element(0))
 
@@ -103,6 +103,23 @@ def test_a_later_failure_does_not_hide_the_newest_good_response(spark):
     assert chosen == [("A", "rate_limit", 3), ("A ", "not_fetched", None)]
 
 
+def test_only_lost_answers_are_retried_and_only_twice(spark):
+    attempts = {"A": (1, None), "B": (2, 200), "C": (3, None), "D": (1, 503), "E": (1, 401)}
+    attempts |= {"F": (1, 404), "G": (1, 429)}
+    rows = [(n, t, FETCH_TIME, *attempts[t], "<html>") for n, t in enumerate(attempts)]
+    responses = classified(spark, *rows, response(9, "GOOD", GOOD))
+    queue = quotes.refetch_queue(responses, responses).orderBy("ticker")
+    assert queue.selectExpr("action", "retry_at - fetched_at").collect() == [
+        ("retry", timedelta(seconds=0.5)),
+        ("retry", timedelta(seconds=1)),
+        ("next_run", None),
+        ("next_run", None),
+        ("check_credentials", None),
+        ("check_ticker", None),
+        ("next_run", None),
+    ]
+
+
 def test_revisions_ignore_days_that_slid_out_of_the_window(spark):
     later_that_day = {**element(1), "date": element(1)["date"] + 60}
     second = body(later_that_day, element(1, 99.0), element(3, None), element(4))
@@ -113,7 +130,7 @@ def test_revisions_ignore_days_that_slid_out_of_the_window(spark):
         response(5, "A", second, minute=2),
         response(4, "A", second, minute=3),
     )
-    assert sorted(quotes.bar_revisions(responses).drop("ticker").collect()) == [
+    assert sorted(revisions.bar_revisions(responses).drop("ticker").collect()) == [
         (5, day(2).date(), 7, "removed", 10.0, None),
         (5, day(3).date(), 7, "changed", 10.0, None),
         (5, day(4).date(), 7, "added", None, 10.0),
