@@ -34,7 +34,10 @@ def merge_responses(
     """
     table = history_table(responses.sparkSession, folder)
     fetched = history.fetched_history(quotes.classify(responses, time_zone))
-    table.upsert(quotes.only_listed(history.newer_than_stored(fetched, table.read()), universe))
+    # Few stored bars are recent enough to outrank a fetched one, so the rest skip the join.
+    # Replaced versions may take part, since they rank below the current ones anyway.
+    rivals = table.versions().where(F.col("as_of") >= responses.agg(F.min("fetched_at")).scalar())
+    table.upsert(quotes.only_listed(history.newer_than_stored(fetched, rivals), universe))
     return table.read()
 
 

@@ -10,6 +10,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,6 +36,7 @@ SESSION_DEFAULTS = {
 }
 
 _SHIPPING = threading.Lock()
+_SCRATCH_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,25 +90,50 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder
 
 
+class _OwnFolder:
+    """A new, uniquely named folder. As this process made it, it may also remove it."""
+
+    def __init__(self, parent: str) -> None:
+        self.uri = f"{parent}/barmill-{uuid.uuid4().hex}"
+        self._store, self._path = filesystem.connect(self.uri)
+        self._store.create_dir(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        with contextlib.suppress(OSError):
+            self._store.delete_dir(self._path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in shared storage. It lasts until this process exits."""
-    run_folder = _run_folder(filesystem.qualify(spark, checkpoint_folder(spark)))
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in shared storage.
 
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until this process exits.
+    """
+    parent = _SCRATCH_SCOPE.get() or _run_folder(_shared_uri(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
-@functools.cache
-def _run_folder(parent: str) -> str:
-    """Create this process's own folder under ``parent``, to be removed again at exit."""
-    folder = f"{parent}/barmill-{uuid.uuid4().hex}"
-    store, path = filesystem.connect(folder)
-    store.create_dir(path)
 
-    @atexit.register
-    def remove_own_folder() -> None:
-        with contextlib.suppress(OSError):
-            store.delete_dir(path)
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside a ``with`` block, so a stream does not pile them up."""
+    folder = _OwnFolder(_shared_uri(spark))
+    outer = _SCRATCH_SCOPE.set(folder.uri)
+    try:
+        yield
+    finally:
+        _SCRATCH_SCOPE.reset(outer)
+        folder.remove()
 
-    return folder
+
+def _shared_uri(spark: SparkSession) -> str:
+    return filesystem.qualify(spark, checkpoint_folder(spark))
+
+
+@functools.cache
+def _run_folder(parent: str) -> str:
+    folder = _OwnFolder(parent)
+    atexit.register(folder.remove)
+    return folder.uri
 
 
 def discard_checkpoint(rdd: RDD) -> None:

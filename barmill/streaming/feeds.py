@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barmill.runtime import session_settings
+from barmill.runtime import scratch_scope, session_settings
 from barmill.sources.commits import CommitFolder
 
 _STATE_STORE = {
@@ -69,6 +69,7 @@ def start(
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it works off
     what has arrived and ends.
     """
+    spark = rows.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -76,9 +77,9 @@ def start(
             # The stop came after the commit. The batch still has to run for its state to be saved.
             batch.write.format("noop").mode("append").save()
         else:
-            write_batch(batch, label)
+            with scratch_scope(spark):
+                write_batch(batch, label)
 
-    spark = rows.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
     unset = {key: value for key, value in _STATE_STORE.items() if not spark.conf.get(key, None)}

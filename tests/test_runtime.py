@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from barmill import runtime
+from barmill.sources import filesystem
 
 
 def session_without_checkpoint_folder(master):
@@ -23,6 +24,15 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert runtime.scratch_folder(spark, "same") != runtime.scratch_folder(spark, "same")
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    outside = runtime.materialize(spark.range(3), "outside")
+    with runtime.scratch_scope(spark):
+        inside = runtime.materialize(outside, "inside").inputFiles()
+        assert all(map(filesystem.exists, inside))
+    assert not any(map(filesystem.exists, inside))
+    assert runtime.materialize(outside, "afterwards").count() == 3
+
+
 def test_only_a_local_session_may_lack_a_checkpoint_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.checkpoint_folder(session_without_checkpoint_folder("yarn"))
