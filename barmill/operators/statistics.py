@@ -80,10 +80,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A first pass finds the means and deviations. The second multiplies the standardized columns,
     which loses no precision to large means.
     """
-    moments = F.array(*map(F.avg, columns)), F.array(*[deviation(F.col(name)) for name in columns])
+    value = F.col("value")
+    summary = _per_column(rows, columns, F.avg(value).alias("mean"), deviation(value).alias("std"))
+    moments = {row.column_name: row for row in summary.collect()}
     standardized = [
-        F.try_divide(F.col(name) - mean, F.lit(spread))
-        for name, mean, spread in zip(columns, *rows.agg(*moments).first(), strict=True)
+        F.try_divide(F.col(name) - moments[name].mean, F.lit(moments[name].std)) for name in columns
     ]
     products = cross_products(rows, F.array(*standardized)).where(F.col("i") < F.col("j"))
     names = F.lit(list(columns))

@@ -101,6 +101,7 @@ def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> Dat
 
     A position is taken at a day's close and earns the return up to the ticker's next bar in
     ``daily``, which should be adjusted for splits. Each change of weight is charged ``cost``.
+    ``drawdown`` is how far the ``year_to_date`` return lies below its peak in that year.
     """
     by_day = Window.partitionBy("ticker").orderBy("trade_date")
     weight, carried = F.col("weight"), F.col("carried")
@@ -116,11 +117,11 @@ def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> Dat
         F.sum(F.abs(weight - carried)).alias("turnover"),
         F.sum(carried * F.col("move")).alias("gross_return"),
     )
-    # These windows have no partition, but they only see one row per trading day.
-    so_far, total = Window.orderBy("trade_date"), F.col("total_return")
+    so_far = Window.partitionBy(F.year("trade_date")).orderBy("trade_date")
+    total = F.col("year_to_date")
     return (
         days.withColumn("net_return", F.col("gross_return") - cost * F.col("turnover"))
-        .withColumn("total_return", F.sum("net_return").over(so_far))
+        .withColumn("year_to_date", F.sum("net_return").over(so_far))
         .withColumn("drawdown", F.greatest(F.max(total).over(so_far), F.lit(0.0)) - total)
     )
 

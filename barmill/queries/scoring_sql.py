@@ -205,9 +205,9 @@ WITH priced AS (
 ), days AS (
     SELECT trade_date, count(*) FILTER (weight <> 0) AS n_positions, sum(change) AS turnover,
            coalesce(sum(earned), 0) AS gross_return, gross_return - 0.001 * turnover AS net_return,
-           sum(net_return) OVER (ORDER BY trade_date) AS total_return
+           sum(net_return) OVER (PARTITION BY year(trade_date) ORDER BY trade_date) AS year_to_date
     FROM traded GROUP BY trade_date
 )
-SELECT *, greatest(max(total_return) OVER (ORDER BY trade_date), 0) - total_return AS drawdown
-FROM days
+SELECT *, greatest(max(year_to_date) OVER so_far, 0) - year_to_date AS drawdown
+FROM days WINDOW so_far AS (PARTITION BY year(trade_date) ORDER BY trade_date)
 """

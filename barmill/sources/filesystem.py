@@ -6,10 +6,10 @@ need exact names, so they go through Arrow's file systems instead.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import re
 import uuid
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -30,10 +30,13 @@ def qualify(spark: SparkSession, path: str) -> str:
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """Return the file system behind a qualified URI and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).group("scheme", "authority", "path")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{authority or ''}{quote(path)}")
+    store, root = _open_root(_ARROW_SCHEMES.get(scheme, scheme), authority or "")
+    return store, root.rstrip("/") + path
+
+
+@functools.cache
+def _open_root(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
 
 
 def exists(uri: str) -> bool:

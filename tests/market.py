@@ -22,7 +22,7 @@ HEADER = "date,open,high,low,close,volume"
 ODD_TICKERS = ("007", "X.Y", "A+B C", "P%20Q=1", "AÇÃO3", "abc", "ABC", ".IDX", "_U", "E:X", "A/B")
 
 
-def day(number: int) -> datetime:
+def day(number: float) -> datetime:
     """The bar time of a day, counted from 0."""
     return FIRST_DAY + timedelta(days=number)
 

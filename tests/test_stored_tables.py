@@ -8,9 +8,11 @@ import pytest
 
 from barmill import schemas
 from barmill.operators.features import feature_table
+from barmill.operators.series import MAX_ROWS_SETTING
 from barmill.plans import history
 from barmill.plans.features import LiveFeatureTable
 from barmill.queries import inputs
+from barmill.runtime import session_settings
 from barmill.sources import filesystem, tables
 from barmill.sources.commits import UpsertTable
 from tests import market
@@ -108,6 +110,25 @@ def test_the_live_feature_table_equals_a_rebuild_after_every_update(spark, tmp_p
         assert_same_rows(table.read().drop("added_in"), rebuilt)
 
 
+@pytest.mark.parametrize("max_rows", [400, 100_000])
+def test_late_bars_are_fitted_into_series_of_any_density_and_gaps(spark, tmp_path, max_rows):
+    rng, on_time, late = random.Random(4), [], []
+    for number in range(150):
+        days_per_bar, closes = rng.choice([0.2, 1, 8, 31]), []
+        while len(closes) < 400:
+            closes += [rng.randrange(1, 99) for _ in range(rng.choice([1, 30, 120]))]
+            closes += [None] * rng.choice([0, 1, 70])
+        for place, bar in enumerate(market.series(f"T{number}", closes)):
+            arrivals = late if rng.random() < 0.008 else on_time
+            arrivals.append((bar[0], market.day(place * days_per_bar), *bar[2:]))
+    table = LiveFeatureTable(spark, str(tmp_path))
+    with session_settings(spark, {MAX_ROWS_SETTING: max_rows}):
+        for update in (on_time, late):
+            table.update(spark.createDataFrame(update, schemas.BARS))
+    rebuilt = feature_table(spark.createDataFrame(on_time + late, schemas.BARS))
+    assert_same_rows(table.read().drop("added_in"), rebuilt)
+
+
 def test_an_update_writes_only_the_affected_rows(spark, tmp_path, stopped_before_commit):
     bars = market.random_walk("A", 600) + market.random_walk("B", 100)
     late = spark.createDataFrame([bars.pop(300), bars[-1]], schemas.BARS)
