@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill import schemas
 from barmill.errors import BarmillError
 from barmill.operators.splits import DEFAULT_RULE, SplitRule
-from barmill.plans import forecast, history, ingest, training
+from barmill.plans import forecast, ingest, training
+from barmill.plans.history import history_table, merge_responses, start_history
 from barmill.queries.catalogue import catalogue
 from barmill.runtime import build_session
 from barmill.sources import parquet
 from barmill.sources.models import ModelFolder
+from barmill.streaming import bars, feeds, quotes
+from barmill.streaming.folder import FolderWatch
 
 logger = logging.getLogger("barmill")
 
@@ -25,6 +28,8 @@ _OPTIONS = {
     "responses": {"help": "landed responses, as Parquet or as JSON lines (.json, .jsonl)"},
     "tickers": {"help": "the tickers to fetch, as Parquet or as text with one per line (.txt)"},
     "archive": {"help": "the Parquet bar archive from which a new history starts"},
+    "history": {"help": "the folder of the daily history"},
+    "inbox": {"help": "the folder in which Parquet files keep landing"},
     "raw": {"help": "the folder of per-ticker CSV files"},
     "processed": {"help": "the folder for the feature table and the logs"},
     "models": {"help": "the folder of the saved ensemble"},
@@ -34,6 +39,7 @@ _OPTIONS = {
     "name": {"help": "a name from 'list'", "choices": sorted(catalogue()), "metavar": "NAME"},
     "strict": {"help": "abort on an unreadable file", "action": "store_true", "default": False},
     "time_zone": {"help": "the exchange's time zone", "default": schemas.EXCHANGE_TIME_ZONE},
+    "interval": {"help": "such as '1 minute'; without it, catch up and end", "default": None},
     "skip_days": {"help": "days to skip", "type": int, "default": DEFAULT_RULE.skip_days},
     "valid_days": {"help": "validation days", "type": int, "default": DEFAULT_RULE.valid_days},
     "folds": {"help": "the number of folds", "type": int, "default": DEFAULT_RULE.n_folds},
@@ -59,10 +65,10 @@ def _ingest(
     ingest.run_nightly_ingest(*fetches, raw, output, logs, strict, time_zone)
 
 
-def _merge(archive: str, responses: str, tickers: str, output: str, time_zone: str) -> None:
+def _merge(archive: str, responses: str, tickers: str, history: str, time_zone: str) -> None:
     """Merge fetched bars into the stored daily history."""
-    history.start_history(_session().read.schema(schemas.DAILY_BARS).parquet(archive), output)
-    history.merge_responses(*_read_fetches(responses, tickers), output, time_zone)
+    start_history(_session().read.schema(schemas.DAILY_BARS).parquet(archive), history)
+    merge_responses(*_read_fetches(responses, tickers), history, time_zone)
 
 
 def _train(
@@ -74,6 +80,15 @@ def _train(
     members.show(members.count())
 
 
+def _train_history(
+    history: str, processed: str, models: str, skip_days: int, valid_days: int, folds: int
+) -> None:
+    """Compute features from the daily history, then train and publish the ensemble."""
+    daily, rule = history_table(_session(), history).read(), SplitRule(skip_days, valid_days, folds)
+    members = training.train_from_bars(daily, processed, models, rule=rule)
+    members.show(members.count())
+
+
 def _forecast(
     responses: str, tickers: str, raw: str, models: str, output: str, logs: str, time_zone: str
 ) -> None:
@@ -82,6 +97,33 @@ def _forecast(
     forecast.run_daily_forecast(*fetches, ensemble, raw, output, logs, time_zone=time_zone)
 
 
+def _stream_quotes(inbox: str, tickers: str, output: str, interval: str | None) -> None:
+    """Append the bars of arriving responses to one table and the failures to another."""
+    feed = feeds.read_feed(_session(), inbox, schemas.QUOTE_RESPONSES)
+    job = quotes.QuoteIngest(_session(), output)
+    job.start(feed, _read_tickers(tickers), interval).awaitTermination()
+
+
+def _stream_folder(raw: str, output: str, interval: str | None) -> None:
+    """Add the bars of each file that arrives in the raw folder to a combined table."""
+    job = FolderWatch(_session(), raw, output)
+    job.catch_up()
+    if interval:
+        job.start(interval=interval).awaitTermination()
+
+
+def _stream_features(inbox: str, output: str, interval: str | None) -> None:
+    """Keep a feature table current from arriving bars."""
+    feed = feeds.read_feed(_session(), inbox, schemas.DAILY_BARS)
+    bars.StreamedFeatureTable(_session(), output).start(feed, interval).awaitTermination()
+
+
+def _stream_forecasts(inbox: str, models: str, output: str, interval: str | None) -> None:
+    """Keep each ticker's forecast current from arriving bars."""
+    job = bars.LiveForecasts(_session(), output, ModelFolder(_session(), models).load())
+    job.start(feeds.read_feed(_session(), inbox, schemas.DAILY_BARS), interval).awaitTermination()
+
+
 def _query(name: str, data: str, output: str) -> None:
     """Run a ready-made query over a folder of input tables and store the result as Parquet."""
     parquet.write(catalogue()[name](_session(), data), output)
@@ -98,7 +140,12 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "ingest": _ingest,
     "merge": _merge,
     "train": _train,
+    "train-history": _train_history,
     "forecast": _forecast,
+    "stream-quotes": _stream_quotes,
+    "stream-folder": _stream_folder,
+    "stream-features": _stream_features,
+    "stream-forecasts": _stream_forecasts,
     "query": _query,
     "list": _list,
 }
@@ -111,7 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         _COMMANDS[options.pop("job")](**options)
-    except BarmillError as error:
+    except (BarmillError, OSError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -120,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     """A parser in which each job's options are the parameters of its function."""
     parser = argparse.ArgumentParser(prog="barmill", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
+    jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for job, run in _COMMANDS.items():
         command = jobs.add_parser(job, help=run.__doc__, description=run.__doc__)
         for name in inspect.signature(run).parameters:
@@ -133,10 +180,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _read_tickers(path: str) -> DataFrame:
+    file_format = "text" if path.endswith(".txt") else "parquet"
+    return _session().read.load(path, file_format, schemas.TICKER_UNIVERSE).where("ticker <> ''")
+
+
 def _read_fetches(responses: str, tickers: str) -> tuple[DataFrame, DataFrame]:
-    response_format = "json" if responses.endswith((".json", ".jsonl")) else "parquet"
-    ticker_format = "text" if tickers.endswith(".txt") else "parquet"
-    return (
-        _session().read.load(responses, response_format, schemas.QUOTE_RESPONSES, mode="FAILFAST"),
-        _session().read.load(tickers, ticker_format, schemas.TICKER_UNIVERSE).where("ticker <> ''"),
-    )
+    file_format = "json" if responses.endswith((".json", ".jsonl")) else "parquet"
+    landed = _session().read.load(responses, file_format, schemas.QUOTE_RESPONSES, mode="FAILFAST")
+    return landed, _read_tickers(tickers)

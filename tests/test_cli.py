@@ -6,8 +6,14 @@ import json
 
 from barmill.cli import main
 from barmill.plans.history import history_table
+from barmill.queries import inputs, streams_sql
+from barmill.sources import tables
+from barmill.sources.models import ModelFolder
+from barmill.streaming.bars import LiveForecasts, StreamedFeatureTable
+from barmill.streaming.folder import FolderWatch
+from barmill.streaming.quotes import QuoteIngest
 from tests import market
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 def options(**paths):
@@ -37,10 +43,37 @@ def test_ingest_train_and_forecast(spark, tmp_path):
     assert sorted(row.ticker for row in forecasts.collect()) == ["AAA3", "BBB4"]
 
 
-def test_merge_and_query_agree(spark, dirty_dir, tmp_path):
+def test_the_merged_history_matches_its_query_and_can_be_trained_on(spark, dirty_dir, tmp_path):
     names = {"archive": "daily_bars", "responses": "quote_responses", "tickers": "ticker_universe"}
     sources = options(**{option: f"{dirty_dir}/{name}.parquet" for option, name in names.items()})
     merged, queried = str(tmp_path / "merged"), str(tmp_path / "queried")
-    assert main(["merge", *sources, *options(output=merged)]) == 0
+    assert main(["merge", *sources, *options(history=merged)]) == 0
     assert main(["query", *options(name="bar_history_upsert", data=dirty_dir, output=queried)]) == 0
     assert_same_rows(history_table(spark, merged).read(), spark.read.parquet(queried))
+    folders = options(history=merged, processed=tmp_path / "processed", models=tmp_path / "models")
+    assert main(["train-history", *folders, "--folds=2"]) == 0
+    assert len(ModelFolder(spark, str(tmp_path / "models")).load().members) == 6
+
+
+def test_streams_catch_up_and_end(spark, dirty_dir, tmp_path):
+    ensemble, raw = market.random_ensemble(), inputs.raw_folder(spark, dirty_dir)
+    models, bars, responses = (str(tmp_path / name) for name in ("models", "bars", "responses"))
+    ModelFolder(spark, models).save(ensemble, version="first")
+    tables.daily_bars(spark, dirty_dir).write.parquet(bars)
+    tables.quote_responses(spark, dirty_dir).write.parquet(responses)
+
+    def run(job, **paths):
+        assert main([job, *options(**paths, output=tmp_path / job)]) == 0
+        return str(tmp_path / job)
+
+    def check(job, sql):
+        assert_same_rows(job.read().drop("added_in"), run_sql(sql, dirty_dir))
+
+    output = run("stream-quotes", inbox=responses, tickers=f"{dirty_dir}/ticker_universe.parquet")
+    check(QuoteIngest(spark, output), streams_sql.STREAM_QUOTE_INGEST)
+    output = run("stream-folder", raw=raw)
+    check(FolderWatch(spark, raw, output), streams_sql.STREAM_FOLDER_COMBINE)
+    output = run("stream-features", inbox=bars)
+    check(StreamedFeatureTable(spark, output), streams_sql.STREAM_FEATURE_TABLE)
+    output = run("stream-forecasts", inbox=bars, models=models)
+    check(LiveForecasts(spark, output, ensemble), streams_sql.STREAM_LATEST_PREDICTIONS)
