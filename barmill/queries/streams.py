@@ -3,38 +3,43 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barmill.queries import inputs
-from barmill.runtime import scratch_folder
+from barmill.runtime import scratch_folder, session_settings
 from barmill.sources import tables
 from barmill.streaming import bars, feeds, quotes
 from barmill.streaming.folder import FolderWatch
 
 BACKFILL_BATCHES = 3
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MIN_PARTITION_ROWS = 50_000
+
 
 def stream_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after ingesting the listed tickers' responses; failures go to a second one."""
+    responses, universe = inputs.fetches(spark, data_dir)
     job = quotes.QuoteIngest(spark, scratch_folder(spark, "quote-ingest"))
-    universe = tables.ticker_universe(spark, data_dir)
-    job.start(_response_feed(spark, data_dir), universe).awaitTermination()
+    _backfill(lambda feed: job.start(feed, universe), responses, "response_id")
     return job.read()
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed ticker's stored bars, which follow its newest good response."""
+    responses, universe = inputs.fetches(spark, data_dir)
     job = quotes.NewestHistories(spark, scratch_folder(spark, "newest-histories"))
-    universe = tables.ticker_universe(spark, data_dir)
-    job.start(_response_feed(spark, data_dir), universe).awaitTermination()
+    _backfill(lambda feed: job.start(feed, universe), responses, "response_id")
     return job.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts of responses and retries per quarter of an hour and outcome."""
     job = quotes.FetchHealth(spark, scratch_folder(spark, "fetch-health"))
-    job.start(_response_feed(spark, data_dir)).awaitTermination()
+    _backfill(job.start, tables.quote_responses(spark, data_dir), "response_id")
     return job.read()
 
 
@@ -49,21 +54,21 @@ def stream_folder_combine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct bar of the feed, passed on once."""
     job = bars.DistinctBars(spark, scratch_folder(spark, "distinct-bars"))
-    job.start(_bar_feed(spark, data_dir)).awaitTermination()
+    _backfill(job.start, tables.daily_bars(spark, data_dir), "landed_at")
     return job.read()
 
 
 def stream_daily_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bar of each ticker and day, kept up from the feed."""
     job = bars.CurrentDailyBars(spark, scratch_folder(spark, "daily-bars"))
-    job.start(_bar_feed(spark, data_dir)).awaitTermination()
+    _backfill(job.start, tables.daily_bars(spark, data_dir), "landed_at")
     return job.read()
 
 
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, kept up from the feed."""
     job = bars.StreamedFeatureTable(spark, scratch_folder(spark, "features"))
-    job.start(_bar_feed(spark, data_dir)).awaitTermination()
+    _backfill(job.start, tables.daily_bars(spark, data_dir), "landed_at")
     return job.read().drop("added_in")
 
 
@@ -71,15 +76,19 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ensemble's forecast for each ticker's newest bar, kept up from the feed."""
     ensemble = inputs.saved_ensemble(spark, data_dir)
     job = bars.LiveForecasts(spark, scratch_folder(spark, "forecasts"), ensemble)
-    job.start(_bar_feed(spark, data_dir)).awaitTermination()
+    _backfill(job.start, tables.daily_bars(spark, data_dir), "landed_at")
     return job.read()
 
 
-def _response_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = tables.quote_responses(spark, data_dir)
-    return feeds.replay(responses, "response_id", scratch_folder(spark, "feed"), BACKFILL_BATCHES)
-
+def _backfill(start: Callable[[DataFrame], StreamingQuery], table: DataFrame, arrival: str) -> None:
+    """Run a stream over all of ``table``, in several batches by ``arrival``.
 
-def _bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = tables.daily_bars(spark, data_dir)
-    return feeds.replay(archive, "landed_at", scratch_folder(spark, "feed"), BACKFILL_BATCHES)
+    Spark never merges the partitions of a stream's state, so a small table gets fewer of them.
+    """
+    spark = table.sparkSession
+    feed = feeds.replay(table, arrival, scratch_folder(spark, "feed"), BACKFILL_BATCHES)
+    useful = max(spark.sparkContext.defaultParallelism, table.count() // _MIN_PARTITION_ROWS)
+    n_partitions = min(useful, int(spark.conf.get(_PARTITIONS_SETTING)))
+    with session_settings(spark, {_PARTITIONS_SETTING: n_partitions}):
+        stream = start(feed)
+    stream.awaitTermination()
