@@ -73,6 +73,13 @@ def panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_panel(ingest.load_bars(spark, raw, logs))
 
 
+def csv_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of a freshly fetched folder, by a scan that aborts on any unreadable file."""
+    raw, logs = scratch_folder(spark, "raw"), scratch_folder(spark, "logs")
+    ingest.fetch_to_folder(*inputs.fetches(spark, data_dir), raw, logs)
+    return ingest.load_bars(spark, raw, logs, strict=True)
+
+
 def clean_and_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw folder's distinct bars, written as one CSV data set and read back."""
     raw, work = inputs.raw_folder(spark, data_dir), scratch_folder(spark, "clean")

@@ -93,6 +93,8 @@ QUALIFY rank() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, response_id D
 
 QUOTE_BATCH_INGEST = f"SELECT {BAR} FROM ({NEWEST_FETCHED_BARS})"
 
+CSV_SCAN_STRICT = QUOTE_BATCH_INGEST
+
 FETCH_EOD_JOB = f"""
 WITH newest AS (
     SELECT ticker, last(outcome ORDER BY fetched_at, response_id) AS outcome
