@@ -9,7 +9,7 @@ from barmill.functions.csv_text import format_fields
 from barmill.operators.bars import partition_panel
 from barmill.runtime import many_small_files
 from barmill.schemas import BAR_COLUMNS, SERIES, SERIES_COLUMNS
-from barmill.sources.filesystem import check_replaceable
+from barmill.sources import filesystem
 
 _SCHEMA = f"{SERIES}, ticker string"
 _DIALECT = {
@@ -21,10 +21,13 @@ _DIALECT = {
 # Fail on a damaged line or a reordered header instead of returning nulls or swapped columns.
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 
+# Marks a ticker that is percent-encoded, because no folder could be named after it as it is.
+_ENCODED = "~"
+
 
 def write_combined(bars: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with all bars. Every part has a header, and the ticker comes last."""
-    check_replaceable(bars.sparkSession, folder)
+    filesystem.check_replaceable(bars.sparkSession, folder)
     _as_text(bars).write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 
@@ -39,8 +42,11 @@ def write_by_ticker(bars: DataFrame, folder: str) -> None:
 
     An ordinary ticker nearly always gets one file. A huge one is written by several tasks.
     """
-    check_replaceable(bars.sparkSession, folder, parts="ticker=")
-    spread = partition_panel(bars.select(*BAR_COLUMNS))
+    filesystem.check_replaceable(bars.sparkSession, folder, parts="ticker=")
+    ticker, unspellable = F.col("ticker"), filesystem.unspellable_pattern(bars.sparkSession)
+    is_unfit = ticker.rlike(rf"\A\z|\A{_ENCODED}|{unspellable}")
+    name = F.when(is_unfit, F.concat(F.lit(_ENCODED), F.url_encode(ticker))).otherwise(ticker)
+    spread = partition_panel(bars.select(*BAR_COLUMNS)).withColumn("ticker", name)
     ordered = _as_text(spread).sortWithinPartitions("ticker", F.asc_nulls_last("date"))
     ordered.write.mode("overwrite").partitionBy("ticker").options(
         **_DIALECT, partitionOverwriteMode="static"
@@ -51,7 +57,9 @@ def read_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_by_ticker` wrote. A filter on the ticker opens only its files."""
     with many_small_files(spark):
         bars = spark.read.schema(_SCHEMA).options(**_DIALECT, **_STRICT).csv(folder)
-    return bars.fillna({"ticker": ""}).select(*BAR_COLUMNS)
+    name = F.col("ticker")
+    ticker = F.when(name.startswith(_ENCODED), F.url_decode(F.substr(name, F.lit(2))))
+    return bars.select(ticker.otherwise(name).alias("ticker"), *SERIES_COLUMNS)
 
 
 def _as_text(bars: DataFrame) -> DataFrame:

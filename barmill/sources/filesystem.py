@@ -27,6 +27,15 @@ def qualify(spark: SparkSession, path: str) -> str:
     return store.makeQualified(hadoop_path).toString()
 
 
+def unspellable_pattern(spark: SparkSession) -> str:
+    """A regular expression for the characters that Spark's JVM cannot put into a file name.
+
+    Outside a UTF-8 locale these are all but ASCII, and files with them are not even listed.
+    """
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return r"\x00" if encoding == "UTF-8" else r"[^\x01-\x7f]"
+
+
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """Return the file system behind a qualified URI and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).group("scheme", "authority", "path")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barmill import schemas
 from barmill.operators import csv_files
 from barmill.runtime import session_settings
-from barmill.sources import csv_tables
+from barmill.sources import csv_tables, filesystem
 from barmill.sources.raw_folder import MAX_WHOLE_BYTES_SETTING, RawFolder
 from tests.compare import assert_same_rows
 from tests.market import HEADER, ODD_TICKERS, csv_file, random_walk, series
@@ -131,6 +131,18 @@ def test_a_huge_ticker_is_exported_by_several_tasks(spark, tmp_path):
     assert_same_rows(csv_tables.read_by_ticker(spark, folder), bars)
 
 
+def test_accented_tickers_survive_a_jvm_that_spells_only_ascii(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "unspellable_pattern", lambda _: r"[^\x01-\x7f]")
+    rows = [series(ticker, [1])[0] for ticker in ("AÇÃO +3", "~A%41", "PLAIN", "")]
+    bars, export = spark.createDataFrame(rows, schemas.BARS), tmp_path / "export"
+    for row in rows:
+        (tmp_path / f"{row[0]}.csv").write_text(csv_file([row]))
+    assert_same_rows(load(spark, tmp_path), bars)
+    csv_tables.write_by_ticker(bars, str(export))
+    assert all(path.name.isascii() for path in export.iterdir())
+    assert_same_rows(csv_tables.read_by_ticker(spark, str(export)), bars)
+
+
 def test_the_combined_csv_keeps_any_ticker(spark, tmp_path):
     tickers = [*ODD_TICKERS, " padded ", 'a,"b"', "two\nlines", "back\\slash", "#1", ""]
     bars = spark.createDataFrame([series(t, [None])[0] for t in tickers], schemas.BARS)
