@@ -106,7 +106,8 @@ def test_training_from_files_stores_features_first_and_does_no_work_twice(spark,
         training.train_from_files(spark, *folders)
     assert spark.read.parquet(str(processed / "features")).count() == 390 and not models.exists()
     first = training.train_from_files(spark, *folders, rule=RULE, profiles=PROFILES)
-    assert_same_rows(training.train_from_files(spark, *folders, rule=RULE, profiles=PROFILES), first)
+    again = training.train_from_files(spark, *folders, rule=RULE, profiles=PROFILES)
+    assert_same_rows(again, first)
     assert {row[2:5] for row in first.collect()} == {(390, 3 * 18, 3 * 30)} and len(fitted) == 4
 
 
@@ -114,7 +115,8 @@ def test_an_out_of_fold_forecast_ignores_the_labels_of_its_own_days(table):
     data = TrainingData(table, RULE)
     own_days = [day.trade_date for day in data.days if day.omitted_fold == 1 or day.split == "skip"]
     is_own = F.col("date").cast("date").isin(own_days)
-    relabelled = TrainingData(table.withColumn("target", F.col("target") + is_own.cast("int")), RULE)
+    raised = F.col("target") + is_own.cast("int")
+    relabelled = TrainingData(table.withColumn("target", raised), RULE)
     before, after = (experiments.out_of_fold_predictions(d, QUICK) for d in (data, relabelled))
     assert_same_rows(*(rows.where("fold = 1").drop("target") for rows in (before, after)))
     assert after.where("fold = 0").agg(F.avg("prediction")).first()[0] > 0.5
@@ -132,7 +134,8 @@ def test_nothing_from_a_period_onward_reaches_its_model(table, fitted):
 
 
 def test_the_search_publishes_its_best_candidate(spark, table, tmp_path):
-    candidates = experiments.search_parameters(TrainingData(table, RULE), str(tmp_path), profile=QUICK)
+    data = TrainingData(table, RULE)
+    candidates = experiments.search_parameters(data, str(tmp_path), profile=QUICK)
     (best,) = candidates.where("is_best").collect()
     (saved,) = ModelFolder(spark, str(tmp_path)).load().members
     assert best.r2 == saved.report.r2 == max(row.r2 for row in candidates.collect())
@@ -141,6 +144,6 @@ def test_the_search_publishes_its_best_candidate(spark, table, tmp_path):
 
 def test_trimming_saves_each_member_cut_to_its_best_size(spark, table, tmp_path):
     ensemble, rows = market.random_ensemble(n_trees=8), TrainingData(table, RULE).rows("valid")
-    stops = {row.model_name: row for row in trim_ensemble(rows, ensemble, str(tmp_path), 2).collect()}
+    stops = {row[0]: row for row in trim_ensemble(rows, ensemble, str(tmp_path), 2).collect()}
     for whole, cut in zip(ensemble.members, ModelFolder(spark, str(tmp_path)).load().members):
         assert cut.trees == whole.trees[: stops[whole.name].best_round]
