@@ -35,7 +35,7 @@ def email(text: str, start: int, end: int, floor: int) -> Reading:
     first = _skip_back(text, start, _MAILBOX, floor)
     last, labels = _groups(text, end, _DOMAIN_LABEL, ".")
     if first == start or len(labels) < 2:
-        return Reading(start, end, False)
+        return Reading(floor, floor, False)
     return Reading(first, last, True)
 
 
