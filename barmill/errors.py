@@ -19,3 +19,7 @@ class ShortHistoryError(BarmillError):
 
 class MissingMemberError(BarmillError):
     """An ensemble lacks a member that it needs."""
+
+
+class FeatureMismatchError(BarmillError):
+    """A table does not have the features that an ensemble was trained on."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barmill.schemas import EXCHANGE_TIME_ZONE
+from barmill.schemas import EXCHANGE_TIME_ZONE, MONTH
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 _BAR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
@@ -32,3 +32,8 @@ def format_bar_time(time: Column) -> Column:
 def trade_date() -> Column:
     """The calendar day of the ``date`` column, named ``trade_date``."""
     return F.col("date").cast("date").alias("trade_date")
+
+
+def trade_month() -> Column:
+    """The first day of the month of the ``date`` column, named ``trade_month``."""
+    return F.trunc(trade_date(), "month").alias(MONTH)

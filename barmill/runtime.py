@@ -74,6 +74,12 @@ def many_small_files(spark: SparkSession) -> contextlib.AbstractContextManager[N
     return session_settings(spark, settings)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that Spark cannot size: one per core, or as many as configured."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 

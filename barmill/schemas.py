@@ -11,6 +11,9 @@ BAR_COLUMNS = ("ticker", *SERIES_COLUMNS)
 # The values of the ``split`` column.
 SKIP, TRAIN, VALID = "skip", "train", "valid"
 
+# The column by which stored tables are partitioned: the first day of a bar's month.
+MONTH = "trade_month"
+
 EXCHANGE_TIME_ZONE = "America/Sao_Paulo"
 
 SERIES = "date timestamp_ntz, open double, high double, low double, close double, volume double"
@@ -23,6 +26,10 @@ QUOTE_RESPONSES = (
 )
 EOD_FILES = "file_name string, modified_at timestamp, content string"
 TICKER_UNIVERSE = "ticker string"
+CORPORATE_ACTIONS = (
+    "action_id bigint, ticker string, effective_date date, split_ratio double, "
+    "announced_at timestamp"
+)
 SAVED_MODELS = (
     "model_name string, profile string, fold int, base_score double, "
     "trees array<array<struct<feature: string, threshold: double, "

@@ -66,6 +66,13 @@ def list_files(uri: str) -> list[fs.FileInfo]:
     return [info for info in store.get_file_info(fs.FileSelector(path)) if info.is_file]
 
 
+def list_folders(uri: str) -> list[str]:
+    """The names of a folder's subfolders, in order; none if the folder is not there."""
+    store, path = connect(uri)
+    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(info.base_name for info in entries if not info.is_file)
+
+
 def check_replaceable(spark: SparkSession, folder: str, parts: str = "part-") -> None:
     """Fail unless ``folder`` is absent or holds just a table's ``parts`` and Spark's own markers.
 
@@ -73,7 +80,7 @@ def check_replaceable(spark: SparkSession, folder: str, parts: str = "part-") ->
     """
     store, path = connect(qualify(spark, folder))
     for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        if not entry.base_name.startswith((parts, "_", ".")):
+        if not entry.base_name.startswith((parts, "part-", "_", ".")):
             raise OccupiedFolderError(f"will not overwrite {folder}: it holds {entry.base_name}")
 
 

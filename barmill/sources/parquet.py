@@ -8,19 +8,20 @@ from pyspark.sql.types import FractionalType
 from barmill.sources.filesystem import check_replaceable
 
 
-def write(rows: DataFrame, folder: str) -> None:
-    """Overwrite the table at ``folder``."""
-    check_replaceable(rows.sparkSession, folder)
+def write(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Overwrite the table at ``folder``, with a subfolder per value of ``partition_by`` if given."""
+    check_replaceable(rows.sparkSession, folder, f"{partition_by}=" if partition_by else "part-")
     # Prices and features rarely repeat, so building dictionaries for them is wasted work.
     plain = {
         f"parquet.enable.dictionary#{field.name}": "false"
         for field in rows.schema
         if isinstance(field.dataType, FractionalType)
     }
-    rows.write.mode("overwrite").options(**plain).parquet(folder)
+    writer = rows.write.options(**plain, partitionOverwriteMode="static")
+    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite the table at ``folder`` and return a scan of it."""
-    write(rows, folder)
+    write(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

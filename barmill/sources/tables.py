@@ -30,6 +30,12 @@ def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TICKER_UNIVERSE).parquet(f"{data_dir}/ticker_universe.parquet")
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices of splits, reverse splits and bonus issues, with their corrections."""
+    reader = spark.read.schema(schemas.CORPORATE_ACTIONS)
+    return reader.parquet(f"{data_dir}/corporate_actions.parquet")
+
+
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the saved ensemble, one row each."""
     return spark.read.schema(schemas.SAVED_MODELS).parquet(f"{data_dir}/saved_models.parquet")
@@ -38,12 +44,12 @@ def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_texts(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a table of texts, whose first column is unique, so that every core can parse some.
 
-    A single file with fewer row groups than there are cores is spread by a shuffle, which costs
-    far less than the parsing. Anything larger is read as it lies.
+    A single file no larger than one usual row group would be parsed by one task. It is spread by a
+    shuffle, which costs far less than the parsing. Anything larger is read as it lies.
     """
     texts = spark.read.schema(schema).parquet(location)
     store, path = filesystem.connect(filesystem.qualify(spark, location))
-    info, cores = store.get_file_info(path), spark.sparkContext.defaultParallelism
-    if info.is_file and info.size < cores * _ROW_GROUP_BYTES:
-        return texts.repartition(cores, texts.columns[0])
+    info = store.get_file_info(path)
+    if info.is_file and info.size <= _ROW_GROUP_BYTES:
+        return texts.repartition(spark.sparkContext.defaultParallelism, texts.columns[0])
     return texts

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 
 from barmill.schemas import MEASURES
 
-TABLES = ("daily_bars", "quote_responses", "eod_files", "ticker_universe", "saved_models")
+TABLES = (
+    "daily_bars",
+    "quote_responses",
+    "eod_files",
+    "ticker_universe",
+    "corporate_actions",
+    "saved_models",
+)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -105,7 +105,7 @@ def random_ensemble(n_trees: int = 4, depth: int = 3) -> Ensemble:
 
 
 def write_dirty_market(folder: Path) -> None:
-    """Write all five input tables."""
+    """Write all input tables."""
     models = [
         (m.name, m.profile, m.fold, m.base_score, m.trees) for m in random_ensemble().members
     ]
@@ -131,6 +131,15 @@ def write_dirty_market(folder: Path) -> None:
     )
     listed = [*ODD_TICKERS, "007", None, "ABC ", "ZOVIQ11", "FAILS", "BROKEN", "OLD", "NOWHERE"]
     write("ticker_universe", [(ticker,) for ticker in listed], ticker=text)
+    write(
+        "corporate_actions",
+        _notices(),
+        action_id=pa.int64(),
+        ticker=text,
+        effective_date=pa.date32(),
+        split_ratio=number,
+        announced_at=instant,
+    )
     write(
         "saved_models",
         models,
@@ -164,6 +173,14 @@ def _archive() -> list[tuple]:
     return [(*bar, landing(bar[1])) for bar in bars]
 
 
+def _notices() -> list[tuple]:
+    rng, ratios = random.Random(3), [1.05, 1.1, 1, 2, 0.1, 0, -2, None, math.nan, math.inf]
+    days = [day(number).date() for number in (-5, 0, 62, 63, 150, 400)] + [None]
+    notices = [(rng.choice(ODD_TICKERS), rng.choice(days), rng.choice(ratios)) for _ in range(150)]
+    notices += [("HALTED", day(100).date(), 1 / 3), ("HALTED ", day(264).date(), 2.0)]
+    return [(n, *notice, FETCH_TIME - timedelta(days=n % 3)) for n, notice in enumerate(notices)]
+
+
 def _responses() -> list[tuple]:
     rng, answers = random.Random(2), []
     for ticker in (*ODD_TICKERS[1:], "UNLISTED", *["ZOVIQ11"] * 6):
@@ -201,6 +218,8 @@ def _files() -> list[tuple]:
         "TWICE.csv": f"{HEADER}\n2019-01-02,1,2,3,4,5\n2019-01-02 00:00:00,1.0,+2,3.,.4e1,5\n",
         "BROKEN.csv": f"{HEADER}\n2019-01-02,1,1,1,1,1\n2019-02-30,1,1,1,1,1\n,NaN\n,,,,,,\n",
         "HEADONLY.csv": HEADER,
+        "CUT.csv": csv_file(random_walk("CUT", 90)).replace("\n", "\r\n")[:-1],
+        "A\N{FULLWIDTH SOLIDUS}B.csv": csv_file(series("", [1])),
         "NOTHING.csv": "",
         "BLANK.csv": "\n\r\n",
         "PAGE.csv": "<html>\n</html>",
