@@ -6,33 +6,58 @@ counts per file are shuffled to judge it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions import csv_text
 from barmill.operators.rows import with_costly_column
+from barmill.runtime import task_count
 from barmill.schemas import BAR_COLUMNS, MEASURES, SERIES_COLUMNS
 
+MAX_WHOLE_BYTES_SETTING = "spark.barmill.csv.maxWholeFileBytes"
+DEFAULT_MAX_WHOLE_BYTES = 8 * 2**20
+
 OK = "ok"
 IGNORED = "ignored"
 CHECKS = "file_name string, status string, n_lines bigint, n_bad bigint, header array<string>"
 
 
+def max_whole_bytes(spark: SparkSession) -> int:
+    """The size above which a file is shared among several tasks. It never changes a result."""
+    return int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(DEFAULT_MAX_WHOLE_BYTES)))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
-    """Parse a table of ``file_name`` and ``content``; see :func:`parse_lines` for the result."""
-    content = F.when(csv_text.is_ticker_file(F.col("file_name")), F.col("content"))
-    split = files.select("file_name", csv_text.split_lines(content).alias("lines"))
-    headed = _with_layout(split.withColumn("header_line", F.get("lines", 0)))
-    return _parse(headed.withColumn("line", F.explode_outer("lines")))
+    """Parse a table of ``file_name`` and ``content``; see :func:`parse_parts` for the result.
+
+    The lines of a large file are dealt out to several tasks. Other files stay where they are.
+    """
+    spark, lines, n_parts = files.sparkSession, F.col("lines"), F.col("n_parts")
+    content = F.when(csv_text.is_ticker_file(F.col("file_name")), F.col("content")).otherwise("")
+    sized = files.withColumn("n_parts", F.ceil(F.octet_length(content) / max_whole_bytes(spark)))
+
+    def split(chosen: DataFrame) -> DataFrame:
+        listed = with_costly_column(chosen, "lines", csv_text.split_lines(content))
+        return listed.select("file_name", "n_parts", lines, F.get(lines, 0).alias("header_line"))
+
+    length = F.ceil(F.size(lines) / n_parts).cast("int")
+    starts = F.sequence(F.lit(1), F.size(lines) + 1, F.greatest(length, F.lit(1)))
+    slices = F.explode(F.transform(starts, lambda start: F.slice(lines, start, length)))
+    large = split(sized.where(n_parts > 1)).withColumn("lines", slices)
+    return _parse(split(sized.where(n_parts <= 1)).union(large.repartition(task_count(spark))))
+
 
+def parse_parts(parts: DataFrame) -> DataFrame:
+    """Parse parts of files: ``file_name``, whole lines as ``content``, and the file's ``opening``.
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Parse rows of ``file_name`` and ``line``, given each file's ``header_line``.
+    The first line of ``opening`` is the header. It is null for a part that is a whole file.
 
     The result has one row per line, the header line among them, with ``is_bad`` and the line's bar.
-    A null line stands for an empty one. Its ``is_bad`` is null, and it keeps its file in sight.
+    A part without lines gives one row whose ``is_bad`` is null, which keeps its file in sight.
     """
-    return _parse(lines.join(_with_layout(headers), "file_name"))
+    split = with_costly_column(parts, "lines", csv_text.split_lines(F.col("content")))
+    first_lines = F.coalesce(csv_text.split_lines(F.col("opening")), "lines")
+    return _parse(split.select("file_name", "lines", F.get(first_lines, 0).alias("header_line")))
 
 
 def checks(parsed: DataFrame) -> DataFrame:
@@ -109,8 +134,9 @@ def _with_layout(files: DataFrame) -> DataFrame:
     return named.withColumns({"ticker": ticker, "layout": csv_text.layout(F.col("header"))})
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(parts: DataFrame) -> DataFrame:
     fields, layout = F.col("fields"), F.col("layout")
+    lines = _with_layout(parts).withColumn("line", F.explode_outer("lines"))
     split = with_costly_column(lines, "fields", csv_text.split_fields(F.col("line")))
     judged = with_costly_column(split, "is_bad", csv_text.is_bad_line(fields, layout))
     values = csv_text.parse_fields(F.when(~F.col("is_bad"), fields), layout)

@@ -10,6 +10,7 @@ from barmill.plans import ingest
 from barmill.queries import inputs
 from barmill.runtime import scratch_folder
 from barmill.sources import tables
+from barmill.sources.raw_folder import RawFolder
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,10 @@ def panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of a freshly fetched folder, by a scan that aborts on any unreadable file."""
+    """The raw folder's bars by the scan that aborts on an unreadable file, once those are gone."""
     raw, logs = scratch_folder(spark, "raw"), scratch_folder(spark, "logs")
-    ingest.fetch_to_folder(*inputs.fetches(spark, data_dir), raw, logs)
+    files, checks = tables.eod_files(spark, data_dir), _file_checks(spark, data_dir)
+    RawFolder(spark, raw).restore(files.join(csv_files.unreadable(checks), "file_name", "anti"))
     return ingest.load_bars(spark, raw, logs, strict=True)
 
 

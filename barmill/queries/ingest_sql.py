@@ -93,7 +93,10 @@ QUALIFY rank() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, response_id D
 
 QUOTE_BATCH_INGEST = f"SELECT {BAR} FROM ({NEWEST_FETCHED_BARS})"
 
-CSV_SCAN_STRICT = QUOTE_BATCH_INGEST
+WRITTEN_BARS = rf"""
+FROM ({NEWEST_FETCHED_BARS})
+WHERE NOT regexp_matches(ticker, '[/\x00]') AND strlen(ticker || '.csv') <= 255
+"""
 
 FETCH_EOD_JOB = f"""
 WITH newest AS (
@@ -102,7 +105,7 @@ WITH newest AS (
 )
 SELECT ticker, coalesce(outcome, 'not_fetched') AS outcome, response_id,
        count(bar_no) AS n_bars, min(date) AS first_date, max(date) AS last_date
-FROM {LISTED} LEFT JOIN newest USING (ticker) LEFT JOIN ({NEWEST_FETCHED_BARS}) USING (ticker)
+FROM {LISTED} LEFT JOIN newest USING (ticker) LEFT JOIN ({WRITTEN_BARS}) USING (ticker)
 GROUP BY ALL
 """
 
@@ -183,6 +186,8 @@ WHERE is_data AND file_name IN (SELECT file_name FROM ({CHECKED_FILES}) WHERE st
 ORDER BY 1, 2
 """
 
+CSV_SCAN_STRICT = PANEL_LOAD
+
 PANEL_SUMMARY = f"""
 SELECT (SELECT count(*) FROM ({TICKER_FILES})) AS n_files,
        (SELECT count(*) FROM ({CHECKED_FILES}) WHERE status = 'ok') AS n_loaded,
@@ -193,7 +198,7 @@ FROM ({PANEL_LOAD})
 CLEAN_AND_COMBINE = f"SELECT DISTINCT {SERIES}, ticker FROM ({PANEL_LOAD})"
 
 SNAPSHOT_REFRESH = f"""
-WITH fetched AS ({QUOTE_BATCH_INGEST})
+WITH fetched AS (SELECT {BAR} FROM ({WRITTEN_BARS}))
 SELECT *, true AS refreshed FROM fetched
 UNION ALL
 SELECT *, false FROM ({PANEL_LOAD}) WHERE ticker NOT IN (SELECT ticker FROM fetched)

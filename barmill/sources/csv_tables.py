@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import format_fields
@@ -23,17 +23,26 @@ _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 
 # Marks a ticker that is percent-encoded, because no folder could be named after it as it is.
 _ENCODED = "~"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Lies in a combined data set in which no ticker has a line break, so that its parts can be split.
+_ONE_ROW_PER_LINE = "_ONE_ROW_PER_LINE"
 
 
 def write_combined(bars: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with all bars. Every part has a header, and the ticker comes last."""
     filesystem.check_replaceable(bars.sparkSession, folder)
-    _as_text(bars).write.mode("overwrite").options(**_DIALECT).csv(folder)
+    seen, ticker = Observation(), F.col("ticker")
+    n_breaks = F.count_if(ticker.contains("\n") | ticker.contains("\r")).alias("n_breaks")
+    _as_text(bars.observe(seen, n_breaks)).write.mode("overwrite").options(**_DIALECT).csv(folder)
+    if not seen.get.get("n_breaks"):
+        filesystem.write_bytes(_marker(bars.sparkSession, folder), b"")
 
 
 def read_combined(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_combined` wrote."""
-    reader = spark.read.schema(_SCHEMA).options(**_DIALECT, **_STRICT, multiLine=True)
+    spans_lines = not filesystem.exists(_marker(spark, folder))
+    reader = spark.read.schema(_SCHEMA).options(**_DIALECT, **_STRICT, multiLine=spans_lines)
     return reader.csv(folder).fillna({"ticker": ""})
 
 
@@ -44,7 +53,7 @@ def write_by_ticker(bars: DataFrame, folder: str) -> None:
     """
     filesystem.check_replaceable(bars.sparkSession, folder, parts="ticker=")
     ticker, unspellable = F.col("ticker"), filesystem.unspellable_pattern(bars.sparkSession)
-    is_unfit = ticker.rlike(rf"\A\z|\A{_ENCODED}|{unspellable}")
+    is_unfit = ticker.rlike(rf"\A({_NULL_PARTITION})?\z|\A{_ENCODED}|{unspellable}")
     name = F.when(is_unfit, F.concat(F.lit(_ENCODED), F.url_encode(ticker))).otherwise(ticker)
     spread = partition_panel(bars.select(*BAR_COLUMNS)).withColumn("ticker", name)
     ordered = _as_text(spread).sortWithinPartitions("ticker", F.asc_nulls_last("date"))
@@ -62,5 +71,9 @@ def read_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return bars.select(ticker.otherwise(name).alias("ticker"), *SERIES_COLUMNS)
 
 
+def _marker(spark: SparkSession, folder: str) -> str:
+    return f"{filesystem.qualify(spark, folder)}/{_ONE_ROW_PER_LINE}"
+
+
 def _as_text(bars: DataFrame) -> DataFrame:
     return bars.select(*format_fields(F.struct(*SERIES_COLUMNS)), "ticker")

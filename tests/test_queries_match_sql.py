@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from barmill.operators.csv_files import MAX_WHOLE_BYTES_SETTING
 from barmill.operators.series import MAX_ROWS_SETTING
 from barmill.queries import (
     archive,
@@ -20,7 +21,6 @@ from barmill.queries import (
     streams_sql,
 )
 from barmill.runtime import session_settings
-from barmill.sources.raw_folder import MAX_WHOLE_BYTES_SETTING
 from tests.compare import assert_same_rows, run_sql
 
 MODULES = [

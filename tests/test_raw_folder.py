@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators import csv_files
+from barmill.operators.csv_files import MAX_WHOLE_BYTES_SETTING
 from barmill.runtime import session_settings
 from barmill.sources import csv_tables, filesystem
-from barmill.sources.raw_folder import MAX_WHOLE_BYTES_SETTING, RawFolder
+from barmill.sources.raw_folder import RawFolder
 from tests.compare import assert_same_rows
 from tests.market import HEADER, ODD_TICKERS, csv_file, random_walk, series
 
@@ -26,6 +27,10 @@ CHECKS = {
     "texts.csv": ("date,close\n,NaN\n, 1\n,1d\n,0x1\n,.\n,\"1,5\"\n,inf\n,1", "bad_line", 8, 7),
     "again.csv": (f"{HEADER}\n{HEADER}", "bad_line", 1, 1),
     "spaces.csv": (f"{HEADER}\n \n", "bad_line", 1, 1),
+    "cut.csv": ("date,close\r\n,1\r\n,2\r", "bad_line", 2, 1),
+    "returns.csv": ("date,close\r\n,1\r\r\n\r", "bad_line", 2, 2),
+    "marked.csv": ("\ufeffdate\n\ufeff2019-01-02\n\ufeff\n", "bad_line", 2, 2),
+    "late_mark.csv": ("\n\ufeffdate\n", "bad_header", None, None),
     "dateless.csv": ("close\n1", "bad_header", None, None),
     "padded.csv": (" date,close\n", "bad_header", None, None),
     "repeated.csv": ("date,x,X\n", "bad_header", None, None),
@@ -55,12 +60,18 @@ def test_each_file_gets_the_first_status_that_applies(files):
     assert statuses(csv_files.parse_files(files)) == {name: c[1:] for name, c in CHECKS.items()}
 
 
-@pytest.mark.parametrize("max_whole_bytes", [1, 10_000])
-def test_whole_files_and_split_files_are_judged_alike(spark, tmp_path, files, max_whole_bytes):
-    RawFolder(spark, str(tmp_path)).restore(files)
+@pytest.mark.parametrize("max_whole_bytes", [1, 7, 10_000])
+def test_neither_size_nor_name_changes_how_a_file_is_read(spark, tmp_path, files, max_whole_bytes):
+    both = files.union(files.withColumn("file_name", F.concat(F.lit("_"), "file_name")))
+    RawFolder(spark, str(tmp_path)).restore(both)
+    expected = {prefix + name: check[1:] for name, check in CHECKS.items() for prefix in ("", "_")}
+    whole = csv_files.parse_files(both).dropna(subset="is_bad").toArrow()
     with session_settings(spark, {MAX_WHOLE_BYTES_SETTING: max_whole_bytes}):
-        found = statuses(RawFolder(spark, str(tmp_path)).scan())
-    assert found == {name: check[1:] for name, check in CHECKS.items() if check[1] != "ignored"}
+        from_table, from_folder = csv_files.parse_files(both), RawFolder(spark, str(tmp_path)).scan()
+    assert statuses(from_table) == expected
+    assert statuses(from_folder) == {name: c for name, c in expected.items() if c[0] != "ignored"}
+    for parsed in (from_table, from_folder):
+        assert_same_rows(parsed.dropna(subset="is_bad"), whole)
 
 
 def test_columns_are_bound_by_name_in_each_file(spark, tmp_path):
@@ -74,12 +85,16 @@ def test_columns_are_bound_by_name_in_each_file(spark, tmp_path):
     }
 
 
-def test_a_large_file_is_parsed_by_several_tasks(spark, tmp_path):
-    bars = random_walk("BIG", 2_000)
-    (tmp_path / "BIG.csv").write_text("\n" * 30_000 + csv_file(bars))
-    small_splits = {MAX_WHOLE_BYTES_SETTING: 1_000, "spark.sql.files.maxPartitionBytes": 20_000}
-    with session_settings(spark, small_splits):
-        assert len(RawFolder(spark, str(tmp_path)).scan().inputFiles()) >= 5
+@pytest.mark.parametrize("ticker", ["BIG", ".BIG"])
+def test_a_large_file_is_parsed_by_several_tasks(spark, tmp_path, ticker):
+    bars, name = random_walk(ticker, 2_000), f"{ticker}.csv"
+    content = "\n" * 30_000 + csv_file(bars)
+    (tmp_path / name).write_text(content)
+    as_row = spark.createDataFrame([(name, content)], "file_name string, content string")
+    with session_settings(spark, {MAX_WHOLE_BYTES_SETTING: 1_000}):
+        for parsed in (RawFolder(spark, str(tmp_path)).scan(), csv_files.parse_files(as_row)):
+            tasks = parsed.groupBy(F.spark_partition_id()).agg(F.count("is_bad")).collect()
+            assert max(n_lines for _, n_lines in tasks) < 1_000
         assert_same_rows(load(spark, tmp_path), spark.createDataFrame(bars, schemas.BARS))
 
 
@@ -133,7 +148,8 @@ def test_a_huge_ticker_is_exported_by_several_tasks(spark, tmp_path):
 
 def test_accented_tickers_survive_a_jvm_that_spells_only_ascii(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(filesystem, "unspellable_pattern", lambda _: r"[^\x01-\x7f]")
-    rows = [series(ticker, [1])[0] for ticker in ("AÇÃO +3", "~A%41", "PLAIN", "")]
+    tickers = "AÇÃO +3", "~A%41", "PLAIN", "", "__HIVE_DEFAULT_PARTITION__"
+    rows = [series(ticker, [1])[0] for ticker in tickers]
     bars, export = spark.createDataFrame(rows, schemas.BARS), tmp_path / "export"
     for row in rows:
         (tmp_path / f"{row[0]}.csv").write_text(csv_file([row]))
@@ -143,10 +159,12 @@ def test_accented_tickers_survive_a_jvm_that_spells_only_ascii(spark, tmp_path,
     assert_same_rows(csv_tables.read_by_ticker(spark, str(export)), bars)
 
 
-def test_the_combined_csv_keeps_any_ticker(spark, tmp_path):
-    tickers = [*ODD_TICKERS, " padded ", 'a,"b"', "two\nlines", "back\\slash", "#1", ""]
+@pytest.mark.parametrize(("oddest", "is_split"), [("two\nlines", False), ("one line", True)])
+def test_the_combined_csv_keeps_any_ticker(spark, tmp_path, oddest, is_split):
+    tickers = [*ODD_TICKERS, " padded ", 'a,"b"', oddest, "back\\slash", "#1", ""]
     bars = spark.createDataFrame([series(t, [None])[0] for t in tickers], schemas.BARS)
-    csv_tables.write_combined(bars, str(tmp_path / "combined"))
-    back = csv_tables.read_combined(spark, str(tmp_path / "combined"))
-    assert back.columns[-1] == "ticker"
-    assert_same_rows(back.select(*bars.columns), bars)
+    csv_tables.write_combined(bars.coalesce(1), str(tmp_path / "combined"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        back = csv_tables.read_combined(spark, str(tmp_path / "combined"))
+        assert back.columns[-1] == "ticker" and (back.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(back.select(*bars.columns), bars)
