@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.operators.rows import POSITION, first_rows, union_by_name, with_position
+from barmill.runtime import materialize
 from barmill.schemas import SERIES_COLUMNS
 
 MAX_ROWS_SETTING = "spark.barmill.series.maxRows"
@@ -119,13 +120,17 @@ def _split_by_length(rows: DataFrame) -> _Split:
     longest = dict(lengths.orderBy(F.desc("count")).take(_MAX_NAMED_TICKERS + 1))
     if not longest:
         return _Split(rows)
-    # With too many long tickers to name in a filter, all tickers go the way that suits any length.
-    too_many = len(longest) > _MAX_NAMED_TICKERS
-    is_long = F.lit(True) if too_many else F.col("ticker").isin(list(longest))
-    n_long = rows.count() if too_many else sum(longest.values())
+    if len(longest) <= _MAX_NAMED_TICKERS:
+        is_long = F.col("ticker").isin(list(longest))
+        short, long, n_long = rows.where(~is_long), rows.where(is_long), sum(longest.values())
+    else:
+        # They are too many to name in a filter. Stored, Spark can tell whether to broadcast them.
+        lengths = materialize(lengths, "long-tickers")
+        short, long = (rows.join(lengths, "ticker", how) for how in ("left_anti", "left_semi"))
+        n_long = lengths.agg(F.sum("count")).first()[0]
     return _Split(
-        short=rows.where(~is_long),
-        long=rows.where(is_long).distinct(),
+        short=short,
+        long=long.distinct(),
         # The square root keeps the number of a ticker's segments as small as their size.
         segment_rows=max(limit // _SEGMENTS_PER_LIMIT, math.isqrt(max(longest.values()))),
         n_tasks=max(spark.sparkContext.defaultParallelism, n_long // _ROWS_PER_TASK),

@@ -139,10 +139,12 @@ def test_cutting_long_series_changes_nothing(spark, uneven, compute, max_rows):
         assert_same_rows(compute(uneven.repartition(7)), whole)
 
 
-def test_all_series_are_cut_when_too_many_are_long(spark, uneven, monkeypatch):
+def test_only_long_series_are_cut_however_many_there_are(spark, uneven, monkeypatch):
     whole = feature_table(uneven)
-    monkeypatch.setattr(series, "_MAX_NAMED_TICKERS", 1)
     with session_settings(spark, {series.MAX_ROWS_SETTING: 100}):
+        n_short = series._split_by_length(uneven).short.count()
+        monkeypatch.setattr(series, "_MAX_NAMED_TICKERS", 1)
+        assert series._split_by_length(uneven).short.count() == n_short > 0
         assert_same_rows(feature_table(uneven), whole)
 
 
