@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators import narrowing
+from barmill.functions.times import trade_month
+from barmill.operators import narrowing, refresh
+from barmill.operators.bars import dated_bars
 from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, feature_table
-from barmill.operators.refresh import changed_feature_rows
-from barmill.runtime import small_frame
-from barmill.schemas import BAR_COLUMNS
+from barmill.runtime import materialize, small_frame
+from barmill.schemas import BAR_COLUMNS, MONTH
 from barmill.sources import parquet
-from barmill.sources.commits import UpsertTable
+from barmill.sources.commits import CommitFolder, UpsertTable
 
 
 def build_feature_table(
     bars: DataFrame, folder: str, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Overwrite the Parquet feature table at ``folder`` and return a scan of it."""
-    return parquet.store(feature_table(bars, spec), folder)
+    """Overwrite the feature table at ``folder`` as :func:`store_by_month` does."""
+    return store_by_month(feature_table(bars, spec), folder)
+
+
+def store_by_month(rows: DataFrame, folder: str) -> DataFrame:
+    """Overwrite a Parquet table that is partitioned by ``trade_month``, and return a scan of it."""
+    return parquet.store(rows.withColumn(MONTH, trade_month()), folder, partition_by=MONTH)
 
 
 def store_narrowed(table: DataFrame, folder: str) -> DataFrame:
@@ -31,12 +37,15 @@ def store_narrowed(table: DataFrame, folder: str) -> DataFrame:
 class LiveFeatureTable:
     """A stored feature table that takes in new, late and corrected bars without being rebuilt.
 
-    Each row also has ``added_in``, the number of the update that first brought its bar, from 0.
+    Each row also has ``added_in``, the number of the update that first brought its bar, from 0. A
+    small table of closes per ticker and month tells an update which partitions it has to read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> None:
-        self.spec = spec
-        self.table = UpsertTable(spark, folder, f"{spec.schema}, added_in int", BAR_COLUMNS)
+        self.spec, self.folder = spec, CommitFolder(spark, folder)
+        schema = f"{spec.schema}, added_in int"
+        self.table = UpsertTable(self.folder, "features", schema, BAR_COLUMNS, trade_month())
+        self._closes = UpsertTable(self.folder, "closes", refresh.MONTHLY_CLOSES, refresh.MONTH_KEY)
 
     def read(self) -> DataFrame:
         """The feature table of all bars received so far."""
@@ -44,14 +53,21 @@ class LiveFeatureTable:
 
     def update(self, bars: DataFrame, label: str | None = None) -> None:
         """Write the rows that ``bars`` add or change. Repeating an update changes nothing."""
-        update_no = self.table.folder.next_number()
-        if update_no == 0:
-            rows = feature_table(bars, self.spec).withColumn("added_in", F.lit(update_no))
-        else:
-            rows = changed_feature_rows(self._known_bars(), bars, update_no, self.spec)
-        self.table.upsert(rows, label)
-
-    def _known_bars(self) -> DataFrame:
-        """Every stored bar once. Taking its oldest version, not its newest, needs no shuffle."""
-        is_oldest = F.coalesce("changed_in", "added_in") == F.col("added_in")
-        return self.table.versions().where(is_oldest).select(*BAR_COLUMNS, "added_in")
+        arrived = dated_bars(bars)
+        with self.folder.commit(label) as head:
+            update_no, closes = head.n_commits, self._closes.read(near=arrived)
+            if update_no == 0:
+                rows = feature_table(arrived, self.spec).withColumn("added_in", F.lit(update_no))
+            else:
+                nearby = self._known_bars(refresh.months_near(closes, arrived, self.spec))
+                rows = refresh.changed_feature_rows(nearby, arrived, update_no, self.spec)
+            new_bars = self.table.merge(head, rows).where(F.col("added_in") == update_no)
+            self._closes.merge(head, refresh.monthly_closes(new_bars, closes))
+
+    def _known_bars(self, months: DataFrame) -> DataFrame:
+        """Each stored bar of some tickers' months. Taking its oldest version needs no shuffle."""
+        months = materialize(months, "affected-months")
+        versions = self.table.versions(near=months.withColumnRenamed(MONTH, "date"))
+        oldest = versions.where(F.coalesce("changed_in", "added_in") == F.col("added_in"))
+        bars = oldest.select(*BAR_COLUMNS, "added_in", trade_month())
+        return bars.join(months, refresh.MONTH_KEY, "left_semi").drop(MONTH)

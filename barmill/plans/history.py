@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.functions.times import trade_month
 from barmill.operators import history, quotes
 from barmill.operators.quality import with_reject_reason
+from barmill.runtime import materialize
 from barmill.schemas import EXCHANGE_TIME_ZONE
 from barmill.sources import parquet
-from barmill.sources.commits import UpsertTable
+from barmill.sources.commits import CommitFolder, UpsertTable
 
 
 def history_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The stored history: one bar per ticker and day."""
-    return UpsertTable(spark, folder, history.HISTORY, history.DAY_KEY)
+    commits = CommitFolder(spark, folder)
+    return UpsertTable(commits, "bars", history.HISTORY, history.DAY_KEY, trade_month())
 
 
 def start_history(archive: DataFrame, folder: str) -> None:
     """Fill a new history from the archive. A history that exists is left as it is."""
     table = history_table(archive.sparkSession, folder)
-    if not table.folder.commits():
-        table.replace(history.archived_history(archive))
+    if not table.folder.head().n_commits:
+        table.upsert(history.archived_history(archive))
 
 
 def merge_responses(
@@ -34,10 +37,11 @@ def merge_responses(
     """
     table = history_table(responses.sparkSession, folder)
     fetched = history.fetched_history(quotes.classify(responses, time_zone))
+    fetched = materialize(quotes.only_listed(fetched, universe), "fetched-days")
     # Few stored bars are recent enough to outrank a fetched one, so the rest skip the join.
     # Replaced versions may take part, since they rank below the current ones anyway.
-    rivals = table.versions().where(F.col("as_of") >= responses.agg(F.min("fetched_at")).scalar())
-    table.upsert(quotes.only_listed(history.newer_than_stored(fetched, rivals), universe))
+    is_recent = F.col("as_of") >= fetched.agg(F.min("as_of")).scalar()
+    table.upsert(history.newer_than_stored(fetched, table.versions(near=fetched).where(is_recent)))
     return table.read()
 
 

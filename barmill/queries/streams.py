@@ -86,9 +86,7 @@ def _backfill(start: Callable[[DataFrame], StreamingQuery], table: DataFrame, ar
     Spark never merges the partitions of a stream's state, so a small table gets fewer of them.
     """
     spark = table.sparkSession
-    feed = feeds.replay(table, arrival, scratch_folder(spark, "feed"), BACKFILL_BATCHES)
     useful = max(spark.sparkContext.defaultParallelism, table.count() // _MIN_PARTITION_ROWS)
     n_partitions = min(useful, int(spark.conf.get(_PARTITIONS_SETTING)))
     with session_settings(spark, {_PARTITIONS_SETTING: n_partitions}):
-        stream = start(feed)
-    stream.awaitTermination()
+        feeds.replay(table, arrival, scratch_folder(spark, "feed"), start, BACKFILL_BATCHES)

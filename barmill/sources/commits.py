@@ -1,141 +1,197 @@
 """Parquet tables that change in all-or-nothing steps, for merges and stream sinks.
 
-Each step writes a new numbered subfolder and then a marker in ``_commits``. Readers only see
-marked steps, so a job that stops halfway leaves the table as it was, and the next attempt writes
-over the unmarked folder. Nothing that was committed is changed or removed. One writer at a time.
+A commit writes new subfolders and then replaces one small file, the *head*, which lists the
+subfolders in use. A job that stops halfway leaves the tables as they were, and the next attempt
+writes over the unlisted folders. Nothing committed is changed or removed. One writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import contextlib
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barmill.runtime import small_frame
+from barmill.runtime import many_small_files, small_frame
 from barmill.sources import filesystem, parquet
 
-_SNAPSHOT = "snapshot"
+BUCKETS_SETTING = "spark.barmill.table.tickerBuckets"
+DEFAULT_BUCKETS = 4
 
+# A restarted stream repeats only its last batch, so a few labels are enough to recognise it.
+_LABELS_KEPT = 16
 
-class Commit(NamedTuple):
-    """One finished step. Its label says which piece of input it came from."""
 
-    number: int
-    label: str
+@dataclass
+class Head:
+    """The state after ``n_commits``. ``live`` has the folders of each table's partitions in order."""
+
+    n_buckets: int
+    n_commits: int = 0
+    labels: list[str] = field(default_factory=list)
+    live: dict[str, dict[str, list[str]]] = field(default_factory=dict)
 
 
 class CommitFolder:
-    """Append-only tables that grow together, one commit at a time."""
+    """Tables that change together, one commit at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.uri = filesystem.qualify(spark, folder)
+        self._head_file = f"{self.uri}/_head.json"
+
+    def head(self) -> Head:
+        """The committed state. A new folder takes its number of buckets from the session."""
+        if not filesystem.exists(self._head_file):
+            return Head(int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        return Head(**json.loads(filesystem.read_bytes(self._head_file)))
+
+    def has(self, label: str | None) -> bool:
+        """Whether a recent commit came from the piece of input that ``label`` names."""
+        return label in self.head().labels
+
+    @contextlib.contextmanager
+    def commit(self, label: str | None = None) -> Iterator[Head]:
+        """Give a head for the tables to write to, and publish it if the block ends well."""
+        head = self.head()
+        yield head
+        head.n_commits += 1
+        head.labels = [*head.labels, label][-_LABELS_KEPT:] if label else head.labels
+        filesystem.write_bytes(self._head_file, json.dumps(asdict(head)).encode())
+
+
+class _Table:
+    def __init__(self, folder: CommitFolder, name: str, schema: str) -> None:
+        self.folder, self.name, self.schema = folder, name, schema
+        self.uri = f"{folder.uri}/{name}"
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention policy to expire."""
+        head = self.folder.head()
+        in_use = {path.split("/")[0] for paths in self._live(head).values() for path in paths}
+        committed = (n for n in filesystem.list_folders(self.uri) if int(n[:8]) < head.n_commits)
+        return [f"{self.uri}/{name}" for name in committed if name not in in_use]
+
+    def _live(self, head: Head) -> dict[str, list[str]]:
+        return head.live.setdefault(self.name, {})
+
+    def _scan(self, paths: Iterable[str], extra_columns: str = "") -> DataFrame:
+        spark, locations = self.folder.spark, [f"{self.uri}/{path}" for path in paths]
+        if not locations:
+            return small_frame(spark, [], self.schema + extra_columns)
+        with many_small_files(spark):
+            reader = spark.read.schema(self.schema + extra_columns)
+            return reader.parquet(*locations, recursiveFileLookup=True)
+
+
+class AppendTable(_Table):
+    """A table to which every commit adds rows.
+
+    Each ``fan_in`` commits are folded into one folder, and each ``fan_in`` of those once more. A row
+    is so written three times at most, and a thousand batches leave one folder to read.
+    """
+
+    fan_in = 32
 
-    def commits(self) -> list[Commit]:
-        """The finished steps, oldest first."""
-        markers = f"{self.uri}/_commits"
-        files = filesystem.list_files(markers) if filesystem.exists(markers) else []
-        names = [info.base_name.partition(".") for info in files]
-        return sorted(Commit(int(number), label) for number, _, label in names if number.isdigit())
-
-    def next_number(self) -> int:
-        """The number that the next commit will get."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
-
-    def find(self, label: str) -> Commit | None:
-        """The commit with this label, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
-
-    def commit(self, label: str, **tables: DataFrame) -> Commit:
-        """Add rows to the named tables, to all of them or to none."""
-        commit = Commit(self.next_number(), label)
-        for name, rows in tables.items():
-            parquet.write(rows, self.location(name, commit))
-        filesystem.write_bytes(f"{self.uri}/_commits/{commit.number:08d}.{label}", b"")
-        return commit
-
-    def read(self, table: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows that all commits, or the given ones, added to a table."""
-        chosen = self.commits() if commits is None else commits
-        if not chosen:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[self.location(table, c) for c in chosen])
-
-    def location(self, table: str, commit: Commit) -> str:
-        """The folder with one commit's rows of one table."""
-        return f"{self.uri}/{table}/{commit.number:08d}"
-
-
-class UpsertTable:
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._live(self.folder.head()).get("", []))
+
+    def append(self, head: Head, rows: DataFrame) -> None:
+        """Add ``rows`` as part of the commit that ``head`` belongs to."""
+        paths = self._live(head).setdefault("", [])
+        paths.append(f"{head.n_commits:08d}")
+        parquet.write(rows, f"{self.uri}/{paths[-1]}")
+        for span in (self.fan_in, self.fan_in**2):
+            if (head.n_commits + 1) % span == 0:
+                rows = self._scan(paths[-self.fan_in :]).hint("rebalance")
+                paths[-self.fan_in :] = [f"{head.n_commits:08d}-of-{span}"]
+                parquet.write(rows, f"{self.uri}/{paths[-1]}")
+
+
+class UpsertTable(_Table):
     """A table in which newer rows replace all older rows with the same key.
 
-    An upsert writes only the rows it is given, so its cost follows the size of the change and not
-    that of the table. Reading lays the changes over the latest snapshot. After ``max_changes``
-    upserts they are folded into a new snapshot, which keeps reads cheap.
+    It is partitioned by ``period``, which the key must determine, and by a hash of the ticker if the
+    key has one. An upsert writes only the rows it is given, and reading lays them over the older
+    ones. A partition that has gathered ``max_changes`` upserts is folded, and no other is touched.
     """
 
+    max_changes = 8
+
     def __init__(
         self,
-        spark: SparkSession,
-        folder: str,
+        folder: CommitFolder,
+        name: str,
         schema: str,
         key: Sequence[str],
-        max_changes: int = 16,
+        period: Column | None = None,
     ) -> None:
-        self.folder = CommitFolder(spark, folder)
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self.key = list(key)
-        self.max_changes = max_changes
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_commits()
-        base, changes = self.rows_of(*live[:1]), self._stamped(live[1:])
-        if len(live) <= 1:
-            return base
+        super().__init__(folder, name, schema)
+        self.columns, self.key, self._period = StructType.fromDDL(schema).names, list(key), period
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all partitions or of those in which rows like ``near`` would lie."""
+        return self._current(self._choose(near))
+
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Current and replaced rows, without a shuffle. ``changed_in`` is null in folded ones."""
+        return self._stamped(path for paths in self._choose(near) for path in paths)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert new keys and replace known ones, in a commit. A ``label`` is applied only once."""
+        if not self.folder.has(label):
+            with self.folder.commit(label) as head:
+                self.merge(head, rows)
+
+    def merge(self, head: Head, rows: DataFrame) -> DataFrame:
+        """Upsert as part of the commit that ``head`` belongs to, and return the rows as written."""
+        live, number = self._live(head), head.n_commits
+        stamped = rows.select(*self.columns, F.lit(number).alias("changed_in"))
+        written = self._write(head, stamped, f"{number:08d}")
+        for partition, path in written.items():
+            live.setdefault(partition, []).append(path)
+        if crowded := [live[name] for name in written if len(live[name]) > self.max_changes]:
+            folded = self._write(head, self._current(crowded), f"{number:08d}-folded")
+            live.update({partition: [path] for partition, path in folded.items()})
+        return self._scan(written.values())
+
+    def _partition(self, head: Head) -> Column:
+        parts = [] if self._period is None else [self._period]
+        if "ticker" in self.key:
+            parts.append(F.pmod(F.xxhash64("ticker"), F.lit(head.n_buckets)))
+        return F.concat_ws("_", *parts).alias("part")
+
+    def _choose(self, near: DataFrame | None) -> list[list[str]]:
+        live = self._live(head := self.folder.head())
+        if near is None or not live:
+            return list(live.values())
+        wanted = near.select(self._partition(head)).distinct().collect()
+        return [live[row.part] for row in wanted if row.part in live]
+
+    def _write(self, head: Head, rows: DataFrame, path: str) -> dict[str, str]:
+        placed = rows.select("*", self._partition(head)).hint("rebalance", "part")
+        parquet.write(placed, f"{self.uri}/{path}", partition_by="part")
+        folders = filesystem.list_folders(f"{self.uri}/{path}")
+        return {name.removeprefix("part="): f"{path}/{name}" for name in folders}
+
+    def _stamped(self, paths: Iterable[str]) -> DataFrame:
+        return self._scan(paths, ", changed_in int")
+
+    def _current(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
+        settled = self._scan(paths[0] for paths in partitions if len(paths) == 1)
+        if not (changed := [paths for paths in partitions if len(paths) > 1]):
+            return settled
+        base = self._scan(paths[0] for paths in changed)
+        changes = self._stamped(path for paths in changed for path in paths[1:])
         # The base is only shuffled if the changed keys are too many for Spark to broadcast.
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         kept = base.join(changes, same_key, "left_anti")
-        if len(live) > 2:
+        if max(map(len, changed)) > 2:
             newest = F.max("changed_in").over(Window.partitionBy(*self.key))
             changes = changes.withColumn("_newest", newest).where("changed_in = _newest")
-        return kept.unionByName(changes.select(*self.columns))
-
-    def versions(self) -> DataFrame:
-        """Current and replaced rows, without a shuffle. ``changed_in`` is null in the snapshot."""
-        return self._stamped(self._live_commits())
-
-    def rows_of(self, *commits: Commit) -> DataFrame:
-        """The rows that the given commits wrote."""
-        return self.folder.read("rows", self.schema, commits)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.folder.commit(_SNAPSHOT, rows=rows.select(*self.columns))
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Insert new keys and replace known ones. A ``label`` is applied at most once."""
-        number = self.folder.next_number()
-        stamped = rows.select(*self.columns, F.lit(number).alias("changed_in"))
-        label = label or f"change-{number}"
-        commit = self.folder.find(label) or self.folder.commit(label, rows=stamped)
-        if len(self._live_commits()) > self.max_changes:
-            self.replace(self.read())
-        return commit
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to expire."""
-        live = self._live_commits()
-        return [self.folder.location("rows", c) for c in self.folder.commits() if c not in live]
-
-    def _stamped(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.folder.read("rows", f"{self.schema}, changed_in int", commits)
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.folder.commits()
-        start = max((commit.number for commit in commits if commit.label == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        return settled.unionByName(kept).unionByName(changes.select(*self.columns))

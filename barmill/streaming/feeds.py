@@ -43,18 +43,24 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, arrival: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """Land ``table`` in ``folder`` in the order of its ``arrival`` column, and return the feed.
-
-    This is how a new stream job is backfilled from the archive.
+def replay(
+    table: DataFrame,
+    arrival: str,
+    folder: str,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    n_batches: int = 3,
+) -> None:
+    """Backfill a stream job: land ``table`` in ``folder`` in the order of its ``arrival`` column.
+
+    The job works off each slice before the next one lands, so a slice is exactly one batch, however
+    many files it has. ``start_job`` must start it without an interval.
     """
-    spark, moment = table.sparkSession, F.coalesce(F.col(arrival).cast("double"), F.lit(math.inf))
+    moment = F.coalesce(F.col(arrival).cast("double"), F.lit(math.inf))
     shares = [part / n_batches for part in range(1, n_batches)]
     cuts = table.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
-    for start, end in itertools.pairwise([-math.inf, *cuts, math.inf]):
-        table.where((moment > start) & (moment <= end)).write.mode("append").parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table.schema, math.ceil(n_files / n_batches))
+    for begin, end in itertools.pairwise(sorted({-math.inf, *cuts, math.inf})):
+        table.where((moment > begin) & (moment <= end)).write.mode("append").parquet(folder)
+        start_job(read_feed(table.sparkSession, folder, table.schema)).awaitTermination()
 
 
 def start(
@@ -73,7 +79,7 @@ def start(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if output.find(label):
+        if output.has(label):
             # The stop came after the commit. The batch still has to run for its state to be saved.
             batch.write.format("noop").mode("append").save()
         else:

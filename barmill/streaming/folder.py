@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.operators import csv_files
 from barmill.operators.bars import clean_bars
-from barmill.runtime import many_small_files, small_frame
+from barmill.runtime import many_small_files, materialize
 from barmill.schemas import BARS
-from barmill.sources.commits import CommitFolder
+from barmill.sources.commits import AppendTable, CommitFolder
 from barmill.sources.raw_folder import RawFolder
 from barmill.streaming import feeds
 
@@ -24,46 +25,40 @@ class FolderWatch:
     def __init__(self, spark: SparkSession, raw_folder: str, folder: str) -> None:
         self.spark = spark
         self.raw = RawFolder(spark, raw_folder)
-        self.tables = CommitFolder(spark, folder)
+        self.folder = CommitFolder(spark, folder)
+        self._bars = AppendTable(self.folder, "bars", BARS)
+        self._files = AppendTable(self.folder, "files", csv_files.CHECKS)
 
     def start(self, files_per_batch: int = 100_000, interval: str | None = None) -> StreamingQuery:
-        """Watch the folder. Every batch begins with a :meth:`sweep`."""
-
-        def load(parsed: DataFrame, label: str) -> None:
-            self.sweep()
-            self._append(parsed, label)
-
+        """Watch the folder. Every trigger also looks for files that Spark's stream passes over."""
         reader = self.spark.readStream.options(**feeds.ANY_FILE_AGE)
-        files = self.raw.ordinary_contents(reader.option("maxFilesPerTrigger", files_per_batch))
-        return feeds.start(csv_files.parse_files(files), self.tables, load, interval)
+        files = self.raw.stream(reader.option("maxFilesPerTrigger", files_per_batch))
+        # Spark skips a trigger that has no new rows. A tick gives each one a row, and so a batch.
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        arrivals = files.unionByName(ticks.select("value"), allowMissingColumns=True).drop("value")
+        return feeds.start(arrivals, self.folder, self._load, interval)
 
     def catch_up(self, files_per_batch: int = 100_000) -> None:
         """Load every file that has arrived by now, then return."""
         with many_small_files(self.spark):
             self.start(files_per_batch).awaitTermination()
-        self.sweep()
-
-    def sweep(self) -> None:
-        """Load the new files that Spark's file stream passes over: empty, huge or oddly named."""
-        special = {info.base_name: info for info in self.raw.special_files()}
-        if not special:
-            return
-        names = small_frame(self.spark, [(name,) for name in special], "file_name string")
-        unseen = names.join(self.files(), "file_name", "left_anti").collect()
-        if unseen:
-            parsed = self.raw.scan_special([special[row.file_name] for row in unseen])
-            self._append(parsed, f"sweep-{self.tables.next_number()}")
 
     def read(self) -> DataFrame:
         """The combined table."""
-        return self.tables.read("bars", BARS)
+        return self._bars.read()
 
     def files(self) -> DataFrame:
         """Every file seen so far with its status, the unreadable ones included."""
-        return self.tables.read("files", csv_files.CHECKS)
+        return self._files.read()
 
-    def _append(self, parsed: DataFrame, label: str) -> None:
-        with feeds.cached(parsed):
-            checks = csv_files.checks(parsed)
-            bars = csv_files.bars(parsed, csv_files.unreadable(checks))
-            self.tables.commit(label, files=checks, bars=clean_bars(bars))
+    def _load(self, streamed: DataFrame, label: str) -> None:
+        is_streamable = self.raw.is_streamable(F.col("file_name"), F.col("size"))
+        missed = self.raw.listing().where(~is_streamable).join(self.files(), "file_name", "left_anti")
+        parts = streamed.dropna(subset="file_name").unionByName(self.raw.read(missed))
+        parsed = materialize(csv_files.parse_parts(parts), "parsed-lines")
+        if parsed.isEmpty():
+            return
+        checks = csv_files.checks(parsed)
+        with self.folder.commit(label) as head:
+            self._files.append(head, checks)
+            self._bars.append(head, clean_bars(csv_files.bars(parsed, csv_files.unreadable(checks))))

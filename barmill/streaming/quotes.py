@@ -8,15 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmill.operators import quotes
 from barmill.schemas import BARS
-from barmill.sources.commits import CommitFolder, UpsertTable
+from barmill.sources.commits import AppendTable, CommitFolder, UpsertTable
 from barmill.streaming import feeds
 
+_SECONDS_PER_WEEK = 604_800
+
 
 class QuoteIngest:
     """Appends the bars of good responses and a row for each failed one, exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.tables = CommitFolder(spark, folder)
+        schema = f"response_id bigint, bar_no int, fetched_at timestamp, {BARS}"
+        self.folder = CommitFolder(spark, folder)
+        self._bars = AppendTable(self.folder, "bars", schema)
+        self._rejects = AppendTable(self.folder, "rejects", quotes.OUTCOMES)
 
     def start(
         self, responses: DataFrame, universe: DataFrame, interval: str | None = None
@@ -24,22 +29,20 @@ class QuoteIngest:
         """Ingest the responses of the listed tickers."""
 
         def append(classified: DataFrame, label: str) -> None:
-            with feeds.cached(classified):
+            with feeds.cached(classified), self.folder.commit(label) as head:
                 listed = quotes.only_listed_responses(classified, universe)
-                bars = quotes.unpack_bars(listed, "fetched_at")
-                rejects = quotes.outcomes(listed.where(~quotes.is_ok()))
-                self.tables.commit(label, bars=bars, rejects=rejects)
+                self._bars.append(head, quotes.unpack_bars(listed, "fetched_at"))
+                self._rejects.append(head, quotes.outcomes(listed.where(~quotes.is_ok())))
 
-        return feeds.start(quotes.classify(responses).drop("body"), self.tables, append, interval)
+        return feeds.start(quotes.classify(responses).drop("body"), self.folder, append, interval)
 
     def read(self) -> DataFrame:
         """Every bar of every good response."""
-        schema = f"response_id bigint, bar_no int, fetched_at timestamp, {BARS}"
-        return self.tables.read("bars", schema)
+        return self._bars.read()
 
     def rejects(self) -> DataFrame:
         """The failed responses, with outcome and detail."""
-        return self.tables.read("rejects", quotes.OUTCOMES)
+        return self._rejects.read()
 
 
 class NewestHistories:
@@ -47,7 +50,7 @@ class NewestHistories:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"response_id bigint, bar_no int, {BARS}"
-        self.table = UpsertTable(spark, folder, schema, ["ticker"])
+        self.table = UpsertTable(CommitFolder(spark, folder), "bars", schema, ["ticker"])
 
     def start(
         self, responses: DataFrame, universe: DataFrame, interval: str | None = None
@@ -70,7 +73,9 @@ class FetchHealth:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "window_start timestamp, outcome string, n_responses bigint, n_retries bigint"
-        self.table = UpsertTable(spark, folder, schema, ["window_start", "outcome"])
+        key = ["window_start", "outcome"]
+        week = F.floor(F.unix_seconds("window_start") / _SECONDS_PER_WEEK)
+        self.table = UpsertTable(CommitFolder(spark, folder), "counts", schema, key, week)
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Count the responses, listed ticker or not."""

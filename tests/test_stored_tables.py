@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators.features import feature_table
@@ -14,7 +15,7 @@ from barmill.plans.features import LiveFeatureTable
 from barmill.queries import inputs
 from barmill.runtime import session_settings
 from barmill.sources import filesystem, tables
-from barmill.sources.commits import UpsertTable
+from barmill.sources.commits import AppendTable, CommitFolder, UpsertTable
 from tests import market
 from tests.compare import assert_same_rows
 
@@ -40,28 +41,53 @@ def stopped_before_commit(monkeypatch):
     return run
 
 
+def pairs_table(spark, folder):
+    """A table with the key 'a' in one partition and all other keys in a second."""
+    is_a = F.col("key").eqNullSafe("a")
+    return UpsertTable(CommitFolder(spark, str(folder)), "rows", PAIRS, ["key"], period=is_a)
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=3)
+    table, expected = pairs_table(spark, tmp_path), {}
+    table.max_changes = 3
     assert table.read().collect() == []
-    expected = {}
-    for number, keys in enumerate(["aabb", ["b", None], "cc", [None], "a", "ac", "c"]):
+    for number, keys in enumerate(["aabb", ["b", None], "cc", [None], "a", "ac", "c", "ab"]):
         rows = [(key, 10 * number + place) for place, key in enumerate(keys)]
         table.upsert(spark.createDataFrame(rows, PAIRS))
         expected |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert_same_rows(table.read(), spark.createDataFrame(sum(expected.values(), []), PAIRS))
     assert table.versions().count() == table.read().count()
     in_use = " ".join(table.read().inputFiles())
-    assert len(table.superseded_folders()) == 8
-    assert not any(folder.removeprefix("file:") in in_use for folder in table.superseded_folders())
+    assert len(table.superseded_folders()) == 9
+    assert not any(f"{old.removeprefix('file:')}/" in in_use for old in table.superseded_folders())
+    assert [path.name for path in tmp_path.glob("rows/00000003-folded/part=*")] == ["part=false"]
 
 
 def test_a_label_is_applied_once(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = pairs_table(spark, tmp_path)
     for value, label in enumerate(["first", "second", "first"]):
         table.upsert(spark.createDataFrame([("a", value)], PAIRS), label)
     assert table.read().collect() == [("a", 1)]
 
 
+def test_appended_batches_are_folded_into_few_folders(spark, tmp_path, stopped_before_commit):
+    table = AppendTable(CommitFolder(spark, str(tmp_path)), "rows", "id bigint")
+    table.fan_in = 3
+
+    def append(number):
+        with table.folder.commit(f"batch-{number}") as head:
+            table.append(head, spark.range(number, number + 1, 1, 1))
+
+    for number in range(22):
+        if number == 8:
+            stopped_before_commit(lambda: append(99))
+        append(number)
+    assert sorted(row.id for row in table.read().collect()) == list(range(22))
+    folders = ["00000008-of-9", "00000017-of-9", "00000020-of-3", "00000021"]
+    assert table.folder.head().live == {"rows": {"": folders}}
+    assert len(table.folder.head().labels) < 22
+
+
 def test_the_history_does_not_depend_on_order_batches_or_stops(
     spark, dirty_dir, tmp_path, stopped_before_commit
 ):
@@ -129,15 +155,27 @@ def test_late_bars_are_fitted_into_series_of_any_density_and_gaps(spark, tmp_pat
     assert_same_rows(table.read().drop("added_in"), rebuilt)
 
 
-def test_an_update_writes_only_the_affected_rows(spark, tmp_path, stopped_before_commit):
-    bars = market.random_walk("A", 600) + market.random_walk("B", 100)
-    late = spark.createDataFrame([bars.pop(300), bars[-1]], schemas.BARS)
+def test_an_update_touches_only_the_affected_rows(spark, tmp_path, stopped_before_commit):
+    bars = market.random_walk("A", 600) + [b for t in "BCDEF" for b in market.random_walk(t, 400)]
+    late = spark.createDataFrame([bars.pop(300), bars[299]], schemas.BARS)
     table = LiveFeatureTable(spark, str(tmp_path))
     table.update(spark.createDataFrame(bars, schemas.BARS))
     stopped_before_commit(lambda: table.update(late))
-    assert table.read().count() == 699
+    assert table.read().count() == len(bars)
+
+    # Files of other tickers and of distant months are made unreadable for the time of the update.
+    around = table.read().where("ticker = 'A' AND date BETWEEN '2018-11-01' AND '2019-03-31'")
+    near = {uri.removeprefix("file://") for uri in table.table.read(near=around).inputFiles()}
+    stored = tmp_path.glob("features/00000000/*/*.parquet")
+    far = {path: path.read_bytes() for path in stored if str(path) not in near}
+    assert (len(near), len(far)) == (5, 29)
+    for path in far:
+        path.write_bytes(b"spoiled for the test")
     table.update(late)
     table.update(late)
-    written = [table.table.rows_of(commit).count() for commit in table.table.folder.commits()]
-    assert written == [699, 5 + 1 + 49, 0]
-    assert dict(table.read().groupBy("added_in").count().collect()) == {0: 699, 1: 1}
+    for path, content in far.items():
+        path.write_bytes(content)
+
+    written = dict(table.table.versions().groupBy("changed_in").count().collect())
+    assert written == {0: len(bars), 1: 5 + 1 + 49}
+    assert dict(table.read().groupBy("added_in").count().collect()) == {0: len(bars), 1: 1}
