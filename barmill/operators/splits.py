@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.errors import ShortHistoryError
+from barmill.errors import FeatureMismatchError, ShortHistoryError
 from barmill.functions.times import trade_date
 from barmill.operators.rows import has_all
 from barmill.runtime import small_frame
-from barmill.schemas import BAR_COLUMNS, SKIP, TRAIN, VALID
+from barmill.schemas import BAR_COLUMNS, MONTH, SKIP, TRAIN, VALID
 
 _CALENDAR = "trade_date date, date_idx int, split string, omitted_fold int, n_rows bigint"
 _HELPER_COLUMNS = (
     "trade_date",
+    MONTH,
     "date_idx",
     "split",
     "omitted_fold",
@@ -74,6 +76,12 @@ def feature_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in excluded]
 
 
+def require_features(available: Sequence[str], needed: Sequence[str]) -> None:
+    """Fail, naming them, if a table's columns lack some of the features that a model needs."""
+    if missing := [name for name in needed if name not in available]:
+        raise FeatureMismatchError(f"the feature table lacks: {', '.join(missing)}")
+
+
 class TrainingData:
     """The complete rows of a stored feature table, and the calendar that all tickers share.
 
@@ -113,11 +121,10 @@ class TrainingData:
         rows = self._complete.withColumn("trade_date", trade_date())
         calendar = self.calendar()
         if splits:
-            # A literal bound reaches the scan, where the join on the calendar would not.
-            rows = rows.where(F.col("date") >= F.lit(self.dates(*splits)[0]).cast("timestamp_ntz"))
+            rows = _within(rows, self.dates(*splits)[0], self.dates(*splits)[-1])
             calendar = calendar.where(F.col("split").isin(*splits))
         joined = rows.join(F.broadcast(calendar), "trade_date")
-        return joined.select(*rows.columns, "date_idx", "split", "omitted_fold")
+        return joined.select(*rows.columns, "date_idx", "split", "omitted_fold").drop(MONTH)
 
     def design_matrix(self) -> DataFrame:
         """What each ``fold`` trains and validates on: features, label and a weight of 1."""
@@ -170,3 +177,11 @@ def label_overlaps(data: TrainingData) -> DataFrame:
         F.size(F.filter("label_dates", lambda time: time >= start)).alias("bars_inside"),
     )
     return rows.where(F.col("label_date") >= start)
+
+
+def _within(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Literal bounds reach the scan and prune its months, where a join on the calendar would not."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day + timedelta(1)))
+    if MONTH in rows.columns:
+        rows = rows.where(F.col(MONTH).between(first_day.replace(day=1), last_day.replace(day=1)))
+    return rows.where((F.col("date") >= start) & (F.col("date") < end))

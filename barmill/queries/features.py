@@ -15,7 +15,7 @@ from barmill.operators.rows import has_all
 from barmill.plans.features import LiveFeatureTable, build_feature_table
 from barmill.queries import archive, inputs
 from barmill.runtime import scratch_folder
-from barmill.schemas import BAR_COLUMNS, SERIES_COLUMNS
+from barmill.schemas import BAR_COLUMNS, MONTH, SERIES_COLUMNS
 from barmill.sources import tables
 
 AUDIT_MOMENTS = (
@@ -28,8 +28,7 @@ LAST_FULL_BUILD = datetime(2019, 3, 1, tzinfo=UTC)
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the 14 features and the 5-bar forward return of every bar."""
-    folder = scratch_folder(spark, "features")
-    return build_feature_table(tables.daily_bars(spark, data_dir), folder)
+    return inputs.stored_features(spark, data_dir).drop(MONTH)
 
 
 def forward_fill_close(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.boosting.model import Ensemble
 from barmill.boosting.profiles import member_names
 from barmill.operators import features, history
+from barmill.operators.adjustments import adjust_for_splits
 from barmill.operators.splits import TrainingData, complete_rows
-from barmill.runtime import materialize, scratch_folder
+from barmill.plans.features import build_feature_table, store_by_month
+from barmill.runtime import scratch_folder
 from barmill.sources import tables
-from barmill.sources.models import ensemble_from_table
+from barmill.sources.models import ModelFolder, ensemble_from_table
 from barmill.sources.raw_folder import RawFolder
 
 
@@ -31,6 +33,18 @@ def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_daily_bars(tables.daily_bars(spark, data_dir))
 
 
+def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily history in today's shares."""
+    actions = tables.corporate_actions(spark, data_dir)
+    return adjust_for_splits(daily_history(spark, data_dir), actions)
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's feature table, stored by month in a private folder."""
+    folder = scratch_folder(spark, "features")
+    return build_feature_table(tables.daily_bars(spark, data_dir), folder)
+
+
 def archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's feature table as a plan, from which Spark prunes what is not read."""
     return features.feature_table(tables.daily_bars(spark, data_dir))
@@ -40,10 +54,17 @@ def training_data(spark: SparkSession, data_dir: str, label_dates: bool = False)
     """The archive's complete feature rows, computed once and stored, with their calendar."""
     compute = features.feature_table_with_label_dates if label_dates else features.feature_table
     rows = complete_rows(compute(tables.daily_bars(spark, data_dir)))
-    return TrainingData(materialize(rows, "training-data"))
+    return TrainingData(store_by_month(rows, scratch_folder(spark, "training-data")))
 
 
 def saved_ensemble(spark: SparkSession, data_dir: str) -> Ensemble:
     """The ensemble in ``saved_models``; fails unless every profile is there for every fold."""
     models = tables.saved_models(spark, data_dir)
     return ensemble_from_table(models, features.FEATURES, required=member_names())
+
+
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """A private model folder, restored from its snapshot in ``saved_models``."""
+    folder = scratch_folder(spark, "models")
+    ModelFolder(spark, folder).save(saved_ensemble(spark, data_dir), version="restored")
+    return folder

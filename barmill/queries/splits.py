@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.operators import statistics
 from barmill.operators.splits import TrainingData, complete_rows, label_overlaps
 from barmill.plans.features import store_narrowed
-from barmill.queries import features, inputs
+from barmill.queries import inputs
 from barmill.runtime import materialize, scratch_folder
 from barmill.schemas import TRAIN, VALID
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table's complete rows, each marked skip, train or valid by its day."""
-    data = TrainingData(features.feature_table(spark, data_dir))
+    data = TrainingData(inputs.stored_features(spark, data_dir))
     return data.rows().drop("date_idx", "omitted_fold")
 
 
