@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from barmill.boosting.model import member_name
 
 MAX_DEPTH = 8
+MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -15,8 +16,9 @@ class Profile:
     """How one member is boosted under squared loss.
 
     Training stops ``patience`` trees after the lowest validation loss and keeps the trees up to
-    there. ``l2`` shrinks leaf values, and no leaf holds less than ``min_leaf_weight``. Each level
-    of a tree picks its splits from a random ``feature_share`` of the features, drawn from ``seed``.
+    there. ``l2`` shrinks leaf values, and no leaf holds less than ``min_leaf_weight``. Every
+    split is the best over all features, each cut into ``n_bins``. Nothing is left to chance, so no
+    seed is needed, and a member does not depend on its name.
     Up to ``trees_in_flight`` trees grow at once; 1 gives the textbook order, tree after tree.
     """
 
@@ -27,24 +29,25 @@ class Profile:
     patience: int = 50
     l2: float = 1.0
     min_leaf_weight: float = 100.0
-    feature_share: float = 0.5
+    n_bins: int = 64
     trees_in_flight: int = MAX_DEPTH
-    seed: int = 42
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}")
         if min(self.max_trees, self.patience, self.trees_in_flight) < 1:
             raise ValueError("max_trees, patience and trees_in_flight must be at least 1")
-        if not (0 < self.learning_rate <= 1 and 0 < self.feature_share <= 1):
-            raise ValueError("learning_rate and feature_share must be above 0 and at most 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be above 0 and at most 1")
+        if not 2 <= self.n_bins <= MAX_BINS:
+            raise ValueError(f"n_bins must be between 2 and {MAX_BINS}")
         if self.min_leaf_weight <= 0 or self.l2 < 0:
             raise ValueError("min_leaf_weight must be positive and l2 must not be negative")
 
 
-# The three profiles of the standard ensemble: learning rate and most trees.
+# The three profiles of the standard ensemble: learning rate, most trees and bins.
 SHORT = Profile("short", learning_rate=0.05, max_trees=300)
-LONG = Profile("long", learning_rate=0.05, max_trees=1000)
+LONG = Profile("long", learning_rate=0.05, max_trees=1000, n_bins=256)
 SLOW = Profile("slow", learning_rate=0.03, max_trees=500)
 PROFILES = (SHORT, LONG, SLOW)
 

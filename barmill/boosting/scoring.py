@@ -90,7 +90,7 @@ def _to_numpy(names: Sequence[str], columns: Sequence[pa.Array]) -> Batch:
 
 
 def _predict(ensemble: Ensemble, features: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """Predictions by member and row, and which rows lack a feature."""
+    """Predictions by member and row, and which rows lack a finite feature."""
     batch = _to_numpy(ensemble.features, features.flatten())
     predictions = np.array([member.predict(batch) for member in ensemble.members])
-    return predictions, np.isnan(list(batch.values())).any(axis=0)
+    return predictions, ~np.isfinite(list(batch.values())).all(axis=0)
