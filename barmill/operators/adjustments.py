@@ -1,33 +1,59 @@
-"""Undoing the price steps that stock splits leave in a daily history."""
+"""Undoing the price steps that announced stock splits leave in a daily history."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Just under two, so that a two-for-one split is still seen when the price also moved that day.
-MIN_SPLIT_FACTOR = 1.8
+from barmill.operators.rows import first_rows, union_by_name
+
+# The most that a price plausibly moves of its own accord on the day of a split, as a factor.
+MAX_OWN_MOVE = 1.25
+
+
+def standing_notices(actions: DataFrame) -> DataFrame:
+    """For each ticker and effective day, the last announced notice that has a usable ratio."""
+    ratio = F.col("split_ratio")
+    usable = actions.where(F.col("effective_date").isNotNull() & (ratio > 0) & (ratio < math.inf))
+    newest_first = [F.desc("announced_at"), F.desc("action_id")]
+    return first_rows(usable, ["ticker", "effective_date"], newest_first)
 
 
-def adjust_for_splits(daily: DataFrame, min_factor: float = MIN_SPLIT_FACTOR) -> DataFrame:
+def adjust_for_splits(daily: DataFrame, actions: DataFrame) -> DataFrame:
     """Restate one bar per ticker and day in the shares of the ticker's last day.
 
-    No table lists the splits, so a close that is ``min_factor`` times the previous positive one,
-    or that much less, is taken for a split by the nearest whole number. ``split_ratio`` is that
-    step on its day and 1 otherwise. ``adjustment`` is the product of all later steps: prices are
-    multiplied by it and volumes divided, which leaves the traded value as it was.
+    A notice takes effect at the first positive close on or after its day. It is applied only if the
+    prices bear it out: the move from the previous close that remains must be an ordinary one, or
+    under half of what it was. A step without a notice is a real move and is never adjusted, so
+    neither a bad tick nor a crash changes earlier bars.
+
+    ``split_ratio`` is the new shares per old share that were applied on a day, and otherwise 1.
+    Prices are multiplied by ``adjustment`` and volumes divided, which keeps the traded value.
     """
-    passed = Window.partitionBy("ticker").rowsBetween(Window.unboundedPreceding, -1)
-    close = F.when(F.col("close") > 0, F.col("close"))
-    previous = F.last(close, ignorenulls=True).over(passed.orderBy("trade_date"))
-    rise, fall = close / F.col("_previous"), F.col("_previous") / close
-    ratio = F.when(rise >= min_factor, F.round(rise)).when(fall >= min_factor, 1 / F.round(fall))
-    later_steps = F.product("split_ratio").over(passed.orderBy(F.desc("trade_date")))
+    notices = standing_notices(actions).selectExpr(
+        "ticker", "effective_date AS trade_date", "split_ratio AS _announced"
+    )
+    by_day = Window.partitionBy("ticker").orderBy("trade_date", F.asc_nulls_last("_announced"))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    shares = F.coalesce(F.product("_announced").over(by_day), F.lit(1.0)).alias("shares")
+    events = (
+        union_by_name([daily, notices])
+        .withColumn("_now", F.when(F.col("close") > 0, F.struct("close", shares)))
+        .withColumn("_before", F.last("_now", ignorenulls=True).over(earlier))
+    )
+    announced = F.col("_now.shares") / F.col("_before.shares")
+    step = F.log("_now.close") - F.log("_before.close")
+    plausible = F.greatest(F.lit(math.log(MAX_OWN_MOVE)), F.abs(step) / 2)
+    ratio = F.when(F.abs(step + F.log(announced)) <= plausible, announced).otherwise(1.0)
+
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    later = F.product("split_ratio").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     prices = {name: F.col(name) * F.col("adjustment") for name in ("open", "high", "low", "close")}
     return (
-        daily.withColumn("_previous", previous)
-        .withColumn("split_ratio", ratio.otherwise(1.0))
-        .withColumn("adjustment", F.coalesce(later_steps, F.lit(1.0)))
+        events.where(F.col("_announced").isNull())
+        .select(*daily.columns, ratio.alias("split_ratio"))
+        .withColumn("adjustment", 1 / F.coalesce(later, F.lit(1.0)))
         .withColumns({**prices, "volume": F.try_divide("volume", "adjustment")})
-        .drop("_previous")
     )

@@ -13,6 +13,9 @@ from barmill.runtime import materialize
 
 BUY, HOLD, SELL = "buy", "hold", "sell"
 
+# A move by this factor in a day may well be a split that nobody announced.
+SUSPECT_MOVE = 1.8
+
 
 @dataclass(frozen=True)
 class SignalRule:
@@ -101,7 +104,9 @@ def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> Dat
 
     A position is taken at a day's close and earns the return up to the ticker's next bar in
     ``daily``, which should be adjusted for splits. Each change of weight is charged ``cost``.
-    ``drawdown`` is how far the ``year_to_date`` return lies below its peak in that year.
+    A position in a ticker whose bars end is closed on the next trading day, at its last price.
+    ``drawdown`` is how far the ``total_return`` lies below its peak so far. Every move counts as
+    real, and ``suspect_return`` shows the part of a day's return that came from extreme ones.
     """
     by_day = Window.partitionBy("ticker").orderBy("trade_date")
     weight, carried = F.col("weight"), F.col("carried")
@@ -111,18 +116,25 @@ def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> Dat
         .withColumn("price", forward_fill(F.when(F.col("close") > 0, F.col("close")), by_day))
         .withColumn("move", F.coalesce(past_return(F.col("price"), by_day, 1), F.lit(0.0)))
         .withColumn("carried", F.lag(weight, default=0.0).over(by_day))
+        .withColumn("is_last", F.lead("trade_date").over(by_day).isNull())
     )
+    earned = carried * F.col("move")
+    is_ordinary = (1 + F.col("move")).between(1 / SUSPECT_MOVE, SUSPECT_MOVE)
     days = bars.groupBy("trade_date").agg(
         F.count_if(weight != 0).alias("n_positions"),
         F.sum(F.abs(weight - carried)).alias("turnover"),
-        F.sum(carried * F.col("move")).alias("gross_return"),
+        F.sum(earned).alias("gross_return"),
+        F.sum(F.when(is_ordinary, 0.0).otherwise(earned)).alias("suspect_return"),
+        F.sum(F.when(F.col("is_last"), F.abs(weight)).otherwise(0.0)).alias("stranded"),
     )
-    so_far = Window.partitionBy(F.year("trade_date")).orderBy("trade_date")
-    total = F.col("year_to_date")
+    # There is one row per trading day by now, so one task can hold them all.
+    so_far, total = Window.orderBy("trade_date"), F.col("total_return")
     return (
-        days.withColumn("net_return", F.col("gross_return") - cost * F.col("turnover"))
-        .withColumn("year_to_date", F.sum("net_return").over(so_far))
+        days.withColumn("turnover", F.col("turnover") + F.lag("stranded", default=0.0).over(so_far))
+        .withColumn("net_return", F.col("gross_return") - cost * F.col("turnover"))
+        .withColumn("total_return", F.sum("net_return").over(so_far))
         .withColumn("drawdown", F.greatest(F.max(total).over(so_far), F.lit(0.0)) - total)
+        .drop("stranded")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators import adjustments, bars, csv_files, history, quality, reconcile
+from barmill.operators import bars, csv_files, history, quality, reconcile
 from barmill.plans.history import merge_responses, quarantine_bars, start_history
 from barmill.queries import inputs
 from barmill.runtime import materialize, scratch_folder
@@ -79,9 +79,9 @@ def price_jumps(spark: SparkSession, data_dir: str, factor: float = 2.0) -> Data
 
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current daily bars with the steps of apparent splits taken out."""
+    """The current daily bars with the steps of announced splits taken out."""
     measures = [F.col(name).alias(f"adjusted_{name}") for name in MEASURES]
-    adjusted = adjustments.adjust_for_splits(inputs.daily_history(spark, data_dir))
+    adjusted = inputs.adjusted_history(spark, data_dir)
     return adjusted.select("ticker", "trade_date", "split_ratio", "adjustment", *measures)
 
 

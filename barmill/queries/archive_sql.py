@@ -72,14 +72,21 @@ WHERE close >= 2 * previous_close OR 2 * close <= previous_close
 """
 
 SPLIT_ADJUSTED_BARS = f"""
-WITH daily AS ({CURRENT_DAILY_BARS}), steps AS (
-    SELECT ticker, trade_date, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS earlier,
-           CASE WHEN close / earlier >= 1.8 THEN round(close / earlier)
-                WHEN earlier / close >= 1.8 THEN 1 / round(earlier / close) END AS step
-    FROM daily WHERE close > 0
+WITH daily AS ({CURRENT_DAILY_BARS}), notices AS (
+    SELECT ticker, effective_date, last(split_ratio ORDER BY announced_at, action_id) AS ratio
+    FROM corporate_actions WHERE isfinite(split_ratio) AND split_ratio > 0 GROUP BY ALL
+), moves AS (
+    SELECT ticker, trade_date, lag(trade_date) OVER by_day AS earlier_day,
+           ln(close / lag(close) OVER by_day) AS move
+    FROM daily WHERE close > 0 WINDOW by_day AS (PARTITION BY ticker ORDER BY trade_date)
+), steps AS (
+    SELECT ticker, trade_date, product(ratio) AS step FROM moves JOIN notices USING (ticker)
+    WHERE effective_date > earlier_day AND effective_date <= trade_date
+    GROUP BY ticker, trade_date, move
+    HAVING abs(move + ln(step)) <= greatest(ln(1.25), abs(move) / 2)
 )
 SELECT ticker, trade_date, coalesce(step, 1) AS split_ratio,
-       coalesce(product(step) OVER (PARTITION BY ticker ORDER BY trade_date
+       1 / coalesce(product(step) OVER (PARTITION BY ticker ORDER BY trade_date
                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjustment,
        open * adjustment AS adjusted_open, high * adjustment AS adjusted_high,
        low * adjustment AS adjusted_low, close * adjustment AS adjusted_close,
