@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill import schemas
+from barmill.boosting.model import Ensemble
+from barmill.boosting.profiles import PROFILES, member_names
 from barmill.errors import BarmillError
-from barmill.operators.splits import DEFAULT_RULE, SplitRule
+from barmill.operators.splits import DEFAULT_RULE, SplitRule, TrainingData
 from barmill.plans import forecast, ingest, training
 from barmill.plans.history import history_table, merge_responses, start_history
 from barmill.queries.catalogue import catalogue
@@ -24,14 +26,17 @@ from barmill.streaming.folder import FolderWatch
 
 logger = logging.getLogger("barmill")
 
+_PROFILES = {profile.name: profile for profile in PROFILES}
+
 _OPTIONS = {
     "responses": {"help": "landed responses, as Parquet or as JSON lines (.json, .jsonl)"},
     "tickers": {"help": "the tickers to fetch, as Parquet or as text with one per line (.txt)"},
-    "archive": {"help": "the Parquet bar archive from which a new history starts"},
+    "archive": {"help": "the Parquet archive of all bars that ever landed"},
     "history": {"help": "the folder of the daily history"},
     "inbox": {"help": "the folder in which Parquet files keep landing"},
     "raw": {"help": "the folder of per-ticker CSV files"},
     "processed": {"help": "the folder for the feature table and the logs"},
+    "features": {"help": "the folder of a stored Parquet feature table"},
     "models": {"help": "the folder of the saved ensemble"},
     "output": {"help": "the folder for the result"},
     "logs": {"help": "the folder for the records of steps and of skipped input"},
@@ -43,6 +48,8 @@ _OPTIONS = {
     "skip_days": {"help": "days to skip", "type": int, "default": DEFAULT_RULE.skip_days},
     "valid_days": {"help": "validation days", "type": int, "default": DEFAULT_RULE.valid_days},
     "folds": {"help": "the number of folds", "type": int, "default": DEFAULT_RULE.n_folds},
+    "profile": {"help": "the member's profile", "choices": list(_PROFILES)},
+    "fold": {"help": "the member's fold, from 0", "type": int},
 }
 
 
@@ -89,11 +96,46 @@ def _train_history(
     members.show(members.count())
 
 
+def _train_features(features: str, models: str, skip_days: int, valid_days: int, folds: int) -> None:
+    """Train and publish the ensemble from a stored feature table."""
+    rule = SplitRule(skip_days, valid_days, folds)
+    members = training.train_from_stored_features(_session(), features, models, rule)
+    members.show(members.count())
+
+
+def _refit(
+    features: str, models: str, profile: str, fold: int, skip_days: int, valid_days: int, folds: int
+) -> None:
+    """Fit one member anew from a stored feature table, and keep the others."""
+    data = TrainingData(_session().read.parquet(features), SplitRule(skip_days, valid_days, folds))
+    member = training.refit_member(data, models, _PROFILES[profile], fold)
+    logger.info("published %s: %d trees, R2 %.4f", member.name, len(member.trees), member.report.r2)
+
+
+def _score(features: str, models: str, output: str, folds: int) -> None:
+    """Store a forecast for every row of a stored feature table."""
+    required = member_names(n_folds=folds)
+    forecast.score_stored_features(_session(), features, models, output, required)
+
+
+def _track_record(archive: str, models: str, output: str, folds: int) -> None:
+    """Store the forecasts of all past nights, settled against the returns that followed."""
+    landed = _session().read.schema(schemas.DAILY_BARS).parquet(archive)
+    forecast.log_past_forecasts(landed, _load_ensemble(models, folds), output)
+
+
 def _forecast(
-    responses: str, tickers: str, raw: str, models: str, output: str, logs: str, time_zone: str
+    responses: str,
+    tickers: str,
+    raw: str,
+    models: str,
+    output: str,
+    logs: str,
+    time_zone: str,
+    folds: int,
 ) -> None:
     """Refresh the raw folder and store a forecast for each listed ticker."""
-    fetches, ensemble = _read_fetches(responses, tickers), ModelFolder(_session(), models).load()
+    fetches, ensemble = _read_fetches(responses, tickers), _load_ensemble(models, folds)
     forecast.run_daily_forecast(*fetches, ensemble, raw, output, logs, time_zone=time_zone)
 
 
@@ -118,9 +160,11 @@ def _stream_features(inbox: str, output: str, interval: str | None) -> None:
     bars.StreamedFeatureTable(_session(), output).start(feed, interval).awaitTermination()
 
 
-def _stream_forecasts(inbox: str, models: str, output: str, interval: str | None) -> None:
+def _stream_forecasts(
+    inbox: str, models: str, output: str, interval: str | None, folds: int
+) -> None:
     """Keep each ticker's forecast current from arriving bars."""
-    job = bars.LiveForecasts(_session(), output, ModelFolder(_session(), models).load())
+    job = bars.LiveForecasts(_session(), output, _load_ensemble(models, folds))
     job.start(feeds.read_feed(_session(), inbox, schemas.DAILY_BARS), interval).awaitTermination()
 
 
@@ -141,7 +185,11 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "merge": _merge,
     "train": _train,
     "train-history": _train_history,
+    "train-features": _train_features,
+    "refit": _refit,
+    "score": _score,
     "forecast": _forecast,
+    "track-record": _track_record,
     "stream-quotes": _stream_quotes,
     "stream-folder": _stream_folder,
     "stream-features": _stream_features,
@@ -180,6 +228,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _load_ensemble(models: str, folds: int) -> Ensemble:
+    return ModelFolder(_session(), models).load(member_names(n_folds=folds))
+
+
 def _read_tickers(path: str) -> DataFrame:
     file_format = "text" if path.endswith(".txt") else "parquet"
     return _session().read.load(path, file_format, schemas.TICKER_UNIVERSE).where("ticker <> ''")

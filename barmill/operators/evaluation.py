@@ -30,6 +30,17 @@ def member_scores(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     return scores.select(F.lit(names)[F.col("model")].alias("model_name"), "n_valid", "mse", "r2")
 
 
+def score_changes(rows: DataFrame, before: Ensemble, after: Ensemble) -> DataFrame:
+    """The :func:`member_scores` of two versions of an ensemble, and which members were refitted."""
+    members = [(m.name, m not in before.members, len(m.trees)) for m in after.members]
+    schema = "model_name string, refitted boolean, n_trees int"
+    models = small_frame(rows.sparkSession, [*members, ("ensemble", False, None)], schema)
+    old = member_scores(rows, before).selectExpr("model_name", "r2 AS r2_before")
+    new = member_scores(rows, after).selectExpr("model_name", "n_valid", "r2 AS r2_after")
+    both = models.join(new, "model_name").join(old, "model_name", "left")
+    return both.select(*models.columns, "n_valid", "r2_before", "r2_after")
+
+
 def volume_weighted_r2(scored: DataFrame) -> DataFrame:
     """Each ticker's R squared with bars weighted by volume; null if it never traded."""
     weight = F.greatest("volume", F.lit(0.0))

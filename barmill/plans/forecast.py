@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.boosting.model import Ensemble
 from barmill.boosting.scoring import loss_curves, with_prediction
 from barmill.operators.evaluation import early_stops
-from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, latest_features
+from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, feature_table, latest_features
+from barmill.operators.nightly import nightly_features
 from barmill.operators.quotes import only_listed
+from barmill.operators.splits import require_features
+from barmill.plans.features import store_by_month
 from barmill.plans.ingest import fetch_to_folder, load_bars, with_refreshed_flag
 from barmill.plans.run_log import RunLog
-from barmill.schemas import EXCHANGE_TIME_ZONE
+from barmill.schemas import BAR_COLUMNS, EXCHANGE_TIME_ZONE, MONTH
 from barmill.sources import parquet
 from barmill.sources.models import ModelFolder
 
@@ -44,6 +49,41 @@ def run_daily_forecast(
         return parquet.store(with_refreshed_flag(forecasts, report), forecast_folder)
 
 
+def score_stored_features(
+    spark: SparkSession,
+    feature_folder: str,
+    model_folder: str,
+    forecast_folder: str,
+    required: Sequence[str] | None = None,
+) -> DataFrame:
+    """Score every row of a Parquet feature table, and overwrite the forecast table.
+
+    The model folder names the features, and a forecast keeps the row's other columns. Nothing is
+    written if a feature is missing, or one of the ``required`` members, by default the standard 15.
+    """
+    ensemble = ModelFolder(spark, model_folder).load(required)
+    table = spark.read.parquet(feature_folder)
+    require_features(table.columns, ensemble.features)
+    return parquet.store(with_prediction(table, ensemble).drop(*ensemble.features), forecast_folder)
+
+
+def log_past_forecasts(
+    archive: DataFrame, ensemble: Ensemble, log_folder: str, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Store what each past night's forecast would have been, and settle it against the outcome.
+
+    A forecast rests only on the bars landed by that night. Its ``target`` is that of the same bar as
+    known today, and stays null, like the ``error``, until enough later bars have come.
+    """
+    bar = F.struct(*BAR_COLUMNS).alias("bar")
+    forecasts = with_prediction(nightly_features(archive, spec), ensemble)
+    outcomes = feature_table(archive, spec).select(bar, "target")
+    settled = forecasts.select(bar, "trade_date", "prediction").join(outcomes, "bar")
+    log = settled.select("trade_date", "bar.ticker", "bar.date", "bar.close", "prediction", "target")
+    error = F.col("prediction") - F.col("target")
+    return store_by_month(log.withColumn("error", error), log_folder).drop(MONTH)
+
+
 def trim_ensemble(
     validation_rows: DataFrame, ensemble: Ensemble, model_folder: str, patience: int = 50
 ) -> DataFrame:

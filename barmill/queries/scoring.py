@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.boosting.scoring import loss_curves, with_prediction
+from barmill.functions.times import trade_date
 from barmill.operators import evaluation, ranking, trading
-from barmill.operators.adjustments import adjust_for_splits
 from barmill.operators.features import FEATURES, last_row_per_day
 from barmill.operators.rows import has_all
-from barmill.plans.forecast import run_daily_forecast, trim_ensemble
-from barmill.queries import inputs
+from barmill.plans import forecast
+from barmill.plans.features import build_feature_table
+from barmill.queries import archive, inputs
 from barmill.runtime import scratch_folder
 from barmill.schemas import BAR_COLUMNS, VALID
+from barmill.sources import tables
 
 
 def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,25 @@ def daily_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed ticker's forecast after refreshing the raw folder from the landed responses."""
     ensemble = inputs.saved_ensemble(spark, data_dir)
     raw, work = inputs.raw_folder(spark, data_dir), scratch_folder(spark, "forecast")
-    return run_daily_forecast(
+    return forecast.run_daily_forecast(
         *inputs.fetches(spark, data_dir), ensemble, raw, f"{work}/forecasts", f"{work}/logs"
     )
 
 
+def score_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecast of each day of the merged history, from its stored feature table."""
+    work, models = scratch_folder(spark, "scoring"), inputs.model_folder(spark, data_dir)
+    build_feature_table(archive.bar_history_upsert(spark, data_dir), f"{work}/features")
+    scored = forecast.score_stored_features(spark, f"{work}/features", models, f"{work}/forecasts")
+    return scored.select("ticker", trade_date(), "date", "close", "prediction")
+
+
+def forecast_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's forecasts from the bars landed by then, and the returns that followed."""
+    ensemble, log = inputs.saved_ensemble(spark, data_dir), scratch_folder(spark, "forecast-log")
+    return forecast.log_past_forecasts(tables.daily_bars(spark, data_dir), ensemble, log)
+
+
 def member_validation_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error and R squared of each saved member and of their mean."""
     ensemble = inputs.saved_ensemble(spark, data_dir)
@@ -50,7 +66,7 @@ def member_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stop_round(spark: SparkSession, data_dir: str, patience: int = 50) -> DataFrame:
     """Where early stopping ends each saved member, after saving a copy cut to its best size."""
     ensemble, folder = inputs.saved_ensemble(spark, data_dir), scratch_folder(spark, "models")
-    return trim_ensemble(_validation_rows(spark, data_dir), ensemble, folder, patience)
+    return forecast.trim_ensemble(_validation_rows(spark, data_dir), ensemble, folder, patience)
 
 
 def ensemble_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +107,7 @@ def risk_management(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What those positions would have earned on each day, before and after trading costs."""
-    daily = adjust_for_splits(inputs.daily_history(spark, data_dir))
+    daily = inputs.adjusted_history(spark, data_dir)
     return trading.daily_returns(risk_management(spark, data_dir), daily)
 
 

@@ -6,11 +6,13 @@ from barmill.queries.features_sql import (
     FEATURE_LIST,
     FEATURE_TABLE,
     HAS_FEATURES,
+    MERGED_HISTORY_FEATURES,
     NEWEST_FIRST,
     newest_features_of,
 )
-from barmill.queries.ingest_sql import BAR, LISTED, QUOTE_BATCH_INGEST, SNAPSHOT_REFRESH
+from barmill.queries.ingest_sql import BAR, LISTED, SNAPSHOT_REFRESH, WRITTEN_BARS
 from barmill.queries.splits_sql import PREPARE_TRAINING_DATA
+from barmill.schemas import SERIES_COLUMNS
 
 _LAST_OF_DAY = (
     f"QUALIFY row_number() OVER (PARTITION BY ticker, date::DATE ORDER BY {NEWEST_FIRST}) = 1"
@@ -71,10 +73,29 @@ ENSEMBLE_PREDICT = f"SELECT {BAR}, prediction FROM ({scored(FEATURE_TABLE)})"
 
 DAILY_FORECAST_RUN = f"""
 SELECT ticker, date, close, prediction,
-       ticker IN (SELECT ticker FROM ({QUOTE_BATCH_INGEST})) AS refreshed
+       ticker IN (SELECT ticker FROM ({WRITTEN_BARS})) AS refreshed
 FROM ({scored(newest_features_of(f"({SNAPSHOT_REFRESH})"))}) WHERE ticker IN {LISTED}
 """
 
+SCORE_STORED_FEATURES = f"""
+SELECT ticker, trade_date, date, close, prediction FROM ({scored(MERGED_HISTORY_FEATURES)})
+"""
+
+# Each ticker's whole series once per night, as it was known then, under the name "<day><ticker>".
+_SERIES_BY_NIGHT = """(
+    WITH landed AS (SELECT *, timezone('UTC', landed_at)::DATE AS landing_day FROM daily_bars)
+    SELECT b.* REPLACE (night::VARCHAR || b.ticker AS ticker)
+    FROM (SELECT DISTINCT ticker, date::DATE AS night FROM landed WHERE landing_day <= night) n
+    JOIN landed b ON b.ticker = n.ticker AND landing_day <= night AND date::DATE <= night)"""
+
+FORECAST_TRACK_RECORD = f"""
+SELECT f.date::DATE AS trade_date, t.ticker, f.date, f.close, prediction, target,
+       prediction - target AS error
+FROM ({scored(newest_features_of(_SERIES_BY_NIGHT))}) f JOIN ({FEATURE_TABLE}) t
+  ON t.ticker = f.ticker[11:]
+ AND {" AND ".join(f"f.{name} IS NOT DISTINCT FROM t.{name}" for name in SERIES_COLUMNS)}
+"""
+
 MEMBER_VALIDATION_R2 = f"""
 WITH members AS (
     SELECT model_name, row_id, target, sum(step) AS prediction FROM ({VALIDATION_STEPS})
@@ -200,14 +221,22 @@ WITH priced AS (
     FROM ({SPLIT_ADJUSTED_BARS}) LEFT JOIN ({RISK_MANAGEMENT}) USING (ticker, trade_date)
 ), traded AS (
     SELECT trade_date, weight, abs(weight - lag(weight, 1, 0) OVER by_day) AS change,
-           lag(weight) OVER by_day * (price / lag(price) OVER by_day - 1) AS earned
+           price / lag(price) OVER by_day AS factor, lag(weight) OVER by_day * (factor - 1) AS earned,
+           lead(trade_date) OVER by_day IS NULL AS is_last
     FROM priced WINDOW by_day AS (PARTITION BY ticker ORDER BY trade_date)
+), closed AS (
+    SELECT (SELECT min(trade_date) FROM priced WHERE trade_date > t.trade_date) AS trade_date,
+           abs(weight) AS change
+    FROM traded t WHERE is_last
 ), days AS (
     SELECT trade_date, count(*) FILTER (weight <> 0) AS n_positions, sum(change) AS turnover,
-           coalesce(sum(earned), 0) AS gross_return, gross_return - 0.001 * turnover AS net_return,
-           sum(net_return) OVER (PARTITION BY year(trade_date) ORDER BY trade_date) AS year_to_date
-    FROM traded GROUP BY trade_date
+           coalesce(sum(earned), 0) AS gross_return,
+           coalesce(sum(earned) FILTER (factor NOT BETWEEN 1 / 1.8 AND 1.8), 0) AS suspect_return,
+           gross_return - 0.001 * turnover AS net_return,
+           sum(net_return) OVER (ORDER BY trade_date) AS total_return
+    FROM (FROM traded UNION ALL BY NAME FROM closed) WHERE trade_date IS NOT NULL
+    GROUP BY trade_date
 )
-SELECT *, greatest(max(year_to_date) OVER so_far, 0) - year_to_date AS drawdown
-FROM days WINDOW so_far AS (PARTITION BY year(trade_date) ORDER BY trade_date)
+SELECT *, greatest(max(total_return) OVER (ORDER BY trade_date), 0) - total_return AS drawdown
+FROM days
 """

@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barmill.boosting.model import Ensemble, FitReport, Member, Node
-from barmill.errors import MissingMemberError
+from barmill.boosting.profiles import member_names
+from barmill.errors import FeatureMismatchError, MissingMemberError
 from barmill.schemas import SAVED_MODELS
 from barmill.sources import filesystem
 
@@ -34,7 +35,7 @@ class ModelFolder:
 
     Member files have the columns of a ``saved_models`` table and lie under a version, so a new
     training run does not disturb the ensemble in use. Writing the manifest, which is one atomic
-    step, replaces all earlier members at once.
+    step, replaces one member or all of them at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -63,8 +64,16 @@ class ModelFolder:
     def publish(self, ensemble: Ensemble, version: str) -> None:
         """Make saved members the ensemble of this folder."""
         entries = [_manifest_entry(member, version) for member in ensemble.members]
-        manifest = {"features": list(ensemble.features), "members": entries}
-        filesystem.write_bytes(f"{self.uri}/{MANIFEST}", json.dumps(manifest, indent=2).encode())
+        self._write_manifest(ensemble.features, entries)
+
+    def publish_member(self, member: Member, features: Sequence[str], version: str) -> None:
+        """Put one saved member into the ensemble, in place of its namesake. The others stay."""
+        manifest = self._manifest() or {"features": list(features), "members": []}
+        if manifest["features"] != list(features):
+            raise FeatureMismatchError(f"{member.name} has other features than {self.uri} lists")
+        entries = {entry["name"]: entry for entry in manifest["members"]}
+        entries[member.name] = _manifest_entry(member, version)
+        self._write_manifest(features, list(entries.values()))
 
     def save(self, ensemble: Ensemble, version: str) -> None:
         """Write all members and publish them."""
@@ -72,14 +81,30 @@ class ModelFolder:
             self.save_member(member, version)
         self.publish(ensemble, version)
 
-    def load(self) -> Ensemble:
-        """The published ensemble with its feature names; fails if a member is missing."""
-        if not filesystem.exists(f"{self.uri}/{MANIFEST}"):
+    def features(self) -> list[str] | None:
+        """The features of the published ensemble in order, or None if nothing is published."""
+        return (self._manifest() or {}).get("features")
+
+    def load(self, required: Sequence[str] | None = None) -> Ensemble:
+        """The published ensemble with its feature names.
+
+        Fails, naming the members, if any is missing that the manifest lists or that is ``required``.
+        By default these are the standard 15, so a partial folder is never mistaken for the whole.
+        """
+        if not (manifest := self._manifest()):
             raise MissingMemberError(f"no ensemble has been published in {self.uri}")
-        manifest = json.loads(filesystem.read_bytes(f"{self.uri}/{MANIFEST}"))
         entries = manifest["members"]
         members = [member for entry in entries if (member := self._read(entry["path"]))]
-        return _checked_ensemble(manifest["features"], members, [e["name"] for e in entries])
+        names = [*(member_names() if required is None else required), *(e["name"] for e in entries)]
+        return _checked_ensemble(manifest["features"], members, names)
+
+    def _manifest(self) -> dict[str, Any] | None:
+        location = f"{self.uri}/{MANIFEST}"
+        return json.loads(filesystem.read_bytes(location)) if filesystem.exists(location) else None
+
+    def _write_manifest(self, features: Sequence[str], entries: list[dict[str, Any]]) -> None:
+        manifest = {"features": list(features), "members": entries}
+        filesystem.write_bytes(f"{self.uri}/{MANIFEST}", json.dumps(manifest, indent=2).encode())
 
     def _read(self, path: str) -> Member | None:
         location = f"{self.uri}/{path}"

@@ -20,7 +20,7 @@ def options(**paths):
     return [f"--{name.replace('_', '-')}={path}" for name, path in paths.items()]
 
 
-def test_ingest_train_and_forecast(spark, tmp_path):
+def test_ingest_train_and_forecast(spark, tmp_path, caplog):
     lines = []
     for number, ticker in enumerate(["AAA3", "BBB4"]):
         walk = market.random_walk(ticker, 90)
@@ -38,10 +38,18 @@ def test_ingest_train_and_forecast(spark, tmp_path):
     assert main(["ingest", *fetch, *options(output=tmp_path / "combined"), "--strict"]) == 0
     assert spark.read.csv(str(tmp_path / "combined"), header=True).count() == 180
     assert main(train) == main(forecast) == 1
-    assert main([*train, *options(skip_days=0, valid_days=10, folds=2)]) == main(forecast) == 0
+    assert main([*train, *options(skip_days=0, valid_days=10, folds=2)]) == 0
+    assert main(forecast) == 1 and "missing ensemble members: long_fold2" in caplog.text
+    assert main([*forecast, "--folds=2"]) == 0
     forecasts = spark.read.parquet(str(tmp_path / "forecasts")).dropna()
     assert sorted(row.ticker for row in forecasts.collect()) == ["AAA3", "BBB4"]
 
+    stored = options(features=tmp_path / "processed" / "features", models=models, folds=2)
+    assert main(["train-features", *stored, *options(skip_days=0, valid_days=10)]) == 0
+    assert main(["refit", *stored, *options(skip_days=1, valid_days=9, profile="slow", fold=1)]) == 0
+    assert main(["score", *stored, *options(output=tmp_path / "scores")]) == 0
+    assert spark.read.parquet(str(tmp_path / "scores")).dropna(subset="prediction").count() == 82
+
 
 def test_the_merged_history_matches_its_query_and_can_be_trained_on(spark, dirty_dir, tmp_path):
     names = {"archive": "daily_bars", "responses": "quote_responses", "tickers": "ticker_universe"}
@@ -52,7 +60,7 @@ def test_the_merged_history_matches_its_query_and_can_be_trained_on(spark, dirty
     assert_same_rows(history_table(spark, merged).read(), spark.read.parquet(queried))
     folders = options(history=merged, processed=tmp_path / "processed", models=tmp_path / "models")
     assert main(["train-history", *folders, "--folds=2"]) == 0
-    assert len(ModelFolder(spark, str(tmp_path / "models")).load().members) == 6
+    assert len(ModelFolder(spark, str(tmp_path / "models")).load(required=[]).members) == 6
 
 
 def test_streams_catch_up_and_end(spark, dirty_dir, tmp_path):

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.boosting.profiles import Profile, member_names
-from barmill.errors import MissingMemberError, ShortHistoryError
+from barmill.boosting.scoring import with_prediction
+from barmill.errors import FeatureMismatchError, MissingMemberError, ShortHistoryError
 from barmill.operators.features import FEATURES, feature_table_with_label_dates
 from barmill.operators.splits import SplitRule, TrainingData
 from barmill.plans import experiments, training
-from barmill.plans.forecast import trim_ensemble
+from barmill.plans.forecast import score_stored_features, trim_ensemble
 from barmill.runtime import materialize
 from barmill.sources import tables
 from barmill.sources.models import ModelFolder, ensemble_from_table
@@ -23,6 +24,7 @@ from tests.compare import assert_same_rows
 QUICK = Profile("quick", learning_rate=0.2, max_trees=3, max_depth=2, min_leaf_weight=10)
 PROFILES = [QUICK, replace(QUICK, name="longer", max_trees=6)]
 RULE = SplitRule(skip_days=10, valid_days=30, n_folds=2)
+MEMBERS = member_names(PROFILES, RULE.n_folds)
 
 
 @pytest.fixture(scope="module")
@@ -54,16 +56,16 @@ def distorted(table, condition):
 def test_a_loaded_ensemble_equals_the_trained_one_and_must_be_complete(spark, table, tmp_path):
     models = ModelFolder(spark, str(tmp_path))
     with pytest.raises(MissingMemberError, match="no ensemble"):
-        models.load()
+        models.load(MEMBERS)
     trained = training.train_ensemble(TrainingData(table, RULE), str(tmp_path), PROFILES)
-    assert models.load() == trained
-    assert (trained.names, trained.features) == (member_names(PROFILES, 2), list(FEATURES))
+    assert models.load(MEMBERS) == trained
+    assert (trained.names, trained.features) == (MEMBERS, list(FEATURES))
     as_table = spark.read.parquet(str(next(tmp_path.glob("members/*"))))
     assert ensemble_from_table(as_table, FEATURES, trained.names).names == sorted(trained.names)
     last = json.loads((tmp_path / "manifest.json").read_text())["members"][-1]
     (tmp_path / last["path"]).unlink()
     with pytest.raises(MissingMemberError, match="longer_fold1"):
-        models.load()
+        models.load(MEMBERS)
 
 
 def test_a_table_of_models_must_be_complete(spark, dirty_dir):
@@ -87,12 +89,12 @@ def test_a_stopped_retraining_keeps_the_old_ensemble_and_resumes(
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(ModelFolder, "save_member", stop_at_longer)
         training.train_ensemble(changed, folder, PROFILES)
-    assert ModelFolder(spark, folder).load() == old
+    assert ModelFolder(spark, folder).load(MEMBERS) == old
 
     fitted.clear()
     new = training.train_ensemble(changed, folder, PROFILES)
     assert [member.name for member in fitted] == ["longer_fold0", "longer_fold1"]
-    assert ModelFolder(spark, folder).load() == new
+    assert ModelFolder(spark, folder).load(MEMBERS) == new
     assert all(a.trees != b.trees for a, b in zip(old.members, new.members, strict=True))
 
 
@@ -133,11 +135,52 @@ def test_nothing_from_a_period_onward_reaches_its_model(table, fitted):
     assert sum(sum(shielded.trees, []), ()) == pytest.approx(sum(sum(plain.trees, []), ()))
 
 
-def test_the_search_publishes_its_best_candidate(spark, table, tmp_path):
-    data = TrainingData(table, RULE)
+def test_refitting_one_member_keeps_the_others_and_alone_makes_no_ensemble(spark, table, tmp_path):
+    data, slow = TrainingData(table, SplitRule(10, 30)), replace(QUICK, name="slow")
+    models, before = ModelFolder(spark, str(tmp_path)), market.random_ensemble()
+    training.refit_member(data, str(tmp_path), slow, 3)
+    with pytest.raises(MissingMemberError, match="long_fold0, .* slow_fold2, slow_fold4$"):
+        models.load()
+    models.save(before, version="first")
+    new = training.refit_member(data, str(tmp_path), slow, 3)
+    assert models.load().members == [new if m.name == "slow_fold3" else m for m in before.members]
+    with pytest.raises(FeatureMismatchError, match="lacks: rsi"):
+        training.refit_member(TrainingData(table.drop("rsi"), RULE), str(tmp_path), slow, 1)
+
+
+def test_any_stored_feature_table_can_be_trained_on_and_scored(spark, table, tmp_path):
+    stored, models, scored = (str(tmp_path / name) for name in ("features", "models", "scored"))
+    own = table.drop(*FEATURES[1:], "label_dates").withColumn("spread", F.expr("high - low"))
+    own.write.parquet(stored)
+    files = sorted(tmp_path.glob("features/*"))
+    members = training.train_from_stored_features(spark, stored, models, RULE, PROFILES)
+    assert [row.feature_names for row in members.collect()] == ["return_1d,spread"] * 4
+    assert sorted(tmp_path.glob("features/*")) == files
+
+    table.write.parquet(str(tmp_path / "other"))
+    with pytest.raises(MissingMemberError, match="short_fold0"):
+        score_stored_features(spark, stored, models, scored)
+    with pytest.raises(FeatureMismatchError, match="lacks: spread"):
+        score_stored_features(spark, str(tmp_path / "other"), models, scored, MEMBERS)
+    assert not (tmp_path / "scored").exists()
+
+    is_spoiled = F.col("ticker") == "007"
+    spread = F.when(is_spoiled, float("inf")).otherwise(F.col("spread")).alias("spread")
+    own.select(spread, "ticker", "return_1d").write.parquet(stored, mode="overwrite")
+    expected = with_prediction(own, ModelFolder(spark, models).load(MEMBERS))
+    expected = expected.select("ticker", F.when(~is_spoiled, expected.prediction).alias("prediction"))
+    assert_same_rows(score_stored_features(spark, stored, models, scored, MEMBERS), expected)
+
+
+def test_the_search_fits_candidates_like_members_and_publishes_the_best(spark, table, tmp_path):
+    data, twin = TrainingData(table, RULE), replace(QUICK, max_depth=5, learning_rate=0.05)
+    member = training.refit_member(data, str(tmp_path), twin, 0)
     candidates = experiments.search_parameters(data, str(tmp_path), profile=QUICK)
+    same = candidates.where("max_depth = 5 AND learning_rate = 0.05").first()
+    assert (same.n_trees, same.r2) == (len(member.trees), pytest.approx(member.report.r2))
+    assert ModelFolder(spark, str(tmp_path)).load(required=[]).members == [member]
     (best,) = candidates.where("is_best").collect()
-    (saved,) = ModelFolder(spark, str(tmp_path)).load().members
+    (saved,) = ModelFolder(spark, str(tmp_path / "best_candidate")).load(required=[]).members
     assert best.r2 == saved.report.r2 == max(row.r2 for row in candidates.collect())
     assert [saved.report.parameters[name] for name in ("max_depth", "learning_rate")] == [*best[:2]]
 
