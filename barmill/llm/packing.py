@@ -81,7 +81,7 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
         ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    known_words = tasks.Memo(encode)
+    known_words = tasks.WordMemo(encode)
 
     def encode_words(text: bytes) -> bytes:
         return b"".join(map(known_words.__getitem__, text.split()))

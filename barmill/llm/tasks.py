@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
 import numpy as np
@@ -17,6 +17,9 @@ from barmill.runtime import ship_package
 
 CHUNK_BYTES = 2**21
 
+_MAX_KEPT_WORDS = 2**20
+_LONGEST_KEPT_WORD = 32
+
 Item = TypeVar("Item")
 
 
@@ -90,15 +93,20 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
-class Memo(dict):
-    """A function's results by argument. A hit costs one lookup; a full memo starts afresh."""
+class WordMemo(dict):
+    """A function's results by word. A hit costs one lookup, and a full memo starts afresh.
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 2**20) -> None:
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
+    Long words, which hardly ever recur, are not kept. That bounds the memo in bytes as well.
+    """
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self._capacity:
-            self.clear()
-        value = self[key] = self._compute(key)
+    def __init__(self, compute: Callable[[Any], Any]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, word: str | bytes) -> Any:
+        value = self._compute(word)
+        if len(word) <= _LONGEST_KEPT_WORD:
+            if len(self) >= _MAX_KEPT_WORDS:
+                self.clear()
+            self[word] = value
         return value

@@ -109,7 +109,7 @@ class Assessor:
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon, self._matcher = lexicon, lexicon.matcher()
-        self._known_words = tasks.Memo(self._look_up)
+        self._known_words = tasks.WordMemo(self._look_up)
 
     def __call__(self, text: bytes) -> tuple[float, list[Hit]]:
         words = tokens(text)
