@@ -27,10 +27,10 @@ def packed_row(docs: DataFrame, *replaced: str) -> Column:
     return F.struct(*[f"`{name}`" for name in kept]).alias("row")
 
 
-def one_row_per_key(keyed: DataFrame) -> DataFrame:
+def one_row_per(keyed: DataFrame, *key: str) -> DataFrame:
     """Of the packed rows that share a ``key`` and so a text, keep one, and always the same."""
     details = F.col("row").withField("text", F.lit("")).cast("string")
-    return first_rows(keyed, ["doc_id", "key"], [details])
+    return first_rows(keyed, key, [details])
 
 
 def drop_losers(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -41,4 +41,4 @@ def drop_losers(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     losers = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
     keyed = docs.select(doc_id(), F.xxhash64(whole_text()).alias("key"), packed_row(docs))
-    return one_row_per_key(keyed.join(losers, "doc_id", "left_anti")).select("row.*")
+    return one_row_per(keyed.join(losers, "doc_id", "left_anti"), "doc_id", "key").select("row.*")

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.llm import mix_plan, tasks
-from barmill.llm.frames import doc_id, one_row_per_key, packed_row, whole_text
+from barmill.llm.frames import doc_id, one_row_per, packed_row, whole_text
 from barmill.runtime import materialize, small_frame
 
 MAX_SOURCES = 100_000
@@ -119,26 +119,26 @@ class Mixture:
         spans = self.spans().repartition(*_PLACE).withColumn("skipped", skipped)
         stretch = F.struct(F.min("start").alias("start"), F.sum("length").alias("length"))
         stretches = (
-            spans.groupBy(*_PLACE, "doc_id", "key", "epoch", "skipped")
+            spans.groupBy(*_PLACE, "key", "epoch", "skipped")
             .agg(stretch.alias("stretch"))
-            .groupBy(*_PLACE, F.col("doc_id").alias("taken_id"), "key")
+            .groupBy(*_PLACE, "key")
             .agg(F.collect_list("stretch").alias("stretches"))
         )
-        keyed = self._docs.select(doc_id(), self._key(), packed_row(self._docs))
-        # Spread by key alone, the texts are shuffled once for both the window and the join.
-        joined = one_row_per_key(keyed.repartition("key")).join(stretches, "key")
+        keyed = self._docs.select(self._key(), packed_row(self._docs))
+        joined = one_row_per(keyed, "key").join(stretches, "key")
 
         is_cut = F.exists("stretches", lambda each: each["length"] < F.col("size"))
         words = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0))
-        own = F.when(F.col("doc_id").eqNullSafe(F.col("taken_id")), F.col("stretches"))
-        taken = joined.withColumn("words", words).select("row", "size", "words", F.inline(own))
+        taken = joined.withColumn("words", words).select("*", F.inline("stretches"))
         part = F.slice("words", F.col("start").cast("int") + 1, F.col("length").cast("int"))
         text = F.when(F.col("length") < F.col("size"), F.array_join(part, ""))
         row = F.col("row").withField("text", F.coalesce(text, "row.text"))
         return taken.select(row.alias("row")).select("row.*")
 
     def _key(self) -> Column:
-        return F.xxhash64(F.lit(self._rule.seed), doc_id(), "source", "text").alias("key")
+        """What tells documents apart, with a hash first so that it orders them at random."""
+        content = F.xxhash64(F.lit(self._rule.seed), doc_id(), "source", "text")
+        return F.struct(content.alias("hash"), doc_id()).alias("key")
 
     def _slots(self) -> DataFrame:
         """One row per block of the mix, made by tasks from one row per shard and source."""
@@ -163,7 +163,7 @@ class Mixture:
             drawn += counts
 
 
-def _by_source(rows: DataFrame) -> list:
+def _by_source(rows: DataFrame) -> list[Row]:
     """Collect one row per source, in order. Sources are a short list that someone gives weights."""
     found = rows.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
     if len(found) > MAX_SOURCES:
@@ -178,14 +178,14 @@ def _end_to_end(counted: DataFrame, n_rows: int) -> DataFrame:
     within each section and across the sections' totals, so no task holds a large source.
     """
     n_bits = max(n_rows.bit_length() // 2, 1)
-    rows = counted.withColumn("section", F.shiftright("key", 64 - n_bits))
+    rows = counted.withColumn("section", F.shiftright("key.hash", 64 - n_bits))
     totals = rows.groupBy("source_index", "section").agg(F.sum("size").alias("size"))
 
-    def words_before(window: Window) -> Column:
+    def words_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     across = words_before(Window.partitionBy("source_index").orderBy("section"))
-    within = words_before(Window.partitionBy("source_index", "section").orderBy("key", "doc_id"))
+    within = words_before(Window.partitionBy("source_index", "section").orderBy("key"))
     starts = totals.select("source_index", "section", across.alias("offset"))
     placed = rows.join(starts, ["source_index", "section"])
     return placed.withColumn("offset", F.col("offset") + within).drop("section")
