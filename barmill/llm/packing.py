@@ -20,8 +20,7 @@ from tokenizers import Tokenizer
 
 from barmill.llm import tasks
 from barmill.llm.frames import doc_id
-from barmill.runtime import scratch_folder
-from barmill.sources.filesystem import check_replaceable
+from barmill.sources import parquet
 
 ID_BYTES = 4
 
@@ -31,32 +30,28 @@ _WHITE_SPACE_PROBE = b" It's  one,\ttwo\n\n3 4\r\n\x0b\x0cfive . "
 
 
 def pack_documents(
-    docs: DataFrame,
-    tokenizer_file: str,
-    end_id: int,
-    max_length: int = 4096,
-    folder: str | None = None,
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 4096
 ) -> DataFrame:
-    """Store the sequences in one ``length=N`` bucket per length under ``folder``, and return them.
+    """One row per sequence. Its ``length`` is a power of two, and names its bucket.
 
     A document is its token ids and then ``end_id``, so a null or empty text is one sequence of
-    length 1. Each row has ``sequence_id``, ``doc_id``, ``piece`` and ``start`` (its number and first
+    length 1. A row has ``sequence_id``, ``doc_id``, ``piece`` and ``start`` (its number and first
     token in the document), ``length``, ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit
     numbers. Every input row is packed, also with a null or repeated id: the pieces of one row have
-    successive sequence ids. These are unique but not gapless. ``folder`` defaults to scratch space.
+    successive sequence ids. These are unique but not gapless.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    spark = docs.sparkSession
-    folder = folder or scratch_folder(spark, "sequences")
-    check_replaceable(spark, folder, parts="length=")
-
-    vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    vocabulary = docs.sparkSession.sparkContext.broadcast(definition)
     cut = functools.partial(_cut, vocabulary=vocabulary, end_id=end_id, max_length=max_length)
     pieces = tasks.map_batches(docs.select(doc_id(), tasks.utf8()), cut, _PIECES)
-    sequences = pieces.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
-    sequences.write.mode("overwrite").partitionBy("length").parquet(folder)
-    return spark.read.schema(sequences.schema).parquet(folder).select(*sequences.columns)
+    return pieces.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
+def store_buckets(sequences: DataFrame, folder: str) -> DataFrame:
+    """Write the sequences of each length to a ``length=N`` folder, and return a scan of all."""
+    return parquet.store(sequences, folder, partition_by="length").select(*sequences.columns)
 
 
 def binary_lengths(n_tokens: int, max_length: int) -> list[int]:

@@ -13,7 +13,7 @@ from barmill.llm import settings, url_filter
 from barmill.llm.exact_dedup import find_owners
 from barmill.llm.frames import whole_text
 from barmill.llm.mixing import Mixture
-from barmill.llm.packing import pack_documents
+from barmill.llm.packing import pack_documents, store_buckets
 from barmill.llm.pii import find_personal_data
 from barmill.llm.quality import score_quality
 from barmill.llm.settings import table
@@ -21,6 +21,7 @@ from barmill.llm.sharding import shard_documents
 from barmill.llm.simhash import find_near_duplicates
 from barmill.llm.toxic_lexicon import learn_lexicon
 from barmill.llm.toxicity import Lexicon, score_toxicity
+from barmill.runtime import scratch_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -73,8 +74,9 @@ def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents, each a sequence whose length is a power of two."""
-    return training_sequences(table(spark, data_dir, "documents")).drop("ids")
+    """The pieces of all documents, each stored as a sequence in the bucket of its length."""
+    sequences = training_sequences(table(spark, data_dir, "documents"))
+    return store_buckets(sequences, scratch_folder(spark, "sequences")).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barmill.llm.frames import doc_id, packed_row, whole_text
 from barmill.runtime import materialize
-from barmill.sources.filesystem import check_replaceable
+from barmill.sources import parquet
 
 RECORD_OVERHEAD = 16
 
@@ -59,9 +59,7 @@ def shard_documents(
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write one ``shard=N`` folder per shard, with the rows of each file in slot order."""
-    check_replaceable(sharded.sparkSession, folder, parts="shard=")
-    ordered = sharded.sortWithinPartitions("shard", "slot")
-    ordered.write.mode("overwrite").partitionBy("shard").parquet(folder)
+    parquet.write(sharded.sortWithinPartitions("shard", "slot"), folder, partition_by="shard")
 
 
 def _subdivide(keys: DataFrame, limit: float, seed: int) -> tuple[list[DataFrame], DataFrame]:

@@ -78,7 +78,8 @@ def mine_rules(labelled: DataFrame, rule: MiningRule = MiningRule()) -> DataFram
     """
     examples = labelled.select("url", F.col("unwanted").cast("boolean")).dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens("url")), "url-examples")
-    min_count = max(rule.min_count, rule.min_support * examples.count())
+    n_examples = examples.count()
+    min_count = max(rule.min_count, rule.min_support * n_examples)
     postings = examples.select("url", "unwanted", F.explode("tokens").alias("token"))
     counts = postings.groupBy("token").agg(
         F.count("*").alias("n_urls"), F.count_if("unwanted").alias("n_unwanted")
@@ -90,7 +91,7 @@ def mine_rules(labelled: DataFrame, rule: MiningRule = MiningRule()) -> DataFram
     items = F.when(F.col("unwanted"), F.array_append(best, _UNWANTED)).otherwise(best)
     baskets = postings.join(frequent, "token").groupBy("url", "unwanted").agg(items.alias("items"))
     baskets = materialize(baskets.select("items"), "url-baskets")
-    found = _associations(baskets, examples.count(), min_count, rule.min_confidence)
+    found = _associations(baskets, n_examples, min_count, rule.min_confidence)
 
     by_token = found.withColumn("token", F.explode("tokens")).join(frequent, "token")
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("index_token")
