@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barmill.llm import settings
 from barmill.llm.exact_dedup import drop_exact_duplicates
 from barmill.llm.mixing import Mixture
+from barmill.llm.packing import store_buckets
 from barmill.llm.queries import trained_lexicon, training_sequences
 from barmill.llm.simhash import drop_near_duplicates
 from barmill.llm.toxicity import drop_toxic
@@ -65,18 +66,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir`` and return the sequences.
 
     Each result is written to shared scratch space and read back, so a lost executor never repeats
-    an earlier stage. A stage's own working tables are removed as soon as its result is stored.
+    an earlier stage. A stage's own working tables are removed as soon as its result is stored. The
+    sequences are stored in a bucket per length, under ``output`` if that is given.
     """
+    *steps, (last_name, pack) = STAGES
     docs = settings.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in steps:
         folder = scratch_folder(spark, name)
         with scratch_scope(spark):
             docs = parquet.store(stage(spark, docs, sf_dir), folder)
-    return docs
+    return store_buckets(pack(spark, docs, sf_dir), output or scratch_folder(spark, last_name))
 
 
 def main() -> None:
@@ -85,7 +88,7 @@ def main() -> None:
     parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
     parser.add_argument("--output", required=True, help="folder for the sequences, as Parquet")
     arguments = parser.parse_args()
-    parquet.write(run(build_session(), arguments.data), arguments.output)
+    run(build_session(), arguments.data, arguments.output)
 
 
 if __name__ == "__main__":
