@@ -46,8 +46,8 @@ class IMatchRule:
     max_idf: float = math.log(50_000)
     max_terms: int = 2**22
     min_terms: int = 5
-    n_chains: int = 8
-    n_halvings: int = 10
+    n_chains: int = 16
+    n_halvings: int = 12
     seed: int = 42
 
 
@@ -74,33 +74,38 @@ class IMatch:
             self._spark, lambda texts: _fingerprints(texts, lexicon.value, rule), "string", text
         )
 
+    def likeness(self, left: Column | str, right: Column | str) -> Column:
+        """From two fingerprints, an estimate of the share of terms that the texts have in common.
 
-def fingerprint_documents(docs: DataFrame, rule: IMatchRule = IMatchRule()) -> DataFrame:
-    """Add a ``fingerprint`` to every row, under the lexicon of ``docs`` itself."""
-    return docs.withColumn("fingerprint", IMatch(docs, rule).fingerprint())
+        It is 1 for equal fingerprints and 0 if no signature agrees. Whenever the share of differing
+        terms halves, one more signature per chain is spared, and this undoes that logarithm.
+        """
+        agreements = F.zip_with(
+            F.split(left, _SEPARATOR),
+            F.split(right, _SEPARATOR),
+            lambda a, b: F.when((a != "") | (b != ""), a == b),
+        )
 
+        def common_share(signatures: Column) -> Column:
+            return 1 - F.pow(2, -F.size(signatures) / max(self._rule.n_chains, 1))
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of signatures on which two fingerprints agree, of those that either one has.
+        def estimate(compared: Column) -> Column:
+            agreeing = F.array_remove(compared, False)
+            return F.coalesce(F.try_divide(*map(common_share, (agreeing, compared))), F.lit(1.0))
 
-    It is 1 for equal fingerprints, near 0 for unrelated texts, and grows with the terms in common.
-    """
-    agreements = F.zip_with(
-        F.split(left, _SEPARATOR),
-        F.split(right, _SEPARATOR),
-        lambda a, b: F.when((a != "") | (b != ""), (a == b).cast("int")),
-    )
-    return F.aggregate(
-        F.array_compact(agreements),
-        F.array(F.lit(0), F.lit(0)).cast("array<int>"),
-        lambda tally, agrees: F.array(tally[0] + agrees, tally[1] + 1),
-        lambda tally: F.coalesce(F.try_divide(tally[0], tally[1]), F.lit(1.0)),
-    )
+        # Passing through a one-element array, the comparison is made once for both of its uses.
+        return F.transform(F.array(F.array_compact(agreements)), estimate)[0]
+
+
+def fingerprint_documents(docs: DataFrame, rule: IMatchRule = IMatchRule()) -> DataFrame:
+    """Add a ``fingerprint`` to every row, under the lexicon of ``docs`` itself."""
+    return docs.withColumn("fingerprint", IMatch(docs, rule).fingerprint())
 
 
 def term_hashes(text: bytes) -> np.ndarray:
     """The distinct terms of a UTF-8 text as 64-bit hashes, sorted."""
-    terms = set(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+    lowered = text.decode(errors="replace").lower().encode()
+    terms = set(lowered.translate(_PUNCTUATION_TO_SPACE).split())
     return np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms)))
 
 
@@ -141,10 +146,10 @@ def _fingerprints(texts: list[bytes], lexicon: np.ndarray, rule: IMatchRule) ->
             chosen = np.compress(coins[chosen] < 1 << (63 - halving), chosen)
             subsets.append(sign(terms[chosen], owners[chosen]))
     # The first signature identifies a text on its own. The others count together, and are shorter.
-    halves = np.array(subsets, np.uint64).reshape(-1, len(texts)).T >> 32
-    for first, others in zip(whole.tolist(), halves.tolist(), strict=True):
-        digits = ["%08x" % signature if signature else "" for signature in others]
-        yield _SEPARATOR.join([f"{first:016x}" if first else "", *digits])
+    shortened = np.array(subsets, np.uint64).reshape(-1, len(texts)).T.astype(">u4", order="C")
+    for first, others in zip(whole.tolist(), shortened, strict=True):
+        listed = others.tobytes().hex(_SEPARATOR, others.itemsize).replace("00000000", "")
+        yield _SEPARATOR.join([f"{first:016x}" if first else "", listed])
 
 
 def _is_among(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+import statistics
 from collections import Counter
 
 import pytest
 import xxhash
 
-from barmill.llm.fingerprints import IMatch, IMatchRule, fingerprint_documents, likeness
+from barmill.llm.fingerprints import IMatch, IMatchRule, fingerprint_documents
 from tests.llm import corpus
 
 TEXTS = [corpus.prose(seed, 300) for seed in range(300)]
@@ -32,7 +33,7 @@ def matcher(spark):
 def compare(spark, matcher, pairs):
     rows = spark.createDataFrame(pairs, "a string, b string")
     signed = rows.select(matcher.fingerprint("a").alias("a"), matcher.fingerprint("b").alias("b"))
-    return [row[0] for row in signed.select(likeness("a", "b")).collect()]
+    return [row[0] for row in signed.select(matcher.likeness("a", "b")).collect()]
 
 
 def test_the_lexicon_is_the_band_of_inverse_document_frequencies(matcher):
@@ -54,16 +55,15 @@ def test_only_the_set_of_lexicon_terms_matters(spark, matcher):
     assert compare(spark, matcher, [(text, other) for other in same]) == [1, 1]
 
 
-def test_likeness_falls_as_more_of_a_text_is_replaced(spark, matcher):
-    def mean_likeness(n_replaced):
-        edited = [
-            " ".join(other.split()[:n_replaced] + text.split()[n_replaced:])
-            for text, other in zip(TEXTS[:60], TEXTS[60:])
-        ]
-        return sum(compare(spark, matcher, list(zip(TEXTS, edited)))) / 60
-
-    typo, tenth, half, unrelated = map(mean_likeness, [2, 30, 150, 300])
-    assert 1 > typo > 0.7 > tenth > 2 * half > 10 * unrelated
+@pytest.mark.parametrize("n_replaced", [2, 30, 150, 300])
+def test_likeness_estimates_the_share_of_lexicon_terms_in_common(spark, matcher, n_replaced):
+    pairs = [
+        (text, " ".join(other.split()[:n_replaced] + text.split()[n_replaced:]))
+        for text, other in zip(TEXTS[:150], TEXTS[150:])
+    ]
+    sets = [(terms(a) & BAND, terms(b) & BAND) for a, b in pairs]
+    exact = statistics.mean(len(a & b) / len(a | b) for a, b in sets)
+    assert statistics.mean(compare(spark, matcher, pairs)) == pytest.approx(exact, abs=0.04)
 
 
 def test_short_texts_without_lexicon_terms_do_not_collide(spark, matcher):
