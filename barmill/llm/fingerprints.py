@@ -1,10 +1,11 @@
 """I-Match document fingerprints, with randomised lexicons.
 
-The lexicon holds the terms of middling inverse document frequency: common terms say nothing about
-a document, and rare ones are mostly typos and serial numbers. A signature is a hash of a document's
-distinct lexicon terms in sorted order, so it ignores word order, repeats and noise, but changes with
-any one term. Further signatures therefore use random subsets of the lexicon. An edit spares those
-whose subset lacks the edited terms: large subsets tell near copies, and small ones partial overlap.
+The lexicon holds the terms of middling inverse document frequency: common terms say nothing about a
+document, and rare ones are mostly typos and serial numbers. A signature is a hash of a document's
+distinct lexicon terms in sorted order, so it ignores word order, repeats and noise, but changes
+with any one term. Further signatures therefore use random subsets of the lexicon. An edit spares
+those whose subset lacks the edited terms: large subsets tell near copies, and small ones partial
+overlap.
 """
 
 from __future__ import annotations

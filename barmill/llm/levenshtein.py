@@ -48,7 +48,7 @@ class FuzzyLexicon:
         self._forget_states()
 
     def nearest(self, word: str) -> tuple[str, int] | None:
-        """The term with the fewest edits from ``word``, and their number. Earlier terms win ties."""
+        """The term fewest edits away from ``word``, and their number. Earlier terms win ties."""
         if len(self._states) > _MAX_STATES:
             self._forget_states()
         state = self._start
@@ -73,7 +73,7 @@ class FuzzyLexicon:
         return following
 
     def _state(self, reached: list[tuple[_Node, int]]) -> _State:
-        """Extend ``reached`` by left-out letters, and drop the nodes below which nothing can match."""
+        """Extend ``reached`` by left-out letters, and drop the nodes that cannot match."""
         fewest: dict[_Node, int] = {}
         while reached:
             node, edits = reached.pop()

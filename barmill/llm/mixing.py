@@ -87,8 +87,8 @@ class Mixture:
     def spans(self) -> DataFrame:
         """The mix itself: for each ``shard`` and ``slot``, the spans of words that fill its block.
 
-        A span is ``length`` words of ``doc_id`` from word ``start``, and lies ``block_offset`` words
-        into the block. ``epoch`` counts how often the mix took these words before.
+        A span is ``length`` words of ``doc_id`` from word ``start``, and lies ``block_offset``
+        words into the block. ``epoch`` counts how often the mix took these words before.
         """
         words = self._rule.block_words
         covered = F.expr(f"sequence(offset DIV {words}, (offset + size - 1) DIV {words})")

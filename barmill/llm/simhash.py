@@ -101,7 +101,8 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
     while masks:
         # The masks depend on the radius alone, not on the data: radius + 1 for each earlier one.
         wider = [(mask, each) for mask in masks for each in _widen(mask, radius)]
-        dealt = crowded.join(F.broadcast(small_frame(spark, wider, "mask long, wider long")), "mask")
+        hands = small_frame(spark, wider, "mask long, wider long")
+        dealt = crowded.join(F.broadcast(hands), "mask")
         entries = dealt.selectExpr("fingerprint", "wider AS mask", "fingerprint & wider AS masked")
         sizes = entries.groupBy(*_BUCKET).count()
         overfull = materialize(sizes.where(F.col("count") > bucket_size), "overfull-buckets")

@@ -58,7 +58,7 @@ def learn_lexicon(
         )
         counts = materialize(counts, "word-counts")
         terms = _elect(postings, materialize(_candidates(counts), "candidate-terms"))
-        best = terms.orderBy(F.desc("log_odds"), "word").limit(max_terms).collect()
+        best = terms.orderBy(F.desc("log_odds"), "word").take(max_terms)
         return _with_neighbours({row.word: row.weight for row in best}, counts, max_neighbours)
 
 
@@ -118,7 +118,7 @@ def _with_neighbours(weights: dict[str, float], counts: DataFrame, max_neighbour
     """Learn which words near a term are ordinary, and from their share how far to trust others."""
     find = functools.partial(_neighbours, lexicon=Lexicon(weights))
     near = tasks.map_batches(counts, find, "word string, n_toxic long, n_clean long, term string")
-    near = near.orderBy(F.desc("n_clean"), F.desc("n_toxic"), "word").limit(max_neighbours).collect()
+    near = near.orderBy(F.desc("n_clean"), F.desc("n_toxic"), "word").take(max_neighbours)
     n_near, n_typos = Counter(r.term for r in near), Counter(r.term for r in near if not r.n_clean)
     trust = {term: (n_typos[term] + 1) / (n + 1) for term, n in n_near.items()}
     return Lexicon(weights, frozenset(row.word for row in near if row.n_clean), trust)

@@ -115,7 +115,8 @@ def judge_urls(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFr
     parsed = keyed.withColumns({"host": url_host("page.url"), "path": url_path("page.url")})
     matches = _matches(keyed.withColumn("held", url_tokens("page.url")), mined)
     surest = matches.groupBy("page").agg(F.max(F.struct("confidence", "tokens")).alias("mined"))
-    judged = parsed.join(_longest_fits(parsed, curated), "page", "left").join(surest, "page", "left")
+    fits = _longest_fits(parsed, curated)
+    judged = parsed.join(fits, "page", "left").join(surest, "page", "left")
     by_mining = F.when(F.col("mined").isNull(), "allow").otherwise("block")
     return judged.select(
         "page.*",

@@ -45,7 +45,7 @@ def test_the_sample_corpus_matches_its_sql(spark, data_dir):
 
 def test_a_hot_text_and_spilling_tasks_give_the_same_owners(spark):
     text = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 1_000).cast("string"))
-    docs = spark.range(9_000, numPartitions=6).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs = spark.range(9_000, numPartitions=6).select("id", text).toDF("doc_id", "text")
     groups = docs.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n"))
     expected = docs.join(groups, "text").selectExpr("doc_id", "keep_id", "n AS group_size")
     assert_same_rows(find_owners(docs, max_trie_bytes=50_000).select(*expected.columns), expected)

@@ -67,7 +67,7 @@ def test_likeness_estimates_the_share_of_lexicon_terms_in_common(spark, matcher,
 
 
 def test_short_texts_without_lexicon_terms_do_not_collide(spark, matcher):
-    pairs = [("hello there", "goodbye now"), ("hello there", "There, hello!"), (None, ""), ("", "x")]
+    pairs = [("hello there", "bye now"), ("hello there", "There, hello!"), (None, ""), ("", "x")]
     assert compare(spark, matcher, pairs) == [0, 1, 1, 0]
 
 

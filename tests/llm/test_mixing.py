@@ -72,7 +72,7 @@ def test_blocks_rows_and_usage_tell_the_same_mix(numbered):
     assert (sources.taken == sources.target.round()).all()
     assert sources.target.sum() == pytest.approx(1.5 * sources["size"].sum())
     assert sources.target["hot"] == pytest.approx(2 * sources.target["None"])
-    assert (sources.taken["small"], sources.taken["unweighted"]) == (2 * sources["size"]["small"], 0)
+    assert list(sources.taken[["small", "unweighted"]]) == [2 * sources["size"]["small"], 0]
 
 
 def test_the_mix_does_not_depend_on_how_rows_are_stored(numbered):

@@ -23,7 +23,7 @@ RULE = MiningRule(min_support=0.01, min_confidence=0.8)
 
 
 def examples(seed, count):
-    """URLs that are unwanted on the host 'casino', or with both 'free' and 'pills', give or take."""
+    """URLs with noisy labels: unwanted on the host 'casino', or with 'free' and 'pills'."""
     rng, found = random.Random(seed), []
     for number in range(count):
         host = rng.choice(["casino", "news", "shop", "blog", "wiki", "free", "mail", "maps"])
@@ -68,7 +68,7 @@ def test_odd_urls_are_each_judged(spark, mined):
     cases = [
         (1, None, "", "", None, "allow"),
         (2, "example.com/en/casino", "", "", None, "allow"),
-        (3, "HTTP://A.Example.COM/en/X?to=b://c#d", "a.example.com", "/en/X", "example.com/en/", "block"),
+        (3, "X://A.Example.COM/en/X?b://c", "a.example.com", "/en/X", "example.com/en/", "block"),
         (4, "x://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         (5, "x://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         (6, "x://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
