@@ -96,7 +96,9 @@ def _train_history(
     members.show(members.count())
 
 
-def _train_features(features: str, models: str, skip_days: int, valid_days: int, folds: int) -> None:
+def _train_features(
+    features: str, models: str, skip_days: int, valid_days: int, folds: int
+) -> None:
     """Train and publish the ensemble from a stored feature table."""
     rule = SplitRule(skip_days, valid_days, folds)
     members = training.train_from_stored_features(_session(), features, models, rule)

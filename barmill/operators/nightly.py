@@ -1,8 +1,9 @@
 """Each ticker's features as they were known on every past night, in one pass over the archive.
 
 While bars land in order, one night's series is just the start of the next night's, so one window
-serves many nights. Only a late bar rewrites the past. It starts a new *era* of its ticker, for which
-the end of the series is copied. The work so grows with the late arrivals, not with the nights.
+serves many nights. Only a late bar rewrites the past. It starts a new *era* of its ticker, for
+which the end of the series is copied. The work so grows with the late arrivals, not with the
+nights.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def nightly_features(archive: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Da
 
 
 def _eras(ends: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Each ticker's runs of nights between late arrivals, and the oldest day that each one needs."""
+    """Each ticker's runs of nights between late arrivals, and the oldest day that each needs."""
     on_time = F.col("night") == trade_date()
     nights = ends.groupBy("ticker", "night").agg(
         F.bool_or(on_time).alias("has_bar"),

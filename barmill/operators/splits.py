@@ -180,7 +180,7 @@ def label_overlaps(data: TrainingData) -> DataFrame:
 
 
 def _within(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Literal bounds reach the scan and prune its months, where a join on the calendar would not."""
+    """Literal bounds reach the scan and prune its months, as a join on the calendar cannot."""
     start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day + timedelta(1)))
     if MONTH in rows.columns:
         rows = rows.where(F.col(MONTH).between(first_day.replace(day=1), last_day.replace(day=1)))

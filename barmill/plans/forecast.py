@@ -72,16 +72,16 @@ def log_past_forecasts(
 ) -> DataFrame:
     """Store what each past night's forecast would have been, and settle it against the outcome.
 
-    A forecast rests only on the bars landed by that night. Its ``target`` is that of the same bar as
-    known today, and stays null, like the ``error``, until enough later bars have come.
+    A forecast rests only on the bars landed by that night. Its ``target`` is that of the same bar
+    as known today, and stays null, like the ``error``, until enough later bars have come.
     """
     bar = F.struct(*BAR_COLUMNS).alias("bar")
     forecasts = with_prediction(nightly_features(archive, spec), ensemble)
     outcomes = feature_table(archive, spec).select(bar, "target")
     settled = forecasts.select(bar, "trade_date", "prediction").join(outcomes, "bar")
-    log = settled.select("trade_date", "bar.ticker", "bar.date", "bar.close", "prediction", "target")
-    error = F.col("prediction") - F.col("target")
-    return store_by_month(log.withColumn("error", error), log_folder).drop(MONTH)
+    results = "prediction", "target", "prediction - target AS error"
+    log = settled.selectExpr("trade_date", "bar.ticker", "bar.date", "bar.close", *results)
+    return store_by_month(log, log_folder).drop(MONTH)
 
 
 def trim_ensemble(

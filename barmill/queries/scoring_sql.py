@@ -221,7 +221,8 @@ WITH priced AS (
     FROM ({SPLIT_ADJUSTED_BARS}) LEFT JOIN ({RISK_MANAGEMENT}) USING (ticker, trade_date)
 ), traded AS (
     SELECT trade_date, weight, abs(weight - lag(weight, 1, 0) OVER by_day) AS change,
-           price / lag(price) OVER by_day AS factor, lag(weight) OVER by_day * (factor - 1) AS earned,
+           price / lag(price) OVER by_day AS factor,
+           lag(weight) OVER by_day * (factor - 1) AS earned,
            lead(trade_date) OVER by_day IS NULL AS is_last
     FROM priced WINDOW by_day AS (PARTITION BY ticker ORDER BY trade_date)
 ), closed AS (

@@ -75,7 +75,7 @@ def many_small_files(spark: SparkSession) -> contextlib.AbstractContextManager[N
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that Spark cannot size: one per core, or as many as configured."""
+    """How many tasks to give work that Spark cannot size: one per core, or more if configured."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(spark.sparkContext.defaultParallelism, configured)
 

@@ -28,7 +28,7 @@ _LABELS_KEPT = 16
 
 @dataclass
 class Head:
-    """The state after ``n_commits``. ``live`` has the folders of each table's partitions in order."""
+    """The state after ``n_commits``. ``live`` has the folders of each table's partitions."""
 
     n_buckets: int
     n_commits: int = 0
@@ -91,8 +91,8 @@ class _Table:
 class AppendTable(_Table):
     """A table to which every commit adds rows.
 
-    Each ``fan_in`` commits are folded into one folder, and each ``fan_in`` of those once more. A row
-    is so written three times at most, and a thousand batches leave one folder to read.
+    Each ``fan_in`` commits are folded into one folder, and each ``fan_in`` of those once more. A
+    row is so written three times at most, and a thousand batches leave one folder to read.
     """
 
     fan_in = 32
@@ -116,9 +116,10 @@ class AppendTable(_Table):
 class UpsertTable(_Table):
     """A table in which newer rows replace all older rows with the same key.
 
-    It is partitioned by ``period``, which the key must determine, and by a hash of the ticker if the
-    key has one. An upsert writes only the rows it is given, and reading lays them over the older
-    ones. A partition that has gathered ``max_changes`` upserts is folded, and no other is touched.
+    It is partitioned by ``period``, which the key must determine, and by a hash of the ticker if
+    the key has one. An upsert writes only the rows it is given, and reading lays them over the
+    older ones. A partition that has gathered ``max_changes`` upserts is folded, and no other is
+    touched.
     """
 
     max_changes = 8

@@ -88,8 +88,9 @@ class ModelFolder:
     def load(self, required: Sequence[str] | None = None) -> Ensemble:
         """The published ensemble with its feature names.
 
-        Fails, naming the members, if any is missing that the manifest lists or that is ``required``.
-        By default these are the standard 15, so a partial folder is never mistaken for the whole.
+        Fails, naming the members, if any is missing that the manifest lists or that is
+        ``required``. By default these are the standard 15, so a partial folder is never mistaken
+        for the whole.
         """
         if not (manifest := self._manifest()):
             raise MissingMemberError(f"no ensemble has been published in {self.uri}")

@@ -9,7 +9,7 @@ from barmill.sources.filesystem import check_replaceable
 
 
 def write(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Overwrite the table at ``folder``, with a subfolder per value of ``partition_by`` if given."""
+    """Overwrite the table at ``folder``, partitioned by a column if one is named."""
     check_replaceable(rows.sparkSession, folder, f"{partition_by}=" if partition_by else "part-")
     # Prices and features rarely repeat, so building dictionaries for them is wasted work.
     plain = {

@@ -53,12 +53,14 @@ class FolderWatch:
 
     def _load(self, streamed: DataFrame, label: str) -> None:
         is_streamable = self.raw.is_streamable(F.col("file_name"), F.col("size"))
-        missed = self.raw.listing().where(~is_streamable).join(self.files(), "file_name", "left_anti")
+        passed_over = self.raw.listing().where(~is_streamable)
+        missed = passed_over.join(self.files(), "file_name", "left_anti")
         parts = streamed.dropna(subset="file_name").unionByName(self.raw.read(missed))
         parsed = materialize(csv_files.parse_parts(parts), "parsed-lines")
         if parsed.isEmpty():
             return
         checks = csv_files.checks(parsed)
+        bars = csv_files.bars(parsed, csv_files.unreadable(checks))
         with self.folder.commit(label) as head:
             self._files.append(head, checks)
-            self._bars.append(head, clean_bars(csv_files.bars(parsed, csv_files.unreadable(checks))))
+            self._bars.append(head, clean_bars(bars))

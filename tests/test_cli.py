@@ -46,7 +46,8 @@ def test_ingest_train_and_forecast(spark, tmp_path, caplog):
 
     stored = options(features=tmp_path / "processed" / "features", models=models, folds=2)
     assert main(["train-features", *stored, *options(skip_days=0, valid_days=10)]) == 0
-    assert main(["refit", *stored, *options(skip_days=1, valid_days=9, profile="slow", fold=1)]) == 0
+    one_member = options(skip_days=1, valid_days=9, profile="slow", fold=1)
+    assert main(["refit", *stored, *one_member]) == 0
     assert main(["score", *stored, *options(output=tmp_path / "scores")]) == 0
     assert spark.read.parquet(str(tmp_path / "scores")).dropna(subset="prediction").count() == 82
 

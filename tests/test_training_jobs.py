@@ -168,7 +168,8 @@ def test_any_stored_feature_table_can_be_trained_on_and_scored(spark, table, tmp
     spread = F.when(is_spoiled, float("inf")).otherwise(F.col("spread")).alias("spread")
     own.select(spread, "ticker", "return_1d").write.parquet(stored, mode="overwrite")
     expected = with_prediction(own, ModelFolder(spark, models).load(MEMBERS))
-    expected = expected.select("ticker", F.when(~is_spoiled, expected.prediction).alias("prediction"))
+    prediction = F.when(~is_spoiled, F.col("prediction")).alias("prediction")
+    expected = expected.select("ticker", prediction)
     assert_same_rows(score_stored_features(spark, stored, models, scored, MEMBERS), expected)
 
 
