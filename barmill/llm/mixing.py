@@ -3,7 +3,7 @@
 Each source's documents are laid end to end and cut into blocks. Every output shard draws how many
 blocks it takes from each source. A source's draws are numbered, a permutation turns each number
 into a block index, and a join on that index fetches the block. Blocks are lists of word spans, so
-the texts are only counted until :meth:`Mixture.documents` asks for them.
+the texts are only counted until someone asks for the mix as blocks or as documents.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from barmill.llm.frames import doc_id, one_row_per, packed_row, whole_text
 from barmill.runtime import materialize, small_frame
 
 MAX_SOURCES = 100_000
+DOCUMENT_SEPARATOR = "\n\n"
 
 _RUNS = (
     "shard int, shard_blocks long, first_slot long, n_draws long, first_draw long, "
@@ -109,6 +110,13 @@ class Mixture:
         usage = self._placed.join(taken, _PLACE, "left").fillna(0, ["taken"])
         return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
+    def blocks(self) -> DataFrame:
+        """The mix as training data: the ``text`` and ``source`` of each ``shard`` and ``slot``."""
+        spans = self._with_text(self.spans(), "shard", "slot", "block_offset")
+        parts = F.sort_array(F.collect_list(F.struct("block_offset", "row.text")))["text"]
+        text = F.array_join(parts, DOCUMENT_SEPARATOR).alias("text")
+        return spans.groupBy("shard", "slot", "row.source").agg(text)
+
     def documents(self) -> DataFrame:
         """The mix as rows of ``docs``: one for each time a document is taken, under its own id.
 
@@ -117,23 +125,24 @@ class Mixture:
         by_start = Window.partitionBy(*_PLACE, "epoch").orderBy("start")
         skipped = F.col("start") + F.col("length") - F.sum("length").over(by_start)
         spans = self.spans().repartition(*_PLACE).withColumn("skipped", skipped)
-        stretch = F.struct(F.min("start").alias("start"), F.sum("length").alias("length"))
-        stretches = (
-            spans.groupBy(*_PLACE, "key", "epoch", "skipped")
-            .agg(stretch.alias("stretch"))
-            .groupBy(*_PLACE, "key")
-            .agg(F.collect_list("stretch").alias("stretches"))
+        stretches = spans.groupBy(*_PLACE, "key", "epoch", "skipped").agg(
+            F.min("start").alias("start"), F.sum("length").alias("length")
         )
+        return self._with_text(stretches).select("row.*")
+
+    def _with_text(self, spans: DataFrame, *carried: str) -> DataFrame:
+        """Each span's document as ``row``, cut to the span. A text is shuffled and split once."""
+        listed = F.collect_list(F.struct("start", "length", *carried)).alias("spans")
         keyed = self._docs.select(self._key(), packed_row(self._docs))
-        joined = one_row_per(keyed, "key").join(stretches, "key")
+        joined = one_row_per(keyed, "key").join(spans.groupBy(*_PLACE, "key").agg(listed), "key")
 
-        is_cut = F.exists("stretches", lambda each: each["length"] < F.col("size"))
+        is_cut = F.exists("spans", lambda span: span["length"] < F.col("size"))
         words = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0))
-        taken = joined.withColumn("words", words).select("*", F.inline("stretches"))
+        taken = joined.withColumn("words", words).select("*", F.inline("spans"))
         part = F.slice("words", F.col("start").cast("int") + 1, F.col("length").cast("int"))
         text = F.when(F.col("length") < F.col("size"), F.array_join(part, ""))
         row = F.col("row").withField("text", F.coalesce(text, "row.text"))
-        return taken.select(row.alias("row")).select("row.*")
+        return taken.select(*carried, row.alias("row"))
 
     def _key(self) -> Column:
         """What tells documents apart, with a hash first so that it orders them at random."""

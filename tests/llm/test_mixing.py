@@ -64,6 +64,7 @@ def test_blocks_rows_and_usage_tell_the_same_mix(numbered):
     assert set(blocks) == {(shard, slot) for shard in range(5) for slot in range(lengths[shard])}
     assert len({blocks[0, slot][0].split("/")[0] for slot in range(20)}) > 1
 
+    assert {row[:2]: row.text.split() for row in mixture.blocks().collect()} == blocks
     assert Counter(w for row in mixture.documents().collect() for w in row.text.split()) == words
     usage = mixture.usage().toPandas().fillna({"source": "None"}).set_index("doc_id")
     taken = Counter(int(word.split("/")[1]) for word in words.elements())
