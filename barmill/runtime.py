@@ -90,7 +90,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barmill-")
+        folder = _run_folder(f"file:{tempfile.gettempdir()}").removeprefix("file:")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -1,6 +1,6 @@
 """Single files on local disks, HDFS and object stores, reached alike from jobs and from tasks.
 
-Spark's writers choose their own file names. Manifests, commit markers and ``<ticker>.csv`` files
+Spark's writers choose their own file names. Manifests, table heads and ``<ticker>.csv`` files
 need exact names, so they go through Arrow's file systems instead.
 """
 
