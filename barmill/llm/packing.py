@@ -20,7 +20,6 @@ from tokenizers import Tokenizer
 
 from barmill.llm import tasks
 from barmill.llm.frames import doc_id
-from barmill.sources import parquet
 
 ID_BYTES = 4
 
@@ -50,8 +49,10 @@ def pack_documents(
 
 
 def store_buckets(sequences: DataFrame, folder: str) -> DataFrame:
-    """Write the sequences of each length to a ``length=N`` folder, and return a scan of all."""
-    return parquet.store(sequences, folder, partition_by="length").select(*sequences.columns)
+    """Write a ``length=N`` bucket per length into the new ``folder``, and return a scan of all."""
+    sequences.write.partitionBy("length").parquet(folder)
+    stored = sequences.sparkSession.read.schema(sequences.schema).parquet(folder)
+    return stored.select(*sequences.columns)
 
 
 def binary_lengths(n_tokens: int, max_length: int) -> list[int]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from barmill.llm.frames import doc_id, packed_row, whole_text
 from barmill.runtime import materialize
-from barmill.sources import parquet
 
 RECORD_OVERHEAD = 16
 
@@ -58,8 +57,8 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one ``shard=N`` folder per shard, with the rows of each file in slot order."""
-    parquet.write(sharded.sortWithinPartitions("shard", "slot"), folder, partition_by="shard")
+    """Write a ``shard=N`` subfolder per shard into the new ``folder``, each file in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _subdivide(keys: DataFrame, limit: float, seed: int) -> tuple[list[DataFrame], DataFrame]:
