@@ -86,7 +86,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
-    parser.add_argument("--output", required=True, help="folder for the sequences, as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
     arguments = parser.parse_args()
     run(build_session(), arguments.data, arguments.output)
 
