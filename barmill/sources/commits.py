@@ -72,9 +72,14 @@ class _Table:
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to expire."""
         head = self.folder.head()
-        in_use = {path.split("/")[0] for paths in self._live(head).values() for path in paths}
-        committed = (n for n in filesystem.list_folders(self.uri) if int(n[:8]) < head.n_commits)
-        return [f"{self.uri}/{name}" for name in committed if name not in in_use]
+        in_use = {path for paths in self._live(head).values() for path in paths}
+        written = [
+            f"{commit}/{partition}".rstrip("/")
+            for commit in filesystem.list_folders(self.uri)
+            if int(commit.partition("-")[0]) < head.n_commits
+            for partition in filesystem.list_folders(f"{self.uri}/{commit}") or [""]
+        ]
+        return [f"{self.uri}/{path}" for path in written if path not in in_use]
 
     def _live(self, head: Head) -> dict[str, list[str]]:
         return head.live.setdefault(self.name, {})

@@ -58,7 +58,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
         assert_same_rows(table.read(), spark.createDataFrame(sum(expected.values(), []), PAIRS))
     assert table.versions().count() == table.read().count()
     in_use = " ".join(table.read().inputFiles())
-    assert len(table.superseded_folders()) == 9
+    assert len(table.superseded_folders()) == 12
     assert not any(f"{old.removeprefix('file:')}/" in in_use for old in table.superseded_folders())
     assert [path.name for path in tmp_path.glob("rows/00000003-folded/part=*")] == ["part=false"]
 
