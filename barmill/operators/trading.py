@@ -105,8 +105,11 @@ def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> Dat
     A position is taken at a day's close and earns the return up to the ticker's next bar in
     ``daily``, which should be adjusted for splits. Each change of weight is charged ``cost``.
     A position in a ticker whose bars end is closed on the next trading day, at its last price.
-    ``drawdown`` is how far the ``total_return`` lies below its peak so far. Every move counts as
-    real, and ``suspect_return`` shows the part of a day's return that came from extreme ones.
+    ``drawdown`` is how far the ``total_return`` lies below its peak so far.
+
+    An extreme move may be a crash, a bad tick or an unannounced split. It is booked with caution:
+    as a loss of up to the position's whole value, but never as a gain. ``unbooked_return`` is the
+    rest.
     """
     by_day = Window.partitionBy("ticker").orderBy("trade_date")
     weight, carried = F.col("weight"), F.col("carried")
@@ -120,11 +123,13 @@ def daily_returns(held: DataFrame, daily: DataFrame, cost: float = 0.001) -> Dat
     )
     earned = carried * F.col("move")
     is_ordinary = (1 + F.col("move")).between(1 / SUSPECT_MOVE, SUSPECT_MOVE)
+    cautious = F.greatest(F.least(earned, F.lit(0.0)), -F.abs(carried))
+    booked = F.when(is_ordinary, earned).otherwise(cautious)
     days = bars.groupBy("trade_date").agg(
         F.count_if(weight != 0).alias("n_positions"),
         F.sum(F.abs(weight - carried)).alias("turnover"),
-        F.sum(earned).alias("gross_return"),
-        F.sum(F.when(is_ordinary, 0.0).otherwise(earned)).alias("suspect_return"),
+        F.sum(booked).alias("gross_return"),
+        F.sum(earned - booked).alias("unbooked_return"),
         F.sum(F.when(F.col("is_last"), F.abs(weight)).otherwise(0.0)).alias("stranded"),
     )
     # There is one row per trading day by now, so one task can hold them all.

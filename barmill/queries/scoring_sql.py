@@ -223,6 +223,8 @@ WITH priced AS (
     SELECT trade_date, weight, abs(weight - lag(weight, 1, 0) OVER by_day) AS change,
            price / lag(price) OVER by_day AS factor,
            lag(weight) OVER by_day * (factor - 1) AS earned,
+           CASE WHEN factor BETWEEN 1 / 1.8 AND 1.8 THEN earned
+                WHEN earned < 0 THEN greatest(earned, -abs(lag(weight) OVER by_day)) END AS booked,
            lead(trade_date) OVER by_day IS NULL AS is_last
     FROM priced WINDOW by_day AS (PARTITION BY ticker ORDER BY trade_date)
 ), closed AS (
@@ -231,8 +233,8 @@ WITH priced AS (
     FROM traded t WHERE is_last
 ), days AS (
     SELECT trade_date, count(*) FILTER (weight <> 0) AS n_positions, sum(change) AS turnover,
-           coalesce(sum(earned), 0) AS gross_return,
-           coalesce(sum(earned) FILTER (factor NOT BETWEEN 1 / 1.8 AND 1.8), 0) AS suspect_return,
+           coalesce(sum(booked), 0) AS gross_return,
+           coalesce(sum(earned), 0) - gross_return AS unbooked_return,
            gross_return - 0.001 * turnover AS net_return,
            sum(net_return) OVER (ORDER BY trade_date) AS total_return
     FROM (FROM traded UNION ALL BY NAME FROM closed) WHERE trade_date IS NOT NULL
