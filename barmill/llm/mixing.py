@@ -97,8 +97,9 @@ class Mixture:
         block_start = F.col("block") * words
         begin = F.greatest("offset", block_start)
         end = F.least(F.col("offset") + F.col("size"), block_start + F.col("block_length"))
+        # Spark sizes the slots by the small plan that they grow from, and would broadcast them.
         return (
-            blocks.join(self._slots(), ["source_index", "block"])
+            blocks.join(self._slots().hint("merge"), ["source_index", "block"])
             .withColumns({"start": begin - F.col("offset"), "length": end - begin})
             .withColumn("block_offset", begin - block_start)
             .where("length > 0")
