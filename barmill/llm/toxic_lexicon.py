@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import tasks
@@ -22,7 +22,12 @@ from barmill.runtime import materialize, scratch_scope
 _SHARE_OF_TERMS = 0.002
 _MISLABELLED = 0.03
 
+# A term must mostly occur in toxic texts. One toxic text that is copied often enough would make
+# that true of all its words, so beyond a few occurrences a term must also be rare in clean texts.
 _MIN_PRECISION = 0.75
+_FEW_CLEAN_TEXTS = 5
+_MAX_SHARE_OF_CLEAN_TEXTS = 0.003
+
 _MIN_LOG_ODDS = -2.0
 _STEM_LETTERS = 5
 _MIN_FAMILY_WORDS = 3
@@ -52,12 +57,14 @@ def learn_lexicon(
 
     with scratch_scope(docs.sparkSession):
         examples = examples.select(F.monotonically_increasing_id().alias("example"), "toxic", words)
-        postings = materialize(examples, "examples").withColumn("word", F.explode("words"))
+        examples = materialize(examples, "examples")
+        postings = examples.withColumn("word", F.explode("words"))
         counts = postings.groupBy("word").agg(
             F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
         )
         counts = materialize(counts, "word-counts")
-        terms = _elect(postings, materialize(_candidates(counts), "candidate-terms"))
+        candidates = _candidates(counts, examples.where("NOT toxic").count())
+        terms = _elect(postings, materialize(candidates, "candidate-terms"))
         best = terms.orderBy(F.desc("log_odds"), "word").take(max_terms)
         return _with_neighbours({row.word: row.weight for row in best}, counts, max_neighbours)
 
@@ -68,11 +75,7 @@ def _distinct_words(texts: list[bytes]) -> Iterator[list[str]]:
         yield [word for word in words if 1 < len(word) <= _LONGEST_TERM]
 
 
-def _precision() -> Column:
-    return F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
-
-
-def _candidates(counts: DataFrame) -> DataFrame:
+def _candidates(counts: DataFrame, n_clean_texts: int) -> DataFrame:
     """Words that occur in toxic texts too often for chance, with the ``log_odds`` of being abusive.
 
     Inflections of a term may each be too rare to tell. Words with one stem are therefore judged
@@ -85,20 +88,23 @@ def _candidates(counts: DataFrame) -> DataFrame:
         + F.col("n_toxic") * math.log((1 - _MISLABELLED) / by_chance)
         + F.col("n_clean") * math.log(_MISLABELLED / (1 - by_chance))
     )
+    precision = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
+    most_clean = max(_FEW_CLEAN_TEXTS, _MAX_SHARE_OF_CLEAN_TEXTS * n_clean_texts)
+    is_telling = (precision >= _MIN_PRECISION) & (F.col("n_clean") <= most_clean)
     stem = F.concat(F.substring("word", 1, _STEM_LETTERS), F.lit("-"))
     stemmed = counts.withColumn("stem", F.when(F.length("word") > _STEM_LETTERS, stem))
     families = (
         stemmed.groupBy("stem")
         .agg(*[F.sum(name).alias(name) for name in ("n_toxic", "n_clean")], F.count("*").alias("n"))
-        .where((F.col("n") >= _MIN_FAMILY_WORDS) & (_precision() >= _MIN_PRECISION))
+        .where((F.col("n") >= _MIN_FAMILY_WORDS) & is_telling)
         .select("stem", F.struct(log_odds.alias("log_odds"), F.col("stem").alias("family")))
         .toDF("stem", "pooled")
     )
     alone = F.struct(log_odds.alias("log_odds"), F.col("word").alias("family"))
     return (
-        stemmed.where(_precision() >= _MIN_PRECISION)
+        stemmed.where(is_telling)
         .join(families, "stem", "left")
-        .select("word", _precision().alias("precision"), F.greatest(alone, "pooled").alias("best"))
+        .select("word", precision.alias("precision"), F.greatest(alone, "pooled").alias("best"))
         .where(F.col("best.log_odds") > _MIN_LOG_ODDS)
         .selectExpr("word", "best.*", "precision / (1 + exp(-best.log_odds)) AS weight")
     )

@@ -83,6 +83,14 @@ def test_planted_terms_are_learnt_but_not_the_words_of_a_much_copied_text(spark)
     assert score(corpus.prose(400, 200), lexicon) == 0
 
 
+def test_a_toxic_text_with_a_third_of_the_rows_does_not_taint_its_ordinary_words(spark):
+    kin = ["garden", "gardens", "gardener"]
+    clean = [f"{corpus.prose(seed, 20)} {kin[seed % 3] * (seed % 4 == 0)}" for seed in range(400)]
+    docs = corpus.documents(spark, enumerate(clean + [f"grobnik {' '.join(kin)}"] * 200))
+    lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id >= 400) AS toxic"))
+    assert set(lexicon.weights) == {"grobnik"}
+
+
 def test_odd_rows_are_each_scored_and_only_toxic_ones_dropped(spark, odd_docs):
     insult = corpus.with_clashing_columns(corpus.documents(spark, [(None, "You m0ron", None)]))
     docs = odd_docs.union(insult)
