@@ -148,7 +148,8 @@ class Mixture:
     def _key(self) -> Column:
         """What tells documents apart, with a hash first so that it orders them at random."""
         content = F.xxhash64(F.lit(self._rule.seed), doc_id(), "source", "text")
-        return F.struct(content.alias("hash"), doc_id()).alias("key")
+        # With the very type that a stored key has, a join on it needs no second shuffle of texts.
+        return F.struct(content, doc_id()).cast("struct<hash: long, doc_id: long>").alias("key")
 
     def _slots(self) -> DataFrame:
         """One row per block of the mix, made by tasks from one row per shard and source."""
