@@ -13,8 +13,9 @@ from __future__ import annotations
 import functools
 import math
 import string
+from collections import OrderedDict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from barmill.llm import tasks
 from barmill.runtime import materialize, scratch_scope, session_settings
 
 _SEPARATOR = "-"
+_RECENT_TEXTS = 2**15
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -62,7 +64,7 @@ class IMatch:
     def __init__(self, docs: DataFrame, rule: IMatchRule = IMatchRule()) -> None:
         self._spark, self._rule = docs.sparkSession, rule
         self.lexicon = _terms_in_band(docs, rule)
-        self._shared_lexicon = self._spark.sparkContext.broadcast(self.lexicon)
+        self._signer = self._spark.sparkContext.broadcast(_Signer(self.lexicon, rule))
 
     def fingerprint(self, text: Column | str = "text") -> Column:
         """The signatures of any text column, in hexadecimal and joined by dashes.
@@ -70,10 +72,8 @@ class IMatch:
         A subset that holds no term of the text has an empty signature. Null texts and those without
         terms have only such signatures. Equal texts always have equal fingerprints.
         """
-        lexicon, rule = self._shared_lexicon, self._rule
-        return tasks.map_texts(
-            self._spark, lambda texts: _fingerprints(texts, lexicon.value, rule), "string", text
-        )
+        signer = self._signer
+        return tasks.map_texts(self._spark, lambda texts: signer.value(texts), "string", text)
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """From two fingerprints, an estimate of the share of terms that the texts have in common.
@@ -130,6 +130,24 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator:
         yield terms.view(np.int64), counts
 
 
+@dataclass
+class _Signer:
+    """What is broadcast. A Python worker does not sign a text again that it has lately seen."""
+
+    lexicon: np.ndarray
+    rule: IMatchRule
+    recent: OrderedDict[bytes, str] = field(default_factory=OrderedDict)
+
+    def __call__(self, texts: list[bytes]) -> list[str]:
+        digests = list(map(xxhash.xxh3_128_digest, texts))
+        if new := {key: text for key, text in zip(digests, texts) if key not in self.recent}:
+            self.recent.update(zip(new, _fingerprints(list(new.values()), self.lexicon, self.rule)))
+        found = [self.recent[key] for key in digests]
+        while len(self.recent) > _RECENT_TEXTS:
+            self.recent.popitem(last=False)
+        return found
+
+
 def _fingerprints(texts: list[bytes], lexicon: np.ndarray, rule: IMatchRule) -> Iterator[str]:
     per_text = [term_hashes(text) for text in texts]
     terms = np.concatenate(per_text)
