@@ -25,7 +25,7 @@ ID_BYTES = 4
 
 _PIECES = "doc_id long, piece int, start long, length long, doc_tokens long, ids binary"
 _ROW_BYTES = 200
-_WHITE_SPACE_PROBE = b" It's  one,\ttwo\n\n3 4\r\n\x0b\x0cfive . "
+_PROBE = b" It's  one,\tTwo\n\n3 4\r\n\x0b\x0cFIVE. sixtieths . "
 
 
 def pack_documents(
@@ -66,8 +66,9 @@ def binary_lengths(n_tokens: int, max_length: int) -> list[int]:
 def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its packed ids, for a tokenizer given as JSON.
 
-    A tokenizer that drops white space encodes each word on its own. Words recur so often that
-    remembering their ids is several times faster. Any other tokenizer gets whole texts.
+    A tokenizer that lower-cases, drops white space and splits off punctuation encodes each word on
+    its own. Words recur so often that remembering their ids is several times faster, and a plain
+    word can go straight to its model. Any other tokenizer, as told by a probe, gets whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -77,13 +78,20 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
         ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    known_words = tasks.WordMemo(encode)
+    def encode_word(word: bytes) -> bytes:
+        if word.isalpha():
+            ids = [token.id for token in model.tokenize(word.lower().decode())]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
+            return known_words[word[:-1]] + known_words[word[-1:]]
+        return encode(word)
+
+    model, known_words = tokenizer.model, tasks.WordMemo(encode_word)
 
     def encode_words(text: bytes) -> bytes:
         return b"".join(map(known_words.__getitem__, text.split()))
 
-    drops_white_space = encode_words(_WHITE_SPACE_PROBE) == encode(_WHITE_SPACE_PROBE)
-    return encode_words if drops_white_space else encode
+    return encode_words if encode_words(_PROBE) == encode(_PROBE) else encode
 
 
 def _cut(
