@@ -1,11 +1,12 @@
 """Exact deduplication: every distinct text gets one owner, found in Patricia tries.
 
-1. Each scan task merges its own copies in a trie and stores one *claim* per distinct text.
+1. Each scan task merges its own copies in a trie and makes one *claim* per distinct text.
 2. Claims are shuffled by length and content hash, without their lists of members. However often a
    text is copied, it travels about once per scan task.
 3. Each partition inserts the whole texts into a trie, whose terminals settle the owners. Hashes
    only route the texts, so a collision merges nothing.
-4. The verdict on each claim is joined back to its members.
+4. For a report on every row, the verdict on each claim is joined back to its members. Dropping
+   the copies takes only the owners, so it stores no claims.
 """
 
 from __future__ import annotations
@@ -13,21 +14,22 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Iterator
-from typing import Literal
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import tasks
-from barmill.llm.frames import doc_id, drop_losers
+from barmill.llm.frames import RANK, Keep, doc_id, in_order, keep_winners, row_rank
 from barmill.llm.radix_trie import Terminal, merge_all, merge_nearby
 from barmill.runtime import materialize, scratch_folder, scratch_scope
 from barmill.sources import parquet
 
-_CLAIMS = "route binary, text binary, smallest long, copies long, members array<long>"
-_VERDICTS = "claims array<long>, smallest long, group_size long, digest binary"
+MAX_TRIE_BYTES = 2**26
+
+_CLAIMS = f"route binary, text binary, rank {RANK}, copies long, members array<long>"
+_VERDICTS = f"claims array<long>, rank {RANK}, group_size long, digest binary"
 
 # A trie key is the route (hash and length in hexadecimal) and then the text. Starting with the
 # hash makes the subtrees, which are the units of spilling, equally heavy.
@@ -36,9 +38,9 @@ _ROUTE_LENGTH = 24
 
 def find_owners(
     docs: DataFrame,
-    keep: Literal["smallest", "largest"] = "smallest",
+    keep: Keep = "smallest",
     ignore_case: bool = False,
-    max_trie_bytes: int = 2**26,
+    max_trie_bytes: int = MAX_TRIE_BYTES,
 ) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept and the text's SHA-256 ``digest``.
 
@@ -47,48 +49,53 @@ def find_owners(
     row counts towards ``group_size``, and repeats of the owner's row are all marked as kept. A null
     id owns only a group that has no other. A task's trie takes about ``max_trie_bytes`` at most.
     """
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-
-    def ranked(identifier: Column) -> Column:
-        # Terminals hold smallest identifiers. The complement reverses the order and undoes itself.
-        return F.bitwise_not(identifier) if keep == "largest" else identifier
-
-    spark = docs.sparkSession
+    spark, claims = docs.sparkSession, _claims(docs, keep, ignore_case, max_trie_bytes)
+    keep_id = in_order(F.col("rank.number"), keep)
     result_folder = scratch_folder(spark, "owners")
     # The claims hold every distinct text, so they are removed as soon as the owners are known.
     with scratch_scope(spark):
-        claim = functools.partial(_claim, ignore_case=ignore_case, max_bytes=max_trie_bytes)
-        claims = tasks.map_batches(docs.select(ranked(doc_id()), tasks.utf8()), claim, _CLAIMS)
         claims = materialize(claims.withColumn("claim", F.monotonically_increasing_id()), "claims")
-
-        spill_folder = scratch_folder(spark, "subtrees")
-        settle = functools.partial(_settle, max_bytes=max_trie_bytes, spill_folder=spill_folder)
-        verdicts = tasks.map_batches(claims.drop("members").repartition("route"), settle, _VERDICTS)
-        verdicts = verdicts.withColumn("claim", F.explode("claims")).drop("claims")
-
-        members = claims.select("claim", "members").join(verdicts, "claim")
-        owners = members.withColumn("member", F.explode("members")).select(
-            ranked(F.col("member")).alias("doc_id"),
-            ranked(F.col("smallest")).alias("keep_id"),
+        verdicts = _verdicts(claims, max_trie_bytes).withColumn("claim", F.explode("claims"))
+        members = claims.select("claim", "members").join(verdicts.drop("claims"), "claim")
+        owners = members.withColumn("doc_id", F.explode("members")).select(
+            "doc_id",
+            keep_id.alias("keep_id"),
             "group_size",
-            F.col("member").eqNullSafe(F.col("smallest")).alias("kept"),
+            F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
             "digest",
         )
         return parquet.store(owners, result_folder)
 
 
 def drop_exact_duplicates(
-    docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest", ignore_case: bool = False
+    docs: DataFrame,
+    keep: Keep = "smallest",
+    ignore_case: bool = False,
+    max_trie_bytes: int = MAX_TRIE_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs`` that own their text, each once. Rows without an id stay as well."""
-    return drop_losers(docs, find_owners(docs, keep, ignore_case))
+    """Exactly one row of ``docs`` for each group that :func:`find_owners` finds: its owner.
+
+    Rows that share an id or have none are each judged by their own text.
+    """
+    claims = _claims(docs, keep, ignore_case, max_trie_bytes).withColumn("claim", F.lit(0))
+    return keep_winners(docs, _verdicts(claims, max_trie_bytes), keep)
+
+
+def _claims(docs: DataFrame, keep: Keep, ignore_case: bool, max_bytes: int) -> DataFrame:
+    claim = functools.partial(_claim, ignore_case=ignore_case, max_bytes=max_bytes)
+    return tasks.map_batches(docs.select(doc_id(), row_rank(keep), tasks.utf8()), claim, _CLAIMS)
+
+
+def _verdicts(claims: DataFrame, max_bytes: int) -> DataFrame:
+    spill_folder = scratch_folder(claims.sparkSession, "subtrees")
+    settle = functools.partial(_settle, max_bytes=max_bytes, spill_folder=spill_folder)
+    return tasks.map_batches(claims.drop("members").repartition("route"), settle, _VERDICTS)
 
 
 def _claim(batches: Iterator[pa.RecordBatch], ignore_case: bool, max_bytes: int) -> Iterator:
     entries = (
-        (_trie_key(text.lower() if ignore_case else text), Terminal(identifier, 1, [identifier]))
-        for identifier, text in tasks.records(batches)
+        (_trie_key(text.lower() if ignore_case else text), Terminal((*rank.values(),), 1, [member]))
+        for member, rank, text in tasks.records(batches)
     )
     for chunk in tasks.chunked(merge_nearby(entries, max_bytes), _key_length):
         claims = [
@@ -100,8 +107,8 @@ def _claim(batches: Iterator[pa.RecordBatch], ignore_case: bool, max_bytes: int)
 
 def _settle(batches: Iterator[pa.RecordBatch], max_bytes: int, spill_folder: str) -> Iterator:
     entries = (
-        (route + text, Terminal(smallest, copies, [claim]))
-        for route, text, smallest, copies, claim in tasks.records(batches)
+        (route + text, Terminal((*rank.values(),), copies, [claim]))
+        for route, text, rank, copies, claim in tasks.records(batches)
     )
     for chunk in tasks.chunked(merge_all(entries, max_bytes, spill_folder), _key_length):
         verdicts = [

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.rows import first_rows
+from barmill.runtime import materialize
+
+RANK = "struct<lacks_id: boolean, number: long, text_hash: long>"
+
+Keep = Literal["smallest", "largest"]
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -33,12 +40,27 @@ def one_row_per(keyed: DataFrame, *key: str) -> DataFrame:
     return first_rows(keyed, key, [details])
 
 
-def drop_losers(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Apply ``verdicts`` (doc_id, kept) to ``docs``, keeping all its columns.
+def in_order(identifier: Column, keep: Keep) -> Column:
+    """A number that is lowest for the id to ``keep``. Applied again, it gives the id back."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    return F.bitwise_not(identifier) if keep == "largest" else identifier
+
+
+def row_rank(keep: Keep = "smallest") -> Column:
+    """A ``rank`` that names a row, and is lowest for the one that stays of a group.
+
+    Rows without an id come last. The text's hash tells apart rows that share an id or have none.
+    """
+    rank = F.struct(doc_id().isNull(), in_order(doc_id(), keep), F.xxhash64(whole_text()))
+    # With the very type that a stored rank has, a join on it needs no second shuffle of texts.
+    return rank.cast(RANK).alias("rank")
+
+
+def keep_winners(docs: DataFrame, winners: DataFrame, keep: Keep = "smallest") -> DataFrame:
+    """One row of ``docs``, with all its columns, for each :func:`row_rank` in ``winners``.
 
-    An id goes only if none of its rows is kept, and a row without an id cannot be named and stays,
-    so no text is lost to a faulty id. Rows that repeat both id and text are reduced to one.
+    Rows that repeat both id and text are reduced before the shuffle, so no key can be hot.
     """
-    losers = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
-    keyed = docs.select(doc_id(), F.xxhash64(whole_text()).alias("key"), packed_row(docs))
-    return one_row_per(keyed.join(losers, "doc_id", "left_anti"), "doc_id", "key").select("row.*")
+    ranked = one_row_per(docs.select(row_rank(keep), packed_row(docs)), "rank")
+    return ranked.join(materialize(winners.select("rank"), "winners"), "rank").select("row.*")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from barmill.sources import filesystem
 
 # Roughly what Python spends on a key's nodes and terminal, and on one member of a terminal.
-_KEY_BYTES = 500
+_KEY_BYTES = 600
 _MEMBER_BYTES = 40
 
 
@@ -20,14 +20,13 @@ _MEMBER_BYTES = 40
 class Terminal:
     """What is known of one distinct string: its smallest identifier, copies and claimants."""
 
-    smallest: int | None
+    smallest: int | tuple
     copies: int
     members: list
 
     def absorb(self, other: Terminal) -> None:
-        """Add what is known of further copies. A missing identifier is never the smallest."""
-        if self.smallest is None or (other.smallest is not None and other.smallest < self.smallest):
-            self.smallest = other.smallest
+        """Add what is known of further copies."""
+        self.smallest = min(self.smallest, other.smallest)
         self.copies += other.copies
         self.members += other.members
 

@@ -15,16 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm import bit_slices, tasks
 from barmill.llm.components import connected_components
-from barmill.llm.frames import doc_id, drop_losers
+from barmill.llm.frames import doc_id, keep_winners, row_rank
 from barmill.operators.rows import union_by_name
 from barmill.runtime import materialize, small_frame
 
 SHINGLE_SEED = 42
+BUCKET_SIZE = 4096
 
 _SHINGLES_AT_ONCE = 2**15
 _FINGERPRINTS_AT_ONCE = 2**14
@@ -59,39 +60,52 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     0 and link like any other. Repeated rows are repeated in the result. Rows without an id link
     too, and a component that has only such rows has a null name.
     """
-    fingerprint = tasks.map_texts(
-        docs.sparkSession, lambda texts: [simhash(text, shingle_words) for text in texts], "long"
-    )
-    signed = materialize(docs.select(doc_id(), fingerprint.alias("fingerprint")), "simhashes")
-    return group_fingerprints(signed, radius)
+    signed = docs.select(doc_id(), _fingerprint(docs.sparkSession, shingle_words))
+    return group_fingerprints(materialize(signed, "simhashes"), radius)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The row of ``docs`` with the smallest id in each component. Rows without an id stay too."""
-    groups = find_near_duplicates(docs, shingle_words, radius)
-    return drop_losers(docs, groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    """Exactly one row of ``docs`` for each component: that with the smallest id.
+
+    Rows that share an id or have none are each judged by their own text. One without an id stays
+    only if its component has no other kind.
+    """
+    signed = docs.select(row_rank(), _fingerprint(docs.sparkSession, shingle_words))
+    lowest = F.min("rank").alias("rank")
+    labelled = _with_components(signed.groupBy("fingerprint").agg(lowest), radius, BUCKET_SIZE)
+    return keep_winners(docs, labelled.groupBy("component").agg(lowest))
 
 
-def group_fingerprints(signed: DataFrame, radius: int = 3, bucket_size: int = 4096) -> DataFrame:
+def group_fingerprints(
+    signed: DataFrame, radius: int = 3, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Add ``component_id`` to a table of (doc_id, fingerprint).
 
     ``bucket_size`` is the most fingerprints compared in one place. It never changes the result.
     """
+    distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    labelled = materialize(_with_components(distinct, radius, bucket_size), "components")
+    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Spark can split the hot key of a join only if both sides are plain scans, so this is stored.
+    named = labelled.join(materialize(names, "component-names"), "component")
+    return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _fingerprint(spark: SparkSession, shingle_words: int) -> Column:
+    sign = functools.partial(simhash, shingle_words=shingle_words)
+    return tasks.map_texts(spark, lambda texts: map(sign, texts), "long").alias("fingerprint")
+
+
+def _with_components(distinct: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+    """Label each distinct ``fingerprint`` with one fingerprint of its ``component``."""
     if not 0 <= radius < 64 or bucket_size < 2**radius:
         raise ValueError("the radius must be from 0 to 63, and bucket_size at least 2**radius")
-    distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = materialize(distinct, "distinct-simhashes")
     buckets = _buckets(distinct.select("fingerprint"), radius, bucket_size)
     span = functools.partial(_spanning_links, radius=radius)
     linked = connected_components(tasks.map_batches(buckets, span, "left long, right long"))
-
     labelled = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    labelled = materialize(labelled, "components")
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    # Spark can split the hot key of a join only if both sides are plain scans, so this is stored.
-    named = labelled.join(materialize(names, "component-names"), "component")
-    return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:

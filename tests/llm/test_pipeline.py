@@ -64,7 +64,7 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, planted
 def test_odd_rows_pass_through_every_stage(spark, odd_docs, planted_dir, tmp_path):
     results = run_stages(spark, odd_docs, planted_dir, tmp_path)
     assert ids(results["toxicity"]) == ids(corpus.odd_rows())
-    kept = [2, 4, 6, 7, 8, 9, 10, 10, None, None, 2**63 - 1, 11, 12]
+    kept = [2, 4, 6, 7, 8, 9, 10, 10, None, 2**63 - 1, 11, 12]
     assert ids(results["simhash_near_dedup"]) == Counter(kept)
     assert set(ids(results["packing"])) == set(ids(results["mixing"])) == set(kept) - {2}
 

@@ -96,5 +96,13 @@ def test_odd_rows_each_get_a_fingerprint_and_a_component(odd_docs):
     assert Counter((key, signed % 2**64, name) for key, signed, name in found) == Counter(expected)
 
 
+def test_one_row_of_each_component_stays_whatever_the_ids(spark):
+    rows = [(1, "a b"), (2, "A  b"), (2, "c d"), (3, "e f"), (3, "e\nf"), (None, "a B")]
+    rows += [(None, "g h"), (None, "G H"), (None, "i j")]
+    kept = simhash.drop_near_duplicates(corpus.documents(spark, rows)).collect()
+    expected = [(1, "a"), (2, "c"), (3, "e"), (None, "g"), (None, "i")]
+    assert Counter((row.doc_id, row.text[0].lower()) for row in kept) == Counter(expected)
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert simhash.find_near_duplicates(no_docs).collect() == []
