@@ -31,12 +31,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep one row with the largest id. Distinct rows without an id stay too."""
+    """Of equal texts, keep exactly one row: that with the largest id, a null id coming last."""
     return drop_exact_duplicates(docs, **settings.EQUAL_TEXTS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of linked texts, keep one row with the smallest id. Distinct rows without an id stay too."""
+    """Of linked texts, keep exactly one row: that with the smallest id, a null id coming last."""
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.BIT_RADIUS)
 
 
