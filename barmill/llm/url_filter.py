@@ -29,7 +29,8 @@ class MiningRule:
 
     It must occur in ``min_count`` unwanted URLs, which make up ``min_support`` of all labelled ones
     and ``min_confidence`` of those that hold it. FP-growth lists every subset of a frequent basket,
-    so a basket holds the ``basket_size`` most telling tokens of its URL. Matching uses all tokens.
+    so a basket holds the ``basket_size`` most telling tokens of its URL. The rules that it proposes
+    are then counted, and later matched, on all tokens.
     """
 
     min_support: float = 0.002
@@ -71,7 +72,7 @@ def curated_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame
 
 
 def mine_rules(labelled: DataFrame, rule: MiningRule = MiningRule()) -> DataFrame:
-    """Blocking rules (tokens, support, confidence, index_token) from rows of (url, unwanted).
+    """Blocking rules (tokens, index_token, support, confidence) from rows of (url, unwanted).
 
     A repeated example counts once, and those with a null are ignored. No examples give no rules.
     A rule that only narrows another is dropped. Each is indexed under its rarest token.
@@ -91,11 +92,17 @@ def mine_rules(labelled: DataFrame, rule: MiningRule = MiningRule()) -> DataFram
     items = F.when(F.col("unwanted"), F.array_append(best, _UNWANTED)).otherwise(best)
     baskets = postings.join(frequent, "token").groupBy("url", "unwanted").agg(items.alias("items"))
     baskets = materialize(baskets.select("items"), "url-baskets")
-    found = _associations(baskets, n_examples, min_count, rule.min_confidence)
+    proposed = _associations(baskets, min_count, rule.min_confidence)
 
-    by_token = found.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    by_token = proposed.withColumn("token", F.explode("tokens")).join(frequent, "token")
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("index_token")
-    indexed = materialize(by_token.groupBy(*found.columns).agg(rarest), "url-candidates")
+    proposed = materialize(by_token.groupBy("tokens").agg(rarest), "url-proposals")
+    holders = _matches(examples.selectExpr("unwanted", "tokens AS held"), proposed)
+    counted = holders.groupBy("tokens", "index_token").agg(
+        (F.count_if("unwanted") / n_examples).alias("support"),
+        (F.count_if("unwanted") / F.count("*")).alias("confidence"),
+    )
+    indexed = materialize(counted.where(F.col("confidence") >= rule.min_confidence), "url-counts")
     within = _matches(indexed.select(F.col("tokens").alias("held")), indexed)
     narrower = within.where(F.size("held") > F.size("tokens")).select(F.col("held").alias("tokens"))
     return materialize(indexed.join(narrower, "tokens", "left_anti"), "url-rules")
@@ -133,21 +140,16 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(whole_text(url), _PARTS, group)
 
 
-def _associations(
-    baskets: DataFrame, n_examples: int, min_count: float, min_confidence: float
-) -> DataFrame:
-    """The token sets that imply the label, with their support among all examples."""
+def _associations(baskets: DataFrame, min_count: float, min_confidence: float) -> DataFrame:
+    """The sorted sets of ``tokens`` that imply the label."""
     n_baskets = baskets.count()
     if n_baskets < max(min_count, 1):
-        return baskets.limit(0).selectExpr("items AS tokens", "0D AS support", "0D AS confidence")
+        return baskets.limit(0).selectExpr("items AS tokens")
     # FP-growth rounds the share up to a count again, so it is lowered by more than rounding error.
     min_share = min_count / n_baskets * (1 - 1e-12)
     model = FPGrowth(minSupport=min_share, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.array_contains("consequent", _UNWANTED)).select(
-        F.sort_array("antecedent").alias("tokens"),
-        (F.round(F.col("support") * n_baskets) / n_examples).alias("support"),
-        "confidence",
-    )
+    blocking = model.associationRules.where(F.array_contains("consequent", _UNWANTED))
+    return blocking.select(F.sort_array("antecedent").alias("tokens"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -92,6 +92,14 @@ def test_many_tokens_that_always_come_together_do_not_swamp_the_mining(spark):
     assert [len(row.tokens) for row in rules.collect()] == [1] * 6
 
 
+def test_tokens_that_are_crowded_out_of_a_basket_still_count_against_a_rule(spark):
+    kinds = [("bets/odds", True, 200), ("bets/odds/free", False, 30), ("free", True, 10)]
+    rows = [(f"x:///{path}/{n}", label) for path, label, count in kinds for n in range(count)]
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED), MiningRule(basket_size=2))
+    found = {" ".join(row.tokens): row.confidence for row in rules.collect()}
+    assert found == {"path:bets": 200 / 230, "path:odds": 200 / 230}
+
+
 def test_no_labels_give_no_rules(spark):
     assert mine_rules(spark.createDataFrame([], LABELLED)).isEmpty()
 
