@@ -48,7 +48,7 @@ _DETECTORS = (
     _Detector("card", parsers.card, marks=string.digits),
     _Detector("phone", parsers.phone, marks=[f"+{digit}" for digit in string.digits]),
     _Detector("veiled_email", parsers.email, marks=["[at]", "(at)", " [at] ", " (at) "]),
-    _Detector("ipv6", parsers.ipv6, marks=["::"]),
+    _Detector("ipv6", parsers.ipv6, marks=[":"]),
     _Detector("login", parsers.login, marks=["://"]),
     _Detector("local_phone", parsers.local_phone, cues=["tel", "phone", "mobile", "fax"]),
     _Detector("iban", parsers.iban, cues=["iban"]),

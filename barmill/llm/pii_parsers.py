@@ -18,7 +18,8 @@ _MAILBOX = _ALPHANUMERIC | set("._%+-")
 _DIALLED = _DIGITS | set(" ().-")
 _USER_INFO = _MAILBOX | set(":~!$&*=")
 _SECRET = _ALPHANUMERIC | set("_-+/=!@#$%^&*")
-_IPV6 = frozenset(string.hexdigits + ":.")
+_HEXADECIMAL = frozenset(string.hexdigits)
+_IPV6 = _HEXADECIMAL | set(":.")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
 
 
@@ -73,8 +74,12 @@ def login(text: str, start: int, end: int, floor: int) -> Reading:
 
 
 def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
-    """From a double colon: a shortened IPv6 address with three or more groups."""
-    first, last = _skip_back(text, start, _IPV6, floor), _skip(text, end, _IPV6)
+    """From a colon: an IPv6 address, in full or shortened to no fewer than three groups."""
+    first = _skip_back(text, start, _HEXADECIMAL, floor)
+    if text[first - 1 : first].isalnum() or (first == start and not text.startswith(":", end)):
+        # This colon only ends a label such as "host:", and an address may well follow it.
+        return Reading(start, end, False)
+    last = _skip(text, end, _IPV6)
     address = text[first:last].rstrip(".")
     try:
         ipaddress.IPv6Address(address)

@@ -58,6 +58,8 @@ def test_the_base_kinds_equal_their_patterns_on_random_text():
     [
         ("😀 ann [at] mail.test!", "😀 <veiled_email>!"),
         ("from 2001:db8::8a2e:7334.", "from <ipv6>."),
+        ("host:2001:db8:0:0:0:8a2e:370:7334, up", "host:<ipv6>, up"),
+        ("source:2001:db8::1 and ::ffff:0:1", "source:<ipv6> and <ipv6>"),
         ("ftp://ann:s3cret@host/x", "ftp://<login>@host/x"),
         ("Tel: (030) 555-0100.", "Tel: <local_phone>."),
         ("IBAN: GB82 WEST 1234 5698 7654 32 BIC", "IBAN: <iban> BIC"),
@@ -76,6 +78,7 @@ def test_cues_and_schemes_lead_to_further_spans(text, masked):
     [
         "hotel 5550100, a token of 12345678 thanks, password: forgotten, account 12",
         "IBAN GB82 WEST 1234 5698 7654 33, https://host.test/a@b, std::vector, 3 down the Street",
+        "at 12:30:45, ratio 3:2, add: a cafe, 00:1a:2b:3c:4d:5e",
         "1.2.3.256 and 4111 1111 1111 1112 and " + "0" * 5_000 + "256.1.1.1",
     ],
 )
