@@ -7,8 +7,9 @@ number of rules. Everything runs in the JVM.
 
 from __future__ import annotations
 
+import functools
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -29,8 +30,8 @@ class MiningRule:
 
     It must occur in ``min_count`` unwanted URLs, which make up ``min_support`` of all labelled ones
     and ``min_confidence`` of those that hold it. FP-growth lists every subset of a frequent basket,
-    so a basket holds the ``basket_size`` most telling tokens of its URL. The rules that it proposes
-    are then counted, and later matched, on all tokens.
+    so baskets of more than ``basket_size`` tokens are searched by joins instead. That size divides
+    the work, and has no effect on which rules are found.
     """
 
     min_support: float = 0.002
@@ -87,12 +88,22 @@ def mine_rules(labelled: DataFrame, rule: MiningRule = MiningRule()) -> DataFram
     )
     frequent = materialize(counts.where(F.col("n_unwanted") >= min_count), "url-tokens")
 
-    telling = F.struct((F.col("n_unwanted") / F.col("n_urls")).alias("rate"), "token")
-    best = F.slice(F.sort_array(F.collect_list(telling), asc=False)["token"], 1, rule.basket_size)
-    items = F.when(F.col("unwanted"), F.array_append(best, _UNWANTED)).otherwise(best)
-    baskets = postings.join(frequent, "token").groupBy("url", "unwanted").agg(items.alias("items"))
-    baskets = materialize(baskets.select("items"), "url-baskets")
-    proposed = _associations(baskets, min_count, rule.min_confidence)
+    # A token that is a rule alone is in no other, since that would only narrow it.
+    is_rule = F.col("n_unwanted") / F.col("n_urls") >= rule.min_confidence
+    by_url = postings.join(frequent.where(~is_rule), "token").groupBy("url", "unwanted")
+    baskets = by_url.agg(
+        F.sort_array(F.collect_list("token")).alias("held"),
+        (F.count("*") > rule.basket_size).alias("is_long"),
+    )
+    baskets = materialize(baskets.drop("url"), "url-baskets")
+    # A rule that no long unwanted basket holds has all its support, and at least its confidence,
+    # among the short ones. So the two searches together miss none.
+    proposals = [
+        frequent.where(is_rule).select(F.array("token").alias("tokens")),
+        _associations(baskets.where("NOT is_long"), min_count, rule.min_confidence),
+        *_long_associations(baskets, min_count, rule.min_confidence),
+    ]
+    proposed = functools.reduce(DataFrame.union, proposals)
 
     by_token = proposed.withColumn("token", F.explode("tokens")).join(frequent, "token")
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("index_token")
@@ -142,6 +153,8 @@ def _part(url: Column | str, group: int) -> Column:
 
 def _associations(baskets: DataFrame, min_count: float, min_confidence: float) -> DataFrame:
     """The sorted sets of ``tokens`` that imply the label."""
+    items = F.when(F.col("unwanted"), F.array_append("held", _UNWANTED)).otherwise(F.col("held"))
+    baskets = baskets.select(items.alias("items"))
     n_baskets = baskets.count()
     if n_baskets < max(min_count, 1):
         return baskets.limit(0).selectExpr("items AS tokens")
@@ -152,6 +165,56 @@ def _associations(baskets: DataFrame, min_count: float, min_confidence: float) -
     return blocking.select(F.sort_array("antecedent").alias("tokens"))
 
 
+def _long_associations(
+    baskets: DataFrame, min_count: float, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Size by size, the smallest sets of ``tokens`` in a long unwanted basket that imply the label.
+
+    Sets are counted on all baskets, and grow by one token until none is left. A set is given up if
+    one of its tokens rules out no wanted URL: any rule that holds it is as good without that token.
+    Tokens that come together, or that nest like those of a path, therefore end at pairs.
+    """
+    if baskets.where("is_long AND unwanted").isEmpty():
+        return
+    totals = [F.sum(name).alias(name) for name in ("n_unwanted", "n_wanted", "n_long")]
+    is_rule = F.col("n_unwanted") / (F.col("n_unwanted") + F.col("n_wanted")) >= min_confidence
+    # A branch stands for the baskets that hold ``tokens`` and go on with the same ``rest``.
+    branches = baskets.groupBy(F.col("held").alias("rest")).agg(
+        F.count_if("unwanted").alias("n_unwanted"),
+        F.count_if(~F.col("unwanted")).alias("n_wanted"),
+        F.count_if(F.col("unwanted") & F.col("is_long")).alias("n_long"),
+    )
+    branches = _grown(branches.withColumn("tokens", F.array().cast("array<string>")))
+    growing = materialize(branches.groupBy("tokens").agg(*totals), "url-sets")
+    while not growing.isEmpty():
+        alive = branches.where("size(rest) > 0").join(growing, "tokens", "left_semi")
+        branches = _grown(materialize(alive.groupBy("tokens", "rest").agg(*totals), "url-branches"))
+        sets = branches.groupBy("tokens").agg(*totals)
+        sets = sets.where((F.col("n_unwanted") >= min_count) & (F.col("n_long") > 0))
+        sets = materialize(_needing_every_token(sets, growing), "url-sets")
+        yield sets.where(is_rule).select("tokens")
+        growing = sets.where(~is_rule)
+
+
+def _grown(branches: DataFrame) -> DataFrame:
+    """Each branch once for each token of its ``rest``, with that token added to its ``tokens``."""
+    steps = branches.select("*", F.posexplode("rest").alias("at", "token"))
+    moved = {
+        "tokens": F.array_append("tokens", F.col("token")),
+        "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
+    }
+    return steps.withColumns(moved).drop("at", "token")
+
+
+def _needing_every_token(sets: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The ``sets`` that, less any one token, are among ``smaller`` and in more wanted URLs."""
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    wider = smaller.selectExpr("tokens AS part", "n_wanted AS n_wider")
+    compared = sets.withColumn("part", F.explode(parts)).join(wider, "part")
+    needed = compared.where("n_wider > n_wanted").groupBy(*sets.columns).count()
+    return needed.where(F.col("count") == F.size("tokens")).drop("count")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules whose tokens are all among those it has ``held``."""
     probes = rows.withColumn("index_token", F.explode("held"))

@@ -89,7 +89,7 @@ def test_many_tokens_that_always_come_together_do_not_swamp_the_mining(spark):
     path = "/".join(f"word{number}" for number in range(60))
     rows = [(f"x://spam/{path}/{n}", True) for n in range(20)] + [("x://fine/", False)]
     rules = mine_rules(spark.createDataFrame(rows, LABELLED), MiningRule(basket_size=6))
-    assert [len(row.tokens) for row in rules.collect()] == [1] * 6
+    assert [len(row.tokens) for row in rules.collect()] == [1] * 61
 
 
 def test_tokens_that_are_crowded_out_of_a_basket_still_count_against_a_rule(spark):
@@ -100,6 +100,45 @@ def test_tokens_that_are_crowded_out_of_a_basket_still_count_against_a_rule(spar
     assert found == {"path:bets": 200 / 230, "path:odds": 200 / 230}
 
 
+@pytest.mark.parametrize("basket_size", [0, 10, 13])
+def test_long_urls_give_the_same_rules_as_counting_every_token_set(spark, basket_size):
+    rng, noise = random.Random(2), [f"word{number}" for number in range(11)]
+    kinds = [
+        ([*noise, "free", "download"], True, 4),
+        (["free", "download"], True, 4),
+        (noise, False, 12),
+        (["free"], False, 60),
+        (["download"], False, 60),
+        *[(rng.sample(noise, rng.randrange(3, 9)), rng.random() < 0.9, 6) for _ in range(40)],
+    ]
+    urls = [("/".join(words), label) for words, label, count in kinds for _ in range(count)]
+    rows = [(f"x:///{path}/{number}", label) for number, (path, label) in enumerate(urls)]
+    rows += [(f"x:///{word}/0/{number}", False) for word in noise for number in range(30)]
+    holding, unwanted = Counter({frozenset([f"path:{word}"]): 30 for word in noise}), Counter()
+    for words, label, count in kinds:
+        for size in range(1, len(words) + 1):
+            for tokens in itertools.combinations([f"path:{word}" for word in words], size):
+                holding[frozenset(tokens)] += count
+                unwanted[frozenset(tokens)] += count * label
+    passing = {s for s, n in unwanted.items() if n >= 5 and n / holding[s] >= 0.8}
+    smallest = {s for s in passing if not any(other < s for other in passing)}
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED), MiningRule(basket_size=basket_size))
+    found = {frozenset(row.tokens): (row.support, row.confidence) for row in rules.collect()}
+    assert found == {s: (unwanted[s] / len(rows), unwanted[s] / holding[s]) for s in smallest}
+    assert frozenset(["path:free", "path:download"]) in found
+
+
+def test_harmless_looking_tokens_make_a_rule_at_the_end_of_a_deep_path(spark):
+    folders, words = [f"word{number}" for number in range(40)], ["download", "free", "movie"]
+    deep = ["/".join(folders[:depth]) for depth in range(1, 41)]
+    paths = [(f"{deep[-1]}/{'-'.join(words)}", True), *[(path, False) for path in deep]]
+    paths += [("-".join(pair), False) for pair in itertools.combinations(words, 2)] * 50
+    paths += [(f"{deep[-1]}/{a}-{b}", False) for a, b in itertools.combinations(words, 2)]
+    rows = [(f"x:///{path}/{number}", label) for number, (path, label) in enumerate(paths * 5)]
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert [row.tokens for row in rules.collect()] == [[f"path:{word}" for word in words]]
+
+
 def test_no_labels_give_no_rules(spark):
     assert mine_rules(spark.createDataFrame([], LABELLED)).isEmpty()
 
