@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import tasks
+from barmill.llm.components import connected_components
 from barmill.llm.frames import doc_id
 from barmill.llm.toxicity import Lexicon, plain_spelling, tokens
-from barmill.operators.rows import first_rows
 from barmill.runtime import materialize, scratch_scope
 
 # The beliefs behind a term's weight: how many words are abusive, and how often a text with such a
@@ -31,9 +31,16 @@ _MAX_SHARE_OF_CLEAN_TEXTS = 0.003
 _MIN_LOG_ODDS = -2.0
 _STEM_LETTERS = 5
 _MIN_FAMILY_WORDS = 3
-_VOTES_PER_TEXT = 3
 _LONGEST_TERM = 64
 
+# Among thousands of rare words, some fall into two or three toxic texts by chance.
+_MIN_DISTINCT_TEXTS = 4
+
+# Texts with this share of their words in common are copies. Bands of MinHashes find them.
+_COPY_LIKENESS = 0.7
+_BANDS = 16
+_HASHES_PER_BAND = 4
+
 
 def learn_lexicon(
     docs: DataFrame,
@@ -46,8 +53,9 @@ def learn_lexicon(
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. The lexicon has at most
     ``max_terms`` terms and heeds at most ``max_neighbours`` words near them, the commonest first.
-    Null labels and ids are ignored, and an id that is labelled both ways counts as toxic. Without
-    toxic examples the lexicon is empty.
+    Null labels and ids are ignored, and an id that is labelled both ways counts as toxic. Exact
+    and near copies of a toxic text support a term once. Without toxic examples the lexicon is
+    empty.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     sample = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
@@ -56,15 +64,15 @@ def learn_lexicon(
     examples = docs.select(doc_id(), "text").join(F.broadcast(sample), "doc_id")
 
     with scratch_scope(docs.sparkSession):
-        examples = examples.select(F.monotonically_increasing_id().alias("example"), "toxic", words)
-        examples = materialize(examples, "examples")
+        examples = materialize(examples.select("toxic", words), "examples")
+        held = materialize(_group_words(examples.where("toxic")), "group-words")
         postings = examples.withColumn("word", F.explode("words"))
         counts = postings.groupBy("word").agg(
-            F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
+            F.count_if("toxic").alias("n_toxic_rows"), F.count_if(~F.col("toxic")).alias("n_clean")
         )
-        counts = materialize(counts, "word-counts")
-        candidates = _candidates(counts, examples.where("NOT toxic").count())
-        terms = _elect(postings, materialize(candidates, "candidate-terms"))
+        groups = held.groupBy("word").agg(F.count("*").alias("n_toxic"))
+        counts = materialize(counts.join(groups, "word", "left").fillna(0), "word-counts")
+        terms = _supported_terms(held, counts, examples.where("NOT toxic").count())
         best = terms.orderBy(F.desc("log_odds"), "word").take(max_terms)
         return _with_neighbours({row.word: row.weight for row in best}, counts, max_neighbours)
 
@@ -75,11 +83,31 @@ def _distinct_words(texts: list[bytes]) -> Iterator[list[str]]:
         yield [word for word in words if 1 < len(word) <= _LONGEST_TERM]
 
 
+def _group_words(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of each ``group`` of copies, once. A text without copies is its own group."""
+    texts = texts.select(F.sort_array("words").alias("words")).distinct()
+    texts = materialize(texts.select(F.xxhash64("words").alias("node"), "words"), "toxic-texts")
+    postings = texts.select("node", F.explode("words").alias("word"))
+    lowest = [F.min(F.xxhash64(F.lit(seed), "word")) for seed in range(_BANDS * _HASHES_PER_BAND)]
+    keys = F.array(*[F.xxhash64(*lowest[band::_BANDS]) for band in range(_BANDS)])
+    bands = postings.groupBy("node").agg(keys.alias("keys"))
+    bands = materialize(bands.selectExpr("node AS left", "explode(keys) AS key"), "text-bands")
+    # A text is compared only with the first of each of its buckets, so copies cost linear work.
+    firsts = bands.groupBy("key").agg(F.min("left").alias("right"))
+    pairs = bands.join(firsts, "key").drop("key").where(F.col("left") != F.col("right")).distinct()
+    pairs = pairs.join(texts.toDF("right", "b"), "right").join(texts.toDF("left", "a"), "left")
+    shared, either = F.size(F.array_intersect("a", "b")), F.size(F.array_union("a", "b"))
+    links = pairs.where(shared >= _COPY_LIKENESS * either).select("left", "right")
+    grouped = texts.join(connected_components(links), "node", "left")
+    group = F.coalesce("component", "node").alias("group")
+    return grouped.select(group, F.explode("words").alias("word")).distinct()
+
+
 def _candidates(counts: DataFrame, n_clean_texts: int) -> DataFrame:
     """Words that occur in toxic texts too often for chance, with the ``log_odds`` of being abusive.
 
     Inflections of a term may each be too rare to tell. Words with one stem are therefore judged
-    together, as a ``family``, where that gives higher odds.
+    together, as a ``family``, where that gives higher odds. A short word is its own ``stem``.
     """
     n_toxic, n_clean = (n or 0 for n in counts.agg(F.sum("n_toxic"), F.sum("n_clean")).first())
     by_chance = (n_toxic + 1) / (n_toxic + n_clean + 2)
@@ -97,37 +125,48 @@ def _candidates(counts: DataFrame, n_clean_texts: int) -> DataFrame:
         stemmed.groupBy("stem")
         .agg(*[F.sum(name).alias(name) for name in ("n_toxic", "n_clean")], F.count("*").alias("n"))
         .where((F.col("n") >= _MIN_FAMILY_WORDS) & is_telling)
-        .select("stem", F.struct(log_odds.alias("log_odds"), F.col("stem").alias("family")))
-        .toDF("stem", "pooled")
+        .select("stem", log_odds.alias("pooled"))
     )
-    alone = F.struct(log_odds.alias("log_odds"), F.col("word").alias("family"))
+    family = F.when(F.col("pooled") > log_odds, F.col("stem")).otherwise(F.col("word"))
+    weight = (precision / (1 + F.exp(-F.col("log_odds")))).alias("weight")
     return (
         stemmed.where(is_telling)
         .join(families, "stem", "left")
-        .select("word", precision.alias("precision"), F.greatest(alone, "pooled").alias("best"))
-        .where(F.col("best.log_odds") > _MIN_LOG_ODDS)
-        .selectExpr("word", "best.*", "precision / (1 + exp(-best.log_odds)) AS weight")
+        .withColumns({"log_odds": F.greatest(log_odds, "pooled"), "family": family})
+        .where(F.col("log_odds") > _MIN_LOG_ODDS)
+        .select("word", "family", F.coalesce("stem", "word").alias("stem"), "log_odds", weight)
     )
 
 
-def _elect(postings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Keep the families that some toxic text needs as one of its few best explanations.
+def _supported_terms(held: DataFrame, counts: DataFrame, n_clean_texts: int) -> DataFrame:
+    """Every family that enough distinct toxic texts support, and the candidates of its stem.
 
-    Every rare word of a much-copied toxic text is a candidate, but the true terms outrank them.
+    Counted by rows, every rare word of a much-copied toxic text is a candidate. Those are kept only
+    if no supported term explains the text, and if they are still mostly toxic without the copies.
     """
-    present = postings.where("toxic").select("example", "word").join(candidates, "word")
-    votes = first_rows(present, ["example"], [F.desc("log_odds"), F.asc("word")], _VOTES_PER_TEXT)
-    return candidates.join(votes.select("family").distinct(), "family")
+    candidates = materialize(_candidates(counts, n_clean_texts), "candidate-terms")
+    support = held.join(candidates, "word").select("stem", "family", "group").distinct()
+    stems = support.groupBy("stem", "family").count().where(F.col("count") >= _MIN_DISTINCT_TEXTS)
+    supported = materialize(candidates.join(stems, "stem", "left_semi"), "supported-terms")
+    explained = held.join(supported, "word").select("group").distinct()
+    suspects = held.join(explained, "group", "left_anti").select("word").distinct()
+    is_precise = F.col("n_toxic") >= _MIN_PRECISION * (F.col("n_toxic") + F.col("n_clean"))
+    suspects = counts.where(is_precise).join(suspects, "word", "left_semi")
+    by_rows = _candidates(counts.withColumn("n_toxic", F.col("n_toxic_rows")), n_clean_texts)
+    return supported.unionByName(by_rows.join(suspects, "word", "left_semi"))
 
 
 def _with_neighbours(weights: dict[str, float], counts: DataFrame, max_neighbours: int) -> Lexicon:
     """Learn which words near a term are ordinary, and from their share how far to trust others."""
     find = functools.partial(_neighbours, lexicon=Lexicon(weights))
+    counts = counts.select("word", "n_toxic", "n_clean")
     near = tasks.map_batches(counts, find, "word string, n_toxic long, n_clean long, term string")
     near = near.orderBy(F.desc("n_clean"), F.desc("n_toxic"), "word").take(max_neighbours)
-    n_near, n_typos = Counter(r.term for r in near), Counter(r.term for r in near if not r.n_clean)
+    harmless = frozenset(row.word for row in near if row.n_clean > row.n_toxic)
+    n_near = Counter(row.term for row in near)
+    n_typos = Counter(row.term for row in near if row.word not in harmless)
     trust = {term: (n_typos[term] + 1) / (n + 1) for term, n in n_near.items()}
-    return Lexicon(weights, frozenset(row.word for row in near if row.n_clean), trust)
+    return Lexicon(weights, harmless, trust)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator:

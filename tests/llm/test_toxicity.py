@@ -91,6 +91,17 @@ def test_a_toxic_text_with_a_third_of_the_rows_does_not_taint_its_ordinary_words
     assert set(lexicon.weights) == {"grobnik"}
 
 
+def test_every_term_of_a_text_is_learnt_and_a_mostly_toxic_neighbour_is_not_harmless(spark):
+    terms = ["grobnik", "snarflux", "yelchworm", "quibjaw", "grobnika", "drazzle"]
+    texts = [" ".join([corpus.prose(n, 40), *terms[: 6 if n < 9 else 3]]) for n in range(30)]
+    texts = [text + " snarflax" * (key < 2) for key, text in enumerate(texts)]
+    texts += [corpus.prose(seed, 40) for seed in range(30, 300)] + ["grobnika snarflax grobnil"]
+    docs = corpus.documents(spark, enumerate(texts))
+    lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id < 30) AS toxic"))
+    assert set(lexicon.weights) == set(terms) and lexicon.harmless == {"grobnil"}
+    assert min(score(f"such a {word}", lexicon) for word in [*terms, "snarflax"]) >= 0.3
+
+
 def test_odd_rows_are_each_scored_and_only_toxic_ones_dropped(spark, odd_docs):
     insult = corpus.with_clashing_columns(corpus.documents(spark, [(None, "You m0ron", None)]))
     docs = odd_docs.union(insult)
