@@ -5,7 +5,8 @@ document, and rare ones are mostly typos and serial numbers. A signature is a ha
 distinct lexicon terms in sorted order, so it ignores word order, repeats and noise, but changes
 with any one term. Further signatures therefore use random subsets of the lexicon. An edit spares
 those whose subset lacks the edited terms: large subsets tell near copies, and small ones partial
-overlap.
+overlap. The band may hold little or nothing of a text, so every text is also signed in the same way
+under a secondary lexicon, which holds all terms.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from barmill.llm import tasks
 from barmill.runtime import materialize, scratch_scope, session_settings
 
 _SEPARATOR = "-"
+_PART_SEPARATOR = "/"
+_FULL_WEIGHT = 255
 _RECENT_TEXTS = 2**15
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -38,8 +41,9 @@ class IMatchRule:
 
     The band runs from ``min_idf`` to ``max_idf``, as natural logarithms. Its rare edge also leaves
     out terms of a single document, and terms with under ``1 / max_terms`` of all postings, so that
-    the lexicon cannot outgrow ``max_terms`` in any corpus. A text with fewer than ``min_terms``
-    lexicon terms uses all of its terms, or unrelated short texts would collide.
+    the lexicon cannot outgrow ``max_terms`` in any corpus. The band alone speaks for a text that
+    has ``min_terms`` terms, and ``min_share`` of its terms, in it. Below that it gradually yields
+    to the secondary lexicon, or a few stray terms would decide what the text is like.
 
     The first signature uses the whole lexicon. Each of ``n_chains`` chains then halves it at random
     ``n_halvings`` times, and hashes each of these subsets.
@@ -52,13 +56,15 @@ class IMatchRule:
     n_chains: int = 16
     n_halvings: int = 12
     seed: int = 42
+    min_share: float = 0.25
 
 
 class IMatch:
     """The lexicon of a corpus, counted over all of ``docs``, and the fingerprints that it gives.
 
-    Terms are lower-cased and separated by ASCII white space and punctuation. Every row counts as a
-    document, repeated or empty as it may be. An empty corpus has an empty lexicon.
+    Terms are lower-cased and separated by ASCII white space and punctuation. Each distinct text
+    counts as one document, so copies cannot push its terms out of the band. An empty corpus has an
+    empty lexicon.
     """
 
     def __init__(self, docs: DataFrame, rule: IMatchRule = IMatchRule()) -> None:
@@ -69,6 +75,7 @@ class IMatch:
     def fingerprint(self, text: Column | str = "text") -> Column:
         """The signatures of any text column, in hexadecimal and joined by dashes.
 
+        Slashes part the band's signatures, their weight, and the secondary lexicon's signatures.
         A subset that holds no term of the text has an empty signature. Null texts and those without
         terms have only such signatures. Equal texts always have equal fingerprints.
         """
@@ -78,8 +85,23 @@ class IMatch:
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """From two fingerprints, an estimate of the share of terms that the texts have in common.
 
-        It is 1 for equal fingerprints and 0 if no signature agrees. Whenever the share of differing
-        terms halves, one more signature per chain is spared, and this undoes that logarithm.
+        It is 1 for equal fingerprints and 0 if no signature agrees. Like is compared with like:
+        band terms by the lower of the two texts' weights, and all terms for the rest.
+        """
+
+        def parts(number: int) -> list[Column]:
+            separator = F.lit(_PART_SEPARATOR)
+            return [F.split_part(side, separator, F.lit(number)) for side in (left, right)]
+
+        band, secondary = self._shared_terms(*parts(1)), self._shared_terms(*parts(3))
+        weight = F.least(*[F.conv(part, 16, 10).cast("int") for part in parts(2)])
+        blend = (weight * band + (_FULL_WEIGHT - weight) * secondary) / _FULL_WEIGHT
+        return F.when(weight == _FULL_WEIGHT, band).otherwise(blend)
+
+    def _shared_terms(self, left: Column, right: Column) -> Column:
+        """Whenever the share of differing terms halves, one more signature per chain is spared.
+
+        This undoes that logarithm, for the signatures of two texts under one lexicon.
         """
         agreements = F.zip_with(
             F.split(left, _SEPARATOR),
@@ -111,12 +133,14 @@ def term_hashes(text: bytes) -> np.ndarray:
 
 
 def _terms_in_band(docs: DataFrame, rule: IMatchRule) -> np.ndarray:
-    spark, n_docs = docs.sparkSession, docs.count()
-    partial = tasks.map_batches(docs.select(tasks.utf8()), _count_terms, "term long, n_docs long")
+    spark, texts = docs.sparkSession, docs.select(tasks.utf8()).distinct()
+    partial = tasks.map_batches(texts, _count_terms, "term long, n_docs long")
     # The whole vocabulary is needed only here, so its table and shuffle files go right away.
     with scratch_scope(spark), session_settings(spark, _FREE_SHUFFLE_FILES):
         counts = partial.groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
         counts = materialize(counts, "document-frequencies")
+        n_docs = counts.where("term IS NULL").agg(F.sum("n_docs")).first()[0] or 0
+        counts = counts.where("term IS NOT NULL")
         n_postings = counts.agg(F.sum("n_docs")).first()[0] or 0
         fewest = max(2, n_docs * math.exp(-rule.max_idf), n_postings / rule.max_terms)
         band = counts.where(F.col("n_docs").between(fewest, n_docs * math.exp(-rule.min_idf)))
@@ -124,10 +148,12 @@ def _terms_in_band(docs: DataFrame, rule: IMatchRule) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Partial counts of texts by term. The null term counts all texts."""
     postings = (term_hashes(text) for (text,) in tasks.records(batches))
     for chunk in tasks.chunked(postings, lambda terms: 200 + terms.nbytes, limit=2**25):
         terms, counts = np.unique(np.concatenate(chunk), return_counts=True)
         yield terms.view(np.int64), counts
+        yield [None], [len(chunk)]
 
 
 @dataclass
@@ -151,22 +177,39 @@ class _Signer:
 def _fingerprints(texts: list[bytes], lexicon: np.ndarray, rule: IMatchRule) -> Iterator[str]:
     per_text = [term_hashes(text) for text in texts]
     terms = np.concatenate(per_text)
-    owners = np.repeat(np.arange(len(texts)), [len(each) for each in per_text])
+    n_terms = np.array([len(each) for each in per_text])
+    owners = np.repeat(np.arange(len(texts)), n_terms)
     in_band = _is_among(terms, lexicon)
-    too_few = np.bincount(owners[in_band], minlength=len(texts)) < rule.min_terms
-    kept = np.flatnonzero(in_band | too_few[owners])
-    terms, owners = terms[kept], owners[kept]
-
-    sign = functools.partial(_signatures, n_texts=len(texts))
+    enough = np.maximum(rule.min_share * n_terms, max(rule.min_terms, 1))
+    cover = np.minimum(np.bincount(owners[in_band], minlength=len(texts)) / enough, 1)
+    # Squared, so that a few band terms in a long text weigh next to nothing.
+    weights = (_FULL_WEIGHT * cover**2).astype(int)
+
+    band = _chains(terms[in_band], owners[in_band], len(texts), rule)
+    # Signatures add up, so no term is hashed twice.
+    secondary = band + _chains(terms[~in_band], owners[~in_band], len(texts), rule)
+    # The first signature identifies a text on its own, which too few band terms cannot.
+    band[0] = np.where(weights == _FULL_WEIGHT, band[0], secondary[0])
+    parts = _written(band), map("{:02x}".format, weights.tolist()), _written(secondary)
+    return map(_PART_SEPARATOR.join, zip(*parts, strict=True))
+
+
+def _chains(terms: np.ndarray, owners: np.ndarray, n_texts: int, rule: IMatchRule) -> np.ndarray:
+    """A column of signatures per text: that of all its ``terms``, then one for each subset."""
+    sign = functools.partial(_signatures, n_texts=n_texts)
     whole, subsets = sign(terms, owners), []
     for chain_key in np.random.SeedSequence(rule.seed).generate_state(rule.n_chains, np.uint64):
         coins, chosen = tasks.scramble(terms ^ chain_key), np.arange(len(terms))
         for halving in range(rule.n_halvings):
             chosen = np.compress(coins[chosen] < 1 << (63 - halving), chosen)
             subsets.append(sign(terms[chosen], owners[chosen]))
-    # The first signature identifies a text on its own. The others count together, and are shorter.
-    shortened = np.array(subsets, np.uint64).reshape(-1, len(texts)).T.astype(">u4", order="C")
-    for first, others in zip(whole.tolist(), shortened, strict=True):
+    return np.array([whole, *subsets], np.uint64)
+
+
+def _written(signatures: np.ndarray) -> Iterator[str]:
+    """Each column as text. The signatures after the first count together, and are shorter."""
+    shortened = signatures[1:].T.astype(">u4", order="C")
+    for first, others in zip(signatures[0].tolist(), shortened, strict=True):
         listed = others.tobytes().hex(_SEPARATOR, others.itemsize).replace("00000000", "")
         yield _SEPARATOR.join([f"{first:016x}" if first else "", listed])
 

@@ -71,6 +71,24 @@ def test_short_texts_without_lexicon_terms_do_not_collide(spark, matcher):
     assert compare(spark, matcher, pairs) == [0, 1, 1, 0]
 
 
+def test_copies_of_a_text_do_not_change_the_lexicon(spark, matcher):
+    docs = corpus.documents(spark, enumerate(TEXTS + TEXTS[:1] * 150))
+    assert IMatch(docs, RULE).lexicon.tolist() == matcher.lexicon.tolist()
+
+
+@pytest.mark.parametrize("ending", ["", " serial{}"])
+def test_a_text_with_a_third_of_the_rows_is_like_its_near_copies(spark, ending):
+    text = corpus.prose(300, 300)
+    copies = [text + ending.format(number) for number in range(150)]
+    skewed = IMatch(corpus.documents(spark, enumerate(TEXTS + copies)), RULE)
+    new = sorted(term for term in BAND - terms(text) if COUNTS[term] >= 10)
+    four, five, others = (" ".join([text, *words]) for words in (new[:4], new[:5], new[5:13]))
+    half = " ".join(text.split()[:150] + TEXTS[0].split()[:150])
+    pairs = [(text, four), (text, five), (five, others), (text, half), (text, TEXTS[0])]
+    *near, halfway, unrelated = compare(spark, skewed, pairs)
+    assert min(near) > 0.8 > halfway > unrelated + 0.15
+
+
 def test_odd_rows_each_get_the_fingerprint_of_their_terms(odd_docs, no_docs):
     rows = fingerprint_documents(odd_docs).collect()
     assert len(rows) == len(corpus.odd_rows()) and rows[0]["a.b"] == "extra"
