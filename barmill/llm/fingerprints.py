@@ -40,10 +40,10 @@ class IMatchRule:
     """Which terms count, and which subsets of them are hashed.
 
     The band runs from ``min_idf`` to ``max_idf``, as natural logarithms. Its rare edge also leaves
-    out terms of a single document, and terms with under ``1 / max_terms`` of all postings, so that
-    the lexicon cannot outgrow ``max_terms`` in any corpus. The band alone speaks for a text that
-    has ``min_terms`` terms, and ``min_share`` of its terms, in it. Below that it gradually yields
-    to the secondary lexicon, or a few stray terms would decide what the text is like.
+    out terms of a single document, and rises only if the band holds more than ``max_terms`` terms.
+    The band alone speaks for a text that has ``min_terms`` terms, and ``min_share`` of its terms,
+    in it. Below that it gradually yields to the secondary lexicon, or a few stray terms would
+    decide what the text is like.
 
     The first signature uses the whole lexicon. Each of ``n_chains`` chains then halves it at random
     ``n_halvings`` times, and hashes each of these subsets.
@@ -140,13 +140,22 @@ def _terms_in_band(docs: DataFrame, rule: IMatchRule) -> np.ndarray:
         counts = partial.groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
         counts = materialize(counts, "document-frequencies")
         n_docs = counts.where("term IS NULL").agg(F.sum("n_docs")).first()[0] or 0
-        counts = counts.where("term IS NOT NULL")
-        n_postings = counts.agg(F.sum("n_docs")).first()[0] or 0
-        fewest = max(2, n_docs * math.exp(-rule.max_idf), n_postings / rule.max_terms)
-        band = counts.where(F.col("n_docs").between(fewest, n_docs * math.exp(-rule.min_idf)))
+        fewest, most = max(2, n_docs * math.exp(-rule.max_idf)), n_docs * math.exp(-rule.min_idf)
+        band = counts.where(F.col("term").isNotNull() & F.col("n_docs").between(fewest, most))
+        band = _without_rarest(band, rule.max_terms)
         return np.sort(band.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
+def _without_rarest(band: DataFrame, max_terms: int) -> DataFrame:
+    """Raise the rare edge of the band only if, and only as far as, ``max_terms`` requires."""
+    n_kept = 0
+    for n_docs, n_terms in sorted(band.groupBy("n_docs").count().collect(), reverse=True):
+        n_kept += n_terms
+        if n_kept > max_terms:
+            return band.where(F.col("n_docs") > n_docs)
+    return band
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Partial counts of texts by term. The null term counts all texts."""
     postings = (term_hashes(text) for (text,) in tasks.records(batches))

@@ -46,6 +46,14 @@ def test_the_lexicon_cannot_outgrow_its_bound(spark):
     assert 0 < len(IMatch(docs, IMatchRule(min_idf=0, max_terms=500)).lexicon) <= 500
 
 
+@pytest.mark.parametrize("n_over", [0, 1])
+def test_the_bound_takes_no_more_of_the_band_than_it_must(spark, n_over):
+    rule = IMatchRule(RULE.min_idf, RULE.max_idf, max_terms=len(BAND) - n_over)
+    fewest = min(COUNTS[term] for term in BAND) + n_over
+    kept = [xxhash.xxh3_64_intdigest(term.encode()) for term in BAND if COUNTS[term] >= fewest]
+    assert IMatch(corpus.documents(spark, enumerate(TEXTS)), rule).lexicon.tolist() == sorted(kept)
+
+
 def test_only_the_set_of_lexicon_terms_matters(spark, matcher):
     text, commonest = TEXTS[0], COUNTS.most_common(1)[0][0]
     same = [
