@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from barmill.boosting import trainer
 from barmill.boosting.profiles import Profile, member_names
 from barmill.boosting.scoring import with_prediction
 from barmill.errors import FeatureMismatchError, MissingMemberError, ShortHistoryError
@@ -191,3 +192,15 @@ def test_trimming_saves_each_member_cut_to_its_best_size(spark, table, tmp_path)
     stops = {row[0]: row for row in trim_ensemble(rows, ensemble, str(tmp_path), 2).collect()}
     for whole, cut in zip(ensemble.members, ModelFolder(spark, str(tmp_path)).load().members):
         assert cut.trees == whole.trees[: stops[whole.name].best_round]
+
+
+def test_the_periods_and_their_trials_share_all_passes(table, monkeypatch):
+    run_pass, n_members = trainer._CachedStates.run_pass, []
+
+    def count_and_run(states, requests):
+        n_members.append(len(requests))
+        return run_pass(states, requests)
+
+    monkeypatch.setattr(trainer._CachedStates, "run_pass", count_and_run)
+    experiments.walk_forward(TrainingData(table, RULE), QUICK)
+    assert n_members == [6] * (QUICK.max_trees + QUICK.max_depth)
