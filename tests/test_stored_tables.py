@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators.features import feature_table
+from barmill.operators.rows import sift
 from barmill.operators.series import MAX_ROWS_SETTING
 from barmill.plans import history
 from barmill.plans.features import LiveFeatureTable
 from barmill.queries import inputs
 from barmill.runtime import session_settings
-from barmill.sources import filesystem, tables
+from barmill.sources import filesystem, parquet, tables
 from barmill.sources.commits import AppendTable, CommitFolder, UpsertTable
 from tests import market
 from tests.compare import assert_same_rows
@@ -179,3 +180,35 @@ def test_an_update_touches_only_the_affected_rows(spark, tmp_path, stopped_befor
     written = dict(table.table.versions().groupBy("changed_in").count().collect())
     assert written == {0: len(bars), 1: 5 + 1 + 49}
     assert dict(table.read().groupBy("added_in").count().collect()) == {0: len(bars), 1: 1}
+
+
+def test_sifting_sets_apart_only_rows_that_cannot_match(spark):
+    keys = [(None, 1.0), ("a", None), ("a", 0.0), ("b", 2.0)]
+    strangers = [("a", float(number)) for number in range(1, 500)]
+    rows = spark.createDataFrame(keys * 2 + strangers, "name string, value double")
+    others = spark.createDataFrame([*keys[:2], ("a", -0.0), *keys[3:] * 2], rows.schema)
+    doubtful, untouched = sift(rows, others, rows.columns)
+    assert_same_rows(doubtful, spark.createDataFrame(keys * 2, rows.schema))
+    assert_same_rows(untouched, spark.createDataFrame(strangers, rows.schema))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """Collects the plan of every Parquet table that is written, by folder."""
+    plans, write = {}, parquet.write
+
+    def note_and_write(rows, folder, *args, **options):
+        rows.explain()
+        plans[folder] = capsys.readouterr().out
+        write(rows, folder, *args, **options)
+
+    monkeypatch.setattr(parquet, "write", note_and_write)
+    return plans
+
+
+def test_feature_rows_are_stored_where_they_were_computed(spark, tmp_path, written_plans):
+    bars = [bar for ticker in "ABCDEFGHIJKL" for bar in market.random_walk(ticker, 20)]
+    LiveFeatureTable(spark, str(tmp_path)).update(spark.createDataFrame(bars, schemas.BARS))
+    assert written_plans[f"file:{tmp_path}/features/00000000"].count("Exchange ") == 1
+    partitions = tmp_path.glob("features/00000000/part=*")
+    assert {len(list(partition.glob("*.parquet"))) for partition in partitions} == {1}
