@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +16,25 @@ DAY_KEY = ("ticker", "trade_date")
 HISTORY = f"ticker string, trade_date date, {SERIES}, as_of timestamp, response_id bigint"
 
 
-def last_landed_per_day(bars: DataFrame, count_column: str) -> DataFrame:
+def last_landed_per_day(
+    bars: DataFrame, count_column: str, by: Sequence[str] = ("ticker",)
+) -> DataFrame:
     """The whole row that landed last for each ticker and day, and the number of contenders.
 
-    Ties go to the later bar time, then to the greater measures. Works on streams too.
+    Ties go to the later bar time, then to the greater measures. Works on streams too. Beside the
+    ticker, ``by`` may name columns that it determines.
     """
-    days = bars.groupBy("ticker", trade_date()).agg(
+    days = bars.groupBy(*by, trade_date()).agg(
         F.max(F.struct("landed_at", *SERIES_COLUMNS)).alias("bar"), F.count("*").alias(count_column)
     )
     winner = [f"bar.{name}" for name in (*SERIES_COLUMNS, "landed_at")]
     return days.select(*DAY_KEY, *winner, count_column)
 
 
-def current_daily_bars(archive: DataFrame) -> DataFrame:
+def current_daily_bars(archive: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
     """The archive reduced to one bar per ticker and day; later arrivals replace earlier ones."""
-    return last_landed_per_day(dated_bars(archive, "landed_at"), "n_rows").drop("n_rows")
+    bars = dated_bars(archive, "landed_at", *(name for name in by if name != "ticker"))
+    return last_landed_per_day(bars, "n_rows", by).drop("n_rows")
 
 
 def current_daily_bars_with_versions(archive: DataFrame) -> DataFrame:
@@ -37,9 +43,9 @@ def current_daily_bars_with_versions(archive: DataFrame) -> DataFrame:
     return last_landed_per_day(copies.agg(F.max("landed_at").alias("landed_at")), "n_versions")
 
 
-def archived_history(archive: DataFrame) -> DataFrame:
+def archived_history(archive: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
     """The archive's current bars in the shape of the stored history."""
-    current = current_daily_bars(archive).withColumnRenamed("landed_at", "as_of")
+    current = current_daily_bars(archive, by).withColumnRenamed("landed_at", "as_of")
     return current.withColumn("response_id", F.lit(None).cast("bigint"))
 
 

@@ -105,6 +105,21 @@ def over_series(
     return union_by_name(parts).drop(POSITION)
 
 
+def reduce_series(
+    rows: DataFrame, reduce: Callable[[DataFrame, Sequence[str]], DataFrame], n_buckets: int
+) -> DataFrame:
+    """Apply ``reduce(rows, by)``, which aggregates within the columns ``by``, to all tickers.
+
+    The result lies in the tasks as that of :func:`over_series` does. A long ticker is aggregated
+    before its shuffle as well, so no group has to fit into one task.
+    """
+    split = _split_by_length(rows)
+    parts = [reduce(*_spread_short(split, n_buckets)).drop("_task")]
+    if split.long is not None:
+        parts.append(reduce(split.long, ["ticker"]))
+    return union_by_name(parts)
+
+
 def recent_bars(bars: DataFrame, length: int, by: Sequence[str]) -> DataFrame:
     """Reduce each series to the distinct bars that the features of its newest bar depend on.
 
@@ -141,7 +156,7 @@ def _split_by_length(rows: DataFrame) -> _Split:
     if not longest:
         return _Split(rows, n_short)
     if len(longest) <= _MAX_NAMED_TICKERS:
-        is_long = F.col("ticker").isin(list(longest))
+        is_long = F.col("ticker").isNotNull() & F.col("ticker").isin([*longest.keys() - {None}])
         short, long, n_long = rows.where(~is_long), rows.where(is_long), sum(longest.values())
     else:
         # They are too many to name in a filter. Stored, Spark can tell whether to broadcast them.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barmill.functions.times import trade_month
 from barmill.operators import history, quotes
 from barmill.operators.quality import with_reject_reason
+from barmill.operators.series import reduce_series
 from barmill.runtime import materialize
 from barmill.schemas import EXCHANGE_TIME_ZONE
 from barmill.sources import parquet
@@ -24,7 +25,9 @@ def start_history(archive: DataFrame, folder: str) -> None:
     """Fill a new history from the archive. A history that exists is left as it is."""
     table = history_table(archive.sparkSession, folder)
     if not table.folder.head().n_commits:
-        table.upsert(history.archived_history(archive))
+        with table.folder.commit() as head:
+            days = reduce_series(archive, history.archived_history, head.n_buckets)
+            table.merge(head, days, by_bucket=True)
 
 
 def merge_responses(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators.features import feature_table
+from barmill.operators.history import archived_history
 from barmill.operators.rows import sift
 from barmill.operators.series import MAX_ROWS_SETTING
 from barmill.plans import history
@@ -222,3 +223,16 @@ def test_an_update_drops_repeats_without_copying_the_bars(spark, tmp_path, writt
         table.update(spark.createDataFrame(bars[4:] * 2, schemas.BARS))
     assert [row.added_in for row in table.read().orderBy("date").collect()] == [0] * 9 + [1] * 3
     assert not any("affected-bars" in folder for folder in written_plans)
+
+
+@pytest.mark.parametrize(("max_rows", "n_shuffles"), [(100_000, 1), (8, 2)])
+def test_a_history_starts_with_one_shuffle_per_bar(
+    spark, tmp_path, written_plans, max_rows, n_shuffles
+):
+    bars = market.series("A", range(6)) + market.series("A", range(3, 9))
+    bars += market.series("B", [1, None]) + market.series(None, [5])
+    archive = spark.createDataFrame([(*bar, market.FETCH_TIME) for bar in bars], schemas.DAILY_BARS)
+    with session_settings(spark, {MAX_ROWS_SETTING: max_rows}):
+        history.start_history(archive, str(tmp_path))
+    assert written_plans[f"file:{tmp_path}/bars/00000000"].count("Exchange ") == n_shuffles
+    assert_same_rows(history.history_table(spark, str(tmp_path)).read(), archived_history(archive))
