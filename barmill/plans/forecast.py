@@ -64,7 +64,8 @@ def score_stored_features(
     ensemble = ModelFolder(spark, model_folder).load(required)
     table = spark.read.parquet(feature_folder)
     require_features(table.columns, ensemble.features)
-    return parquet.store(with_prediction(table, ensemble).drop(*ensemble.features), forecast_folder)
+    forecasts = with_prediction(table, ensemble).drop(*ensemble.features)
+    return parquet.store(forecasts, forecast_folder, codec=parquet.DENSE)
 
 
 def log_past_forecasts(

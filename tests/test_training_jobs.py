@@ -14,7 +14,7 @@ from barmill.boosting.scoring import with_prediction
 from barmill.errors import FeatureMismatchError, MissingMemberError, ShortHistoryError
 from barmill.operators.features import FEATURES, feature_table_with_label_dates
 from barmill.operators.splits import SplitRule, TrainingData
-from barmill.plans import experiments, training
+from barmill.plans import experiments, forecast, training
 from barmill.plans.forecast import score_stored_features, trim_ensemble
 from barmill.runtime import materialize
 from barmill.sources import tables
@@ -204,3 +204,11 @@ def test_the_periods_and_their_trials_share_all_passes(table, monkeypatch):
     monkeypatch.setattr(trainer._CachedStates, "run_pass", count_and_run)
     experiments.walk_forward(TrainingData(table, RULE), QUICK)
     assert n_members == [6] * (QUICK.max_trees + QUICK.max_depth)
+
+
+def test_stored_forecasts_are_compressed_densely(spark, table, tmp_path):
+    stored, models, scored = (str(tmp_path / name) for name in ("features", "models", "scored"))
+    table.write.parquet(stored)
+    ModelFolder(spark, models).save(market.random_ensemble(), version="first")
+    files = forecast.score_stored_features(spark, stored, models, scored).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
