@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from barmill.functions.times import trade_date
 from barmill.operators.bars import dated_bars
 from barmill.operators.quotes import unpack_bars
+from barmill.operators.rows import sift, union_by_name
+from barmill.operators.series import reduce_series
 from barmill.schemas import BAR_COLUMNS, MEASURES, SERIES, SERIES_COLUMNS
 
 DAY_KEY = ("ticker", "trade_date")
@@ -24,11 +26,20 @@ def last_landed_per_day(
     Ties go to the later bar time, then to the greater measures. Works on streams too. Beside the
     ticker, ``by`` may name columns that it determines.
     """
-    days = bars.groupBy(*by, trade_date()).agg(
-        F.max(F.struct("landed_at", *SERIES_COLUMNS)).alias("bar"), F.count("*").alias(count_column)
-    )
-    winner = [f"bar.{name}" for name in (*SERIES_COLUMNS, "landed_at")]
-    return days.select(*DAY_KEY, *winner, count_column)
+    return _last_landed(bars, by, {count_column: F.count("*")})
+
+
+def updated_days(stored: DataFrame, arrived: DataFrame, n_buckets: int) -> DataFrame:
+    """The last landed bar and ``n_received`` of each ticker and day that ``arrived`` touches.
+
+    ``stored`` has earlier results. Outdated ones do no harm, as they neither win nor count more.
+    """
+    known, _ = sift(stored, arrived, ["ticker", F.col("date").cast("date")])
+    contenders = union_by_name([arrived, known.select(*arrived.columns, "n_received")])
+    n_new = F.count_if(F.col("n_received").isNull())
+    counts = {"n_new": n_new, "n_received": n_new + F.coalesce(F.max("n_received"), F.lit(0))}
+    days = reduce_series(contenders, lambda rows, by: _last_landed(rows, by, counts), n_buckets)
+    return days.where("n_new > 0").drop("n_new")
 
 
 def current_daily_bars(archive: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
@@ -71,3 +82,12 @@ def newer_than_stored(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     same_day = [F.col(f"fetched.{name}") == F.col(f"stored.{name}") for name in DAY_KEY]
     is_outranked = [*same_day, rank("stored") >= rank("fetched")]
     return fetched.alias("fetched").join(stored.alias("stored"), is_outranked, "left_anti")
+
+
+def _last_landed(bars: DataFrame, by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    days = bars.groupBy(*by, trade_date()).agg(
+        F.max(F.struct("landed_at", *SERIES_COLUMNS)).alias("bar"),
+        *[count.alias(name) for name, count in counts.items()],
+    )
+    winner = [f"bar.{name}" for name in (*SERIES_COLUMNS, "landed_at")]
+    return days.select(*DAY_KEY, *winner, *counts)
