@@ -163,10 +163,16 @@ def rsi_components(bars: DataFrame, length: int = DEFAULT_SPEC.rsi) -> DataFrame
 
 
 def series_ends(
-    bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: Sequence[str] = ()
+    bars: DataFrame,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The few bars per ticker, and per ``by`` group, that :func:`newest_features` needs."""
-    return recent_bars(dated_bars(bars, *by), spec.reach.before + 1, ["ticker", *by])
+    """The few bars per ticker, and per ``by`` group, that :func:`newest_features` needs.
+
+    ``keep`` names further columns to pass on, in which copies of a bar do not differ.
+    """
+    return recent_bars(dated_bars(bars, *by, *keep), spec.reach.before + 1, ["ticker", *by])
 
 
 def newest_features(

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import trade_date
 from barmill.operators.bars import dated_bars
-from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, series_ends
+from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, feature_table, series_ends
+from barmill.operators.rows import spread
 from barmill.operators.series import oldest_first
 from barmill.runtime import materialize
 from barmill.schemas import BAR_COLUMNS
+from barmill.sources.parquet import DENSE
 
 _SECONDS_PER_DAY = 86_400
 
@@ -24,21 +26,27 @@ _SECONDS_PER_DAY = 86_400
 def nightly_features(archive: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """For each ticker and day, its last bar of that day that had landed by midnight UTC.
 
-    The features of that bar rest only on the rows that had landed by then.
+    The features of that bar rest only on the rows that had landed by then. Its ``target`` is the
+    one that the whole archive gives.
     """
     landing_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / _SECONDS_PER_DAY))
-    first_night = F.min(F.greatest(landing_day, trade_date())).alias("night")
-    bars = dated_bars(archive, "landed_at").groupBy(*BAR_COLUMNS).agg(first_night)
+    landed = dated_bars(archive, "landed_at")
+    landed = landed.withColumn("night", F.greatest(landing_day, trade_date()))
+    bars = feature_table(landed, spec, least=["night"]).select(*BAR_COLUMNS, "night", "target")
+    bars = materialize(bars.withColumnRenamed("target", "outcome"), "nights", DENSE)
     # Only the end of what a night brings can matter, so from here the calendar bounds each ticker.
-    ends = materialize(series_ends(materialize(bars, "nights"), spec, ["night"]), "night-ends")
+    ends = materialize(series_ends(bars, spec, ["night"], ["outcome"]), "night-ends", DENSE)
+    # An era is as long as its windows at least, so the tasks leave room for the copies.
+    n_rows = 2 * ends.count()
+    eras = _eras(spread(ends.select("ticker", "night", "date", "close"), n_rows, "ticker"), spec)
 
     is_needed = (F.col("night") <= F.col("last_night")) & (trade_date() >= F.col("oldest_day"))
-    copies = ends.join(_eras(ends, spec), "ticker").where(is_needed)
+    copies = spread(ends, n_rows, "ticker").join(eras, "ticker").where(is_needed)
     series = Window.partitionBy("ticker", "era").orderBy(*oldest_first())
     ends_its_day = ~F.lead(trade_date()).over(series).eqNullSafe(trade_date())
     features = spec.add_columns(copies.withColumn("ends_its_day", ends_its_day), series)
     nightly = features.where(F.col("ends_its_day") & (trade_date() >= F.col("first_night")))
-    return nightly.select(trade_date(), *BAR_COLUMNS, *spec.names)
+    return nightly.select(trade_date(), *BAR_COLUMNS, *spec.names, F.col("outcome").alias("target"))
 
 
 def _eras(ends: DataFrame, spec: FeatureSpec) -> DataFrame:

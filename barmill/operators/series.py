@@ -128,17 +128,21 @@ def recent_bars(bars: DataFrame, length: int, by: Sequence[str]) -> DataFrame:
     repeated after adding bars, with the same result as reducing all of them at once.
     """
     split = _split_by_length(bars)
-    parts = [recent_bars_of_short_series(split.short, length, by)]
+    parts = [recent_bars_of_short_series(split.short, length, by, split.n_short)]
     if split.long is not None:
         group = [*by, F.col("close").isNull()]
         parts.append(first_rows(split.long.distinct(), group, newest_first(), length))
     return union_by_name(parts)
 
 
-def recent_bars_of_short_series(bars: DataFrame, length: int, by: Sequence[str]) -> DataFrame:
+def recent_bars_of_short_series(
+    bars: DataFrame, length: int, by: Sequence[str], n_rows: int = 0
+) -> DataFrame:
     """:func:`recent_bars` for series that are known to fit into one task."""
     series = Window.partitionBy(*by, F.col("close").isNull()).orderBy(*newest_first())
-    aged = bars.repartition(*by).withColumn("_age", F.dense_rank().over(series))
+    n_tasks = sort_task_count(bars.sparkSession, n_rows)
+    placed = bars.repartition(n_tasks, "ticker") if n_tasks else bars.repartition(*by)
+    aged = placed.withColumn("_age", F.dense_rank().over(series))
     return aged.where(F.col("_age") <= length).drop("_age").distinct()
 
 

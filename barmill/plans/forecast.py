@@ -6,19 +6,18 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barmill.boosting.model import Ensemble
 from barmill.boosting.scoring import loss_curves, with_prediction
 from barmill.operators.evaluation import early_stops
-from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, feature_table, latest_features
+from barmill.operators.features import DEFAULT_SPEC, FeatureSpec, latest_features
 from barmill.operators.nightly import nightly_features
 from barmill.operators.quotes import only_listed
 from barmill.operators.splits import require_features
 from barmill.plans.features import store_by_month
 from barmill.plans.ingest import fetch_to_folder, load_bars, with_refreshed_flag
 from barmill.plans.run_log import RunLog
-from barmill.schemas import BAR_COLUMNS, EXCHANGE_TIME_ZONE, MONTH
+from barmill.schemas import EXCHANGE_TIME_ZONE, MONTH
 from barmill.sources import parquet
 from barmill.sources.models import ModelFolder
 
@@ -76,12 +75,9 @@ def log_past_forecasts(
     A forecast rests only on the bars landed by that night. Its ``target`` is that of the same bar
     as known today, and stays null, like the ``error``, until enough later bars have come.
     """
-    bar = F.struct(*BAR_COLUMNS).alias("bar")
-    forecasts = with_prediction(nightly_features(archive, spec), ensemble)
-    outcomes = feature_table(archive, spec).select(bar, "target")
-    settled = forecasts.select(bar, "trade_date", "prediction").join(outcomes, "bar")
+    settled = with_prediction(nightly_features(archive, spec), ensemble)
     results = "prediction", "target", "prediction - target AS error"
-    log = settled.selectExpr("trade_date", "bar.ticker", "bar.date", "bar.close", *results)
+    log = settled.selectExpr("trade_date", "ticker", "date", "close", *results)
     return store_by_month(log, log_folder).drop(MONTH)
 
 

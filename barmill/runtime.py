@@ -166,9 +166,9 @@ def discard_checkpoint(rdd: RDD) -> None:
             store.delete_dir(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives the loss of any executor."""
-    return parquet.store(rows, scratch_folder(rows.sparkSession, purpose))
+    return parquet.store(rows, scratch_folder(rows.sparkSession, purpose), codec=codec)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
