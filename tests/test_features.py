@@ -206,3 +206,15 @@ def test_a_nightly_row_has_the_label_that_late_bars_give_it(spark, monkeypatch,
     found = nightly.toArrow().to_pydict()
     assert found["close"] == [1, 3, 4, 5, 6, 7, 8] and found["return_1d"][:2] == [None, 2]
     assert found["target"] == pytest.approx([5, 8 / 3 - 1, *[None] * 5])
+
+
+def test_more_bars_get_more_tasks_instead_of_larger_sorts(spark, monkeypatch, capsys):
+    monkeypatch.setattr("barmill.runtime.SORT_TASK_ROWS", 1_000)
+    measures = [F.col("id").cast("double").alias(name) for name in schemas.MEASURES]
+    time = F.timestamp_seconds("id").cast("timestamp_ntz").alias("date")
+    ticker = (F.col("id") % 2_000).cast("string").alias("ticker")
+    table = feature_table(spark.range(20_000).select(ticker, time, *measures))
+    table.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    sizes = [row[1] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1_500
