@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.boosting.blending import least_error_weights
@@ -31,14 +31,31 @@ def member_scores(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
 
 
 def score_changes(rows: DataFrame, before: Ensemble, after: Ensemble) -> DataFrame:
-    """The :func:`member_scores` of two versions of an ensemble, and which members were refitted."""
-    members = [(m.name, m not in before.members, len(m.trees)) for m in after.members]
-    schema = "model_name string, refitted boolean, n_trees int"
-    models = small_frame(rows.sparkSession, [*members, ("ensemble", False, None)], schema)
-    old = member_scores(rows, before).selectExpr("model_name", "r2 AS r2_before")
-    new = member_scores(rows, after).selectExpr("model_name", "n_valid", "r2 AS r2_after")
-    both = models.join(new, "model_name").join(old, "model_name", "left")
-    return both.select(*models.columns, "n_valid", "r2_before", "r2_after")
+    """The :func:`member_scores` of two versions of an ensemble, and which members were refitted.
+
+    The rows are scanned once, and a member that both versions share is evaluated once.
+    """
+    refitted = [member for member in after.members if member not in before.members]
+    both = Ensemble(sorted({*before.features, *after.features}), [*before.members, *refitted])
+
+    def lined_up(version: Ensemble) -> Column:
+        own = {m.name: F.col("predictions")[both.members.index(m)] for m in version.members}
+        mean = array_mean(F.array(*own.values()))
+        return F.array(*[own.get(name, F.lit(None)) for name in after.names], mean)
+
+    pairs = F.arrays_zip(lined_up(before).alias("before"), lined_up(after).alias("after"))
+    stacked = with_member_predictions(rows, both).select(
+        "target", F.posexplode(pairs).alias("model", "prediction")
+    )
+    scores = stacked.groupBy("model").agg(
+        F.count("*").alias("n_valid"),
+        uncentred_r2(F.col("prediction.before"), F.col("target"), F.lit(1.0)).alias("r2_before"),
+        uncentred_r2(F.col("prediction.after"), F.col("target"), F.lit(1.0)).alias("r2_after"),
+    )
+    members = [(m.name, m in refitted, len(m.trees)) for m in after.members]
+    numbered = [(place, *own) for place, own in enumerate([*members, ("ensemble", False, None)])]
+    schema = "model int, model_name string, refitted boolean, n_trees int"
+    return small_frame(rows.sparkSession, numbered, schema).join(scores, "model").drop("model")
 
 
 def volume_weighted_r2(scored: DataFrame) -> DataFrame:
