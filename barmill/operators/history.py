@@ -38,7 +38,10 @@ def updated_days(stored: DataFrame, arrived: DataFrame, n_buckets: int) -> DataF
     contenders = union_by_name([arrived, known.select(*arrived.columns, "n_received")])
     n_new = F.count_if(F.col("n_received").isNull())
     counts = {"n_new": n_new, "n_received": n_new + F.coalesce(F.max("n_received"), F.lit(0))}
-    days = reduce_series(contenders, lambda rows, by: _last_landed(rows, by, counts), n_buckets)
+    tickers = arrived.select("ticker").union(stored.select("ticker"))
+    days = reduce_series(
+        contenders, lambda rows, by: _last_landed(rows, by, counts), n_buckets, sized_by=tickers
+    )
     return days.where("n_new > 0").drop("n_new")
 
 

@@ -106,14 +106,18 @@ def over_series(
 
 
 def reduce_series(
-    rows: DataFrame, reduce: Callable[[DataFrame, Sequence[str]], DataFrame], n_buckets: int
+    rows: DataFrame,
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+    n_buckets: int,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``reduce(rows, by)``, which aggregates within the columns ``by``, to all tickers.
 
     The result lies in the tasks as that of :func:`over_series` does. A long ticker is aggregated
-    before its shuffle as well, so no group has to fit into one task.
+    before its shuffle as well, so no group has to fit into one task. If ``rows`` are costly to
+    compute, the tasks can be ``sized_by`` a cheaper table that has each ticker at least as often.
     """
-    split = _split_by_length(rows)
+    split = _split_by_length(rows, sized_by)
     parts = [reduce(*_spread_short(split, n_buckets)).drop("_task")]
     if split.long is not None:
         parts.append(reduce(split.long, ["ticker"]))
@@ -146,11 +150,12 @@ def recent_bars_of_short_series(
     return aged.where(F.col("_age") <= length).drop("_age").distinct()
 
 
-def _split_by_length(rows: DataFrame) -> _Split:
+def _split_by_length(rows: DataFrame, sized_by: DataFrame | None = None) -> _Split:
     """Count each ticker's rows and set apart the tickers that are too long for one task."""
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    lengths, is_over = rows.groupBy("ticker").count(), F.col("count") > limit
+    counted = rows if sized_by is None else sized_by
+    lengths, is_over = counted.groupBy("ticker").count(), F.col("count") > limit
     # All short tickers add up to one row, which comes first.
     totals = lengths.groupBy(is_over.alias("is_over"), F.when(is_over, F.col("ticker")))
     totals = totals.agg(F.sum("count").alias("n_rows")).orderBy("is_over", F.desc("n_rows"))

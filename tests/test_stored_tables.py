@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators.features import feature_table
-from barmill.operators.history import archived_history
+from barmill.operators.history import archived_history, updated_days
 from barmill.operators.rows import sift
 from barmill.operators.series import MAX_ROWS_SETTING
 from barmill.plans import history
@@ -236,3 +236,26 @@ def test_a_history_starts_with_one_shuffle_per_bar(
         history.start_history(archive, str(tmp_path))
     assert written_plans[f"file:{tmp_path}/bars/00000000"].count("Exchange ") == n_shuffles
     assert_same_rows(history.history_table(spark, str(tmp_path)).read(), archived_history(archive))
+
+
+def test_sizing_an_update_does_not_look_up_its_stored_days(spark, monkeypatch):
+    def landed(ticker, closes, at):
+        bars = spark.createDataFrame(market.series(ticker, closes), schemas.BARS)
+        return bars.withColumn("landed_at", F.timestamp_seconds(F.lit(at)))
+
+    n_lookups = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        n_lookups.add(1)
+        return True
+
+    def counting_sift(rows, others, key):
+        return sift(rows.where(counted.asNondeterministic()("date")), others, key)
+
+    monkeypatch.setattr("barmill.operators.history.sift", counting_sift)
+    stored = landed("A", [1, 2, 3], at=1).withColumn("n_received", F.lit(2).cast("bigint"))
+    days = updated_days(stored, landed("A", [7], at=2).union(landed("B", [8], at=2)), n_buckets=2)
+    assert n_lookups.value == 0
+    found = days.select("ticker", "close", "n_received").collect()
+    assert sorted(found) == [("A", 7, 3), ("B", 8, 1)] and n_lookups.value == 3
