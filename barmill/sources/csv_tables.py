@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import functools
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import compute, csv
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import format_fields
 from barmill.operators.bars import partition_panel
-from barmill.runtime import many_small_files
+from barmill.runtime import many_small_files, ship_package
 from barmill.schemas import BAR_COLUMNS, SERIES, SERIES_COLUMNS
 from barmill.sources import filesystem
 
@@ -25,6 +32,13 @@ _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 _ENCODED = "~"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Names that Spark puts into a folder's name without escaping anything.
+_PLAIN_NAME = re.compile(r"[\w .+-]+")
+
+# Spark's marker of a job that ended well.
+_SUCCESS = "_SUCCESS"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 # Lies in a combined data set in which no ticker has a line break, so that its parts can be split.
 _ONE_ROW_PER_LINE = "_ONE_ROW_PER_LINE"
 
@@ -50,20 +64,27 @@ def write_by_ticker(bars: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with a ``ticker=...`` subfolder per ticker, each file in time order.
 
     An ordinary ticker nearly always gets one file. A huge one is written by several tasks.
+    Files appear one by one, so the export is whole only when ``_SUCCESS`` is there.
     """
     filesystem.check_replaceable(bars.sparkSession, folder, parts="ticker=")
     ticker, unspellable = F.col("ticker"), filesystem.unspellable_pattern(bars.sparkSession)
     is_unfit = ticker.rlike(rf"\A({_NULL_PARTITION})?\z|\A{_ENCODED}|{unspellable}")
     name = F.when(is_unfit, F.concat(F.lit(_ENCODED), F.url_encode(ticker))).otherwise(ticker)
     spread = partition_panel(bars.select(*BAR_COLUMNS)).withColumn("ticker", name)
-    ordered = _as_text(spread).sortWithinPartitions("ticker", F.asc_nulls_last("date"))
-    ordered.write.mode("overwrite").partitionBy("ticker").options(
-        **_DIALECT, partitionOverwriteMode="static"
+    order = "ticker", F.asc_nulls_last("date")
+    ordered = _as_text(spread).sortWithinPartitions(*order)
+    ship_package(bars.sparkSession)
+    write_small = functools.partial(_write_small, filesystem.qualify(bars.sparkSession, folder))
+    rest = ordered.mapInArrow(write_small, ordered.schema).sortWithinPartitions(*order)
+    rest.write.mode("overwrite").partitionBy("ticker").options(
+        **_DIALECT, **_MARK_SUCCESS, partitionOverwriteMode="static"
     ).csv(folder)
 
 
 def read_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_by_ticker` wrote. A filter on the ticker opens only its files."""
+    if not filesystem.exists(f"{filesystem.qualify(spark, folder)}/{_SUCCESS}"):
+        raise FileNotFoundError(f"{folder} holds no finished export")
     with many_small_files(spark):
         bars = spark.read.schema(_SCHEMA).options(**_DIALECT, **_STRICT).csv(folder)
     name = F.col("ticker")
@@ -71,6 +92,30 @@ def read_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return bars.select(ticker.otherwise(name).alias("ticker"), *SERIES_COLUMNS)
 
 
+def _write_small(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the file of each plainly named ticker that lies within one batch; pass on the rest.
+
+    Spark's writer takes far longer to set up and commit a file than to fill it with a few hundred
+    bars. A repeated task gets the same batches, and so replaces the files of its first attempt.
+    """
+    store, root = filesystem.connect(uri)
+    file_name = f"part-{TaskContext.get().partitionId():05d}.csv"
+    header = f"{','.join(SERIES_COLUMNS)}\n".encode()
+    bare = csv.WriteOptions(include_header=False, quoting_style="none")
+    for batch in batches:
+        runs = compute.run_end_encode(batch["ticker"])
+        ends = runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            if start == 0 or end == len(batch) or not _PLAIN_NAME.fullmatch(name or ""):
+                yield batch[start:end]
+                continue
+            text = pa.BufferOutputStream()
+            text.write(header)
+            csv.write_csv(batch[start:end].drop_columns("ticker"), text, bare)
+            path = f"{root}/ticker={name}/{file_name}"
+            filesystem.replace_file(store, path, text.getvalue().to_pybytes())
+
+
 def _marker(spark: SparkSession, folder: str) -> str:
     return f"{filesystem.qualify(spark, folder)}/{_ONE_ROW_PER_LINE}"
 
