@@ -41,7 +41,7 @@ def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, label and weight of every row that each fold uses."""
-    return inputs.training_data(spark, data_dir).design_matrix()
+    return TrainingData(inputs.archive_features(spark, data_dir)).design_matrix()
 
 
 def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,18 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.errors import ShortHistoryError
 from barmill.operators.narrowing import narrowest_type
 from barmill.operators.splits import SplitRule, TrainingData
 from barmill.plans.features import store_by_month, store_narrowed
+from barmill.queries import inputs
+from barmill.queries.splits import fold_design_matrix
 from barmill.runtime import session_settings
 from tests import market
+from tests.compare import assert_same_rows
 
 
 def training_data(spark, n_days, **rule):
@@ -86,3 +90,12 @@ def test_the_narrowed_copy_has_the_planned_types(spark, tmp_path, volume, volume
     assert dict(plan.select("column_name", "new_type").collect()) == types
     assert dict(stored.dtypes[1:]) == types
     assert sorted(stored.collect()) == [("A", np.float32(0.1), volume, 1e39, 7), ("B", *[None] * 4)]
+
+
+def test_the_design_matrix_needs_no_stored_copy_of_the_features(spark, tmp_path):
+    bars = spark.createDataFrame(market.random_walk("A", 230), schemas.BARS)
+    archive = bars.withColumn("landed_at", F.timestamp_seconds(F.lit(0)))
+    archive.write.parquet(str(tmp_path / "daily_bars.parquet"))
+    matrix = fold_design_matrix(spark, str(tmp_path))
+    assert {path.split("/")[-2] for path in matrix.inputFiles()} == {"daily_bars.parquet"}
+    assert_same_rows(matrix, inputs.training_data(spark, str(tmp_path)).design_matrix())
