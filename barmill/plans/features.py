@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,19 @@ from barmill.sources.commits import CommitFolder, UpsertTable
 def build_feature_table(
     bars: DataFrame, folder: str, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Overwrite the feature table at ``folder`` as :func:`store_by_month` does."""
-    return store_by_month(feature_table(bars, spec), folder)
+    """Overwrite the feature table at ``folder`` as :func:`store_by_month` does.
+
+    Prices move in ticks, so bars that close alike often share prices, averages and returns. Each
+    file is ordered by close, which brings these repeats near enough to be compressed.
+    """
+    return store_by_month(feature_table(bars, spec), folder, file_order=["close"])
 
 
-def store_by_month(rows: DataFrame, folder: str) -> DataFrame:
+def store_by_month(rows: DataFrame, folder: str, file_order: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table that is partitioned by ``trade_month``, and return a scan of it."""
-    return parquet.store(rows.withColumn(MONTH, trade_month()), folder, MONTH, parquet.DENSE)
+    dated = rows.withColumn(MONTH, trade_month())
+    ordered = dated.sortWithinPartitions(MONTH, *file_order) if file_order else dated
+    return parquet.store(ordered, folder, MONTH, parquet.DENSE)
 
 
 def store_narrowed(table: DataFrame, folder: str) -> DataFrame:

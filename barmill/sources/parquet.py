@@ -10,6 +10,13 @@ from barmill.sources.filesystem import check_replaceable
 # For large tables of prices and features, which Spark's default codec hardly shrinks.
 DENSE = "zstd"
 
+_COMPRESSION = {
+    # A codec finds repeats only within a page. So many doubles fill a page of the usual 1 MiB.
+    "parquet.page.row.count.limit": 2**17,
+    # Higher levels take much longer and hardly shrink features any further.
+    "parquet.compression.codec.zstd.level": 5,
+}
+
 
 def write(
     rows: DataFrame, folder: str, partition_by: str | None = None, codec: str | None = None
@@ -22,7 +29,7 @@ def write(
         for field in rows.schema
         if isinstance(field.dataType, FractionalType)
     }
-    writer = rows.write.options(**plain, partitionOverwriteMode="static")
+    writer = rows.write.options(**plain, **_COMPRESSION, partitionOverwriteMode="static")
     writer.parquet(folder, mode="overwrite", partitionBy=partition_by, compression=codec)
 
 

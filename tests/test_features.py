@@ -17,6 +17,7 @@ from barmill.operators import features, series
 from barmill.operators.features import FEATURES, FeatureSpec, feature_table
 from barmill.operators.nightly import nightly_features
 from barmill.operators.rows import with_position
+from barmill.plans.features import build_feature_table
 from barmill.runtime import session_settings
 from barmill.sources import tables
 from tests import market
@@ -233,3 +234,23 @@ def test_full_frames_are_told_by_running_counts(spark, capsys):
     means.explain()
     starts = re.findall(r"count\(value.*?RowFrame, ([\w-]+)", capsys.readouterr().out)
     assert set(starts) == {"unboundedpreceding"}
+
+
+def test_the_stored_table_is_smaller_than_plain_zstd_and_loses_nothing(spark, tmp_path):
+    def ticks(name, limit):
+        return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(limit))
+
+    # Made-up bars: 100 tickers with 400 hourly prices in cents each, all in one month.
+    number, hour = F.col("id") % 100, F.floor(F.col("id") / 100)
+    bars = spark.range(40_000).select(
+        number.cast("string").alias("ticker"),
+        F.timestamp_seconds((hour + 24) * 3_600).cast("timestamp_ntz").alias("date"),
+        *[((500 + 7 * number + ticks(name, 60)) / 100).alias(name) for name in schemas.MEASURES],
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        stored = build_feature_table(bars, str(tmp_path / "stored")).drop(schemas.MONTH)
+        plain = feature_table(bars).write.option("parquet.enable.dictionary", False)
+        plain.parquet(str(tmp_path / "plain"), compression="zstd")
+    (own,), (other,) = ((tmp_path / name).rglob("*.parquet") for name in ("stored", "plain"))
+    assert own.stat().st_size < 0.98 * other.stat().st_size
+    assert stored.count() == 40_000 and feature_table(bars).exceptAll(stored).isEmpty()
