@@ -69,5 +69,6 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate edges of 256 equally full bins for each feature on the training days."""
-    data = inputs.training_data(spark, data_dir)
+    # A sketch depends on the order of its rows, so another layout would shift the edges.
+    data = inputs.training_data(spark, data_dir, by_month=True)
     return statistics.quantile_edges(data.rows(TRAIN), data.features)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import statistics
+from dataclasses import replace
 from datetime import UTC
 
 import pytest
@@ -254,3 +255,29 @@ def test_the_stored_table_is_smaller_than_plain_zstd_and_loses_nothing(spark, tm
     (own,), (other,) = ((tmp_path / name).rglob("*.parquet") for name in ("stored", "plain"))
     assert own.stat().st_size < 0.98 * other.stat().st_size
     assert stored.count() == 40_000 and feature_table(bars).exceptAll(stored).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("spec", "batch_rows", "max_rows"),
+    [
+        (FeatureSpec(), 10_000, series.DEFAULT_MAX_ROWS),
+        (FeatureSpec(), 17, 100),
+        (FeatureSpec((2,), (1, 3), (1, 70), (1,), 1, 2, fill_gaps=False), 64, 480),
+    ],
+)
+def test_batches_give_exactly_the_values_of_windows(spark, uneven, spec, batch_rows, max_rows):
+    # Made up for the test: closes whose returns overflow, and closes that never move.
+    odd = market.series("WILD", [1e-300, 1e300, 0.0] * 30) + market.series("FLAT", [0.1] * 90)
+    bars = uneven.select(*schemas.BAR_COLUMNS).union(spark.createDataFrame(odd, schemas.BARS))
+    expected = feature_table(bars, spec).collect()
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with session_settings(spark, {series.MAX_ROWS_SETTING: max_rows, **batches}):
+        found = feature_table(bars, replace(spec, batched=True)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
+def test_a_stored_table_takes_no_sliding_window(uneven, monkeypatch, capsys):
+    monkeypatch.setattr("barmill.plans.features.store_by_month", lambda rows, *_, **__: rows)
+    build_feature_table(uneven, "unused").explain()
+    starts = re.findall(r"(?:sum|stddev_samp)\(.*?RowFrame, ([\w-]+)", capsys.readouterr().out)
+    assert not starts

@@ -99,3 +99,12 @@ def test_the_design_matrix_needs_no_stored_copy_of_the_features(spark, tmp_path)
     matrix = fold_design_matrix(spark, str(tmp_path))
     assert {path.split("/")[-2] for path in matrix.inputFiles()} == {"daily_bars.parquet"}
     assert_same_rows(matrix, inputs.training_data(spark, str(tmp_path)).design_matrix())
+
+
+def test_stored_training_rows_are_read_only_in_the_columns_asked_for(spark, tmp_path, capsys):
+    bars = spark.createDataFrame(market.random_walk("A", 230), schemas.BARS)
+    archive = bars.withColumn("landed_at", F.timestamp_seconds(F.lit(0)))
+    archive.write.parquet(str(tmp_path / "daily_bars.parquet"))
+    inputs.training_data(spark, str(tmp_path)).rows("valid").select("target").explain()
+    (columns,) = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
+    assert columns == "struct<date:timestamp_ntz,target:double>"
